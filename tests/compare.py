@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["zones", "restaurants", "couriers", "order_events", "courier_pings", "legacy_pings",
@@ -45,13 +46,27 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     df = _normalise(df)
     rows = []
     for rec in df.itertuples(index=False, name=None):
-        rows.append(tuple(None if (v is None or (isinstance(v, float) and math.isnan(v))
-                                   or v is pd.NaT) else
-                          (list(v) if hasattr(v, "tolist") and not isinstance(v, str) else v)
-                          for v in rec))
+        rows.append(tuple(_plain(v) for v in rec))
     return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
 
 
+def _plain(v):
+    if isinstance(v, np.ndarray):
+        return [_plain(x) for x in v.tolist()]
+    if isinstance(v, (list, tuple)):
+        return [_plain(x) for x in v]
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v
+
+
 def _same(a, b, rel=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
