@@ -7,6 +7,7 @@ generation and never leave the JVM.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,3 +71,8 @@ def non_empty(column: str) -> Column:
     """True when the string is neither null nor the empty string (spaces count as content)."""
     c = F.col(column)
     return c.isNotNull() & (c != F.lit(""))
+
+
+def as_utc(moment: datetime) -> datetime:
+    """A timezone-aware datetime; naive values are taken as UTC, never as the machine's zone."""
+    return moment.replace(tzinfo=timezone.utc) if moment.tzinfo is None else moment

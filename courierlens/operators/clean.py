@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
-from courierlens.functions.exprs import non_empty, not_flagged
+from courierlens.functions.exprs import as_utc, non_empty, not_flagged
 
 
 def drop_flagged(df: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def scope(df: DataFrame, now: datetime, zones: Sequence[str] | None = None,
     There is no upper bound, so rows after ``now`` stay. ``now`` is an explicit argument; the
     operator never reads the clock.
     """
-    cond = F.col("event_time") >= F.lit(now - timedelta(hours=hours_back))
+    cond = F.col("event_time") >= F.lit(as_utc(now) - timedelta(hours=hours_back))
     if zones is not None:
         cond = cond & F.col("zone_id").isin(list(zones))
     return df.filter(cond)

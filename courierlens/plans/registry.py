@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from courierlens.plans import dashboard
+from courierlens.plans import feeds
+from courierlens.plans import lifecycle
+from courierlens.plans import quality
+from courierlens.plans import rollups
 from courierlens.plans import windows
 
 JOBS = {
@@ -19,4 +24,67 @@ JOBS = {
     "demand_heatmap": windows.demand_heatmap,
     "active_couriers": windows.active_couriers,
     "feed_throughput": windows.feed_throughput,
+    "drop_flagged": feeds.drop_flagged,
+    "dedup_events": feeds.dedup_events,
+    "select_events": feeds.select_events,
+    "scope_events": feeds.scope_events,
+    "valid_deliveries": feeds.valid_deliveries,
+    "classify_speed": feeds.classify_speed,
+    "offline_mid_delivery": feeds.offline_mid_delivery,
+    "kpi_safe_orders": feeds.kpi_safe_orders,
+    "kpi_safe_pings": feeds.kpi_safe_pings,
+    "union_feeds": feeds.union_feeds,
+    "conform_order_events": feeds.conform_order_events,
+    "conform_courier_pings": feeds.conform_courier_pings,
+    "revenue_by_zone_platform": rollups.revenue_by_zone_platform,
+    "revenue_by_zone": rollups.revenue_by_zone,
+    "revenue_pivot": rollups.revenue_pivot,
+    "cancellation_rollup": rollups.cancellation_rollup,
+    "delivery_rollup": rollups.delivery_rollup,
+    "fleet_rollup": rollups.fleet_rollup,
+    "fleet_status_totals": rollups.fleet_status_totals,
+    "fleet_alert_totals": rollups.fleet_alert_totals,
+    "fleet_speed_pivot": rollups.fleet_speed_pivot,
+    "delivery_spikes": rollups.delivery_spikes,
+    "latest_change": rollups.latest_change,
+    "spike_counts": rollups.spike_counts,
+    "demand_supply": rollups.demand_supply,
+    "demand_supply_windows": rollups.demand_supply_windows,
+    "headline_kpis": dashboard.headline_kpis,
+    "feed_freshness": dashboard.feed_freshness,
+    "orders_per_hour": dashboard.orders_per_hour,
+    "revenue_per_hour": dashboard.revenue_per_hour,
+    "orders_by_zone": dashboard.orders_by_zone,
+    "cancellation_reasons": dashboard.cancellation_reasons,
+    "fleet_status_by_zone": dashboard.fleet_status_by_zone,
+    "prep_times": dashboard.prep_times,
+    "prep_percentiles": dashboard.prep_percentiles,
+    "prep_percentiles_approx": dashboard.prep_percentiles_approx,
+    "speed_histogram": dashboard.speed_histogram,
+    "speed_anomaly_share": dashboard.speed_anomaly_share,
+    "awaiting_vs_idle": dashboard.awaiting_vs_idle,
+    "zone_cancel_rate": dashboard.zone_cancel_rate,
+    "surge_score": dashboard.surge_score,
+    "latest_events": dashboard.latest_events,
+    "window_leaderboard": dashboard.window_leaderboard,
+    "top_windows": dashboard.top_windows,
+    "worst_zone": dashboard.worst_zone,
+    "earliest_events": dashboard.earliest_events,
+    "duplicate_rate": quality.duplicate_rate,
+    "late_arrival_rate": quality.late_arrival_rate,
+    "edge_case_summary": quality.edge_case_summary,
+    "data_quality_report": quality.data_quality_report,
+    "delay_distribution": quality.delay_distribution,
+    "delay_distribution_approx": quality.delay_distribution_approx,
+    "sla_breaches": quality.sla_breaches,
+    "anomaly_events": quality.anomaly_events,
+    "assignment_intervals": lifecycle.assignment_intervals,
+    "order_lifecycles": lifecycle.order_lifecycles,
+    "join_order_pings": lifecycle.join_order_pings,
+    "enrich_order_events": lifecycle.enrich_order_events,
+    "assign_zone": lifecycle.assign_zone,
+    "courier_sessions": lifecycle.courier_sessions,
+    "restaurant_performance": lifecycle.restaurant_performance,
+    "courier_daily_activity": lifecycle.courier_daily_activity,
+    "zone_scorecard": lifecycle.zone_scorecard,
 }
