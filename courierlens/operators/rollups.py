@@ -8,9 +8,12 @@ which Spark adds partial sums.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courierlens import schemas as S
 from courierlens.functions.exprs import band, one_if_zero_sql, round_ratio, scaled_long_sql
 
 
@@ -51,13 +54,16 @@ def revenue_by_zone(r1: DataFrame) -> DataFrame:
 
 
 def pivot_measure(df: DataFrame, row: str, column: str, measure: str,
-                  fill: float | None = None) -> DataFrame:
+                  fill: float | None = None, known: Sequence[str] = ()) -> DataFrame:
     """Matrix of ``measure`` with one row per ``row`` value and one column per ``column`` value.
 
-    The distinct column values are found by a small aggregate over the (already rolled-up)
-    input; Spark caps them at ``spark.sql.pivotMaxValues``.
+    Columns are the ``known`` domain values (present even when the data lacks them, so the
+    report's shape is stable) plus any other value found. Finding them is a small distinct
+    query over the already rolled-up input, as Spark's own pivot does.
     """
-    matrix = df.groupBy(row).pivot(column).agg(F.max(measure))
+    found = [r[0] for r in df.select(column).distinct().collect()]
+    values = sorted(set(known) | {v for v in found if v is not None})
+    matrix = df.groupBy(row).pivot(column, values).agg(F.max(measure))
     if fill is not None:
         value_cols = [c for c in matrix.columns if c != row]
         matrix = matrix.fillna(fill, subset=value_cols)
@@ -66,7 +72,8 @@ def pivot_measure(df: DataFrame, row: str, column: str, measure: str,
 
 def revenue_pivot(r1: DataFrame) -> DataFrame:
     """Zone by platform revenue matrix; missing cells are 0."""
-    return pivot_measure(r1, "zone_id", "platform", "total_revenue_eur", fill=0.0)
+    return pivot_measure(r1, "zone_id", "platform", "total_revenue_eur", fill=0.0,
+                         known=S.PLATFORMS)
 
 
 def cancellation_rollup(w2: DataFrame) -> DataFrame:
@@ -149,7 +156,7 @@ def fleet_alert_totals(r6: DataFrame) -> DataFrame:
 
 def fleet_pivot(r6: DataFrame, measure: str = "avg_speed") -> DataFrame:
     """Zone by vehicle-type matrix of a rolled-up mean; missing cells stay null."""
-    return pivot_measure(r6, "zone_id", "vehicle_type", measure)
+    return pivot_measure(r6, "zone_id", "vehicle_type", measure, known=S.VEHICLE_TYPES)
 
 
 def delivery_spikes(w7: DataFrame, factor_num: int = 3, factor_den: int = 2) -> DataFrame:

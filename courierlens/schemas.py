@@ -30,6 +30,10 @@ WAITING_EVENT_TYPES = [PLACED, CONFIRMED, PREPARING]
 # Courier statuses on a ping.
 IDLE, PICKUP, DELIVERING, OFFLINE = "ONLINE_IDLE", "ONLINE_PICKUP", "ONLINE_DELIVERING", "OFFLINE"
 
+# Platforms an order is placed from, and courier vehicle types.
+PLATFORMS = ["IOS", "ANDROID", "WEB"]
+VEHICLE_TYPES = ["BICYCLE", "MOTORCYCLE", "CAR", "SCOOTER"]
+
 # Network type symbols of the old ping schema and their current names.
 LEGACY_NETWORK_TYPES = {"FIVE_G": "5G", "FOUR_G": "4G", "THREE_G": "3G"}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -57,6 +58,8 @@ def _plain(v):
         return [_plain(x) for x in v]
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
     if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     try:
