@@ -95,11 +95,21 @@ def _ping_side(pings: DataFrame) -> DataFrame:
         F.col("event_time").alias("ping_time"), "courier_status", "latitude", "longitude")
 
 
-def join_order_pings(orders: DataFrame, pings: DataFrame, within: str = "1 hour") -> DataFrame:
+def join_order_pings(orders: DataFrame, pings: DataFrame, within: str = "1 hour",
+                     watermark: str = "15 minutes") -> DataFrame:
     """Each courier assignment with that courier's pings for that order within ``within`` after
     the assignment (bounds inclusive). An equi-join on (order_id, courier_id) with a time-range
-    condition; repeated assignment rows multiply the pairs."""
-    a, p = _assignments(orders).alias("a"), _ping_side(pings).alias("p")
+    condition; repeated assignment rows multiply the pairs.
+
+    On streams both sides get a ``watermark`` on their event time; with the time-range condition
+    Spark can then drop join state once no future row can match.
+    """
+    a, p = _assignments(orders), _ping_side(pings)
+    if a.isStreaming:
+        a = a.withWatermark("assigned_at", watermark)
+    if p.isStreaming:
+        p = p.withWatermark("ping_time", watermark)
+    a, p = a.alias("a"), p.alias("p")
     cond = [
         F.col("a.order_id") == F.col("p.order_id"),
         F.col("a.courier_id") == F.col("p.courier_id"),
@@ -128,6 +138,20 @@ def enrich_order_events(orders: DataFrame, restaurants: DataFrame, couriers: Dat
                          "courier_home_zone_id", "zone_lat", "zone_lon")
 
 
+def enrich_pings(pings: DataFrame, couriers: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every ping (repeats included) with its courier's home zone and vehicle and the reported
+    zone's centre; unmatched keys give nulls. On a stream this is a stream-static join."""
+    p = pings.select("event_id", "courier_id", "zone_id", "event_time", "courier_status",
+                     "latitude", "longitude")
+    c = couriers.select("courier_id", F.col("zone_id").alias("home_zone_id"),
+                        F.col("vehicle_type").alias("home_vehicle_type"))
+    z = zones.select("zone_id", F.col("lat").alias("zone_lat"), F.col("lon").alias("zone_lon"))
+    joined = p.join(c, "courier_id", "left").join(z, "zone_id", "left")
+    return joined.select("event_id", "courier_id", "zone_id", "event_time", "courier_status",
+                         "latitude", "longitude", "home_zone_id", "home_vehicle_type",
+                         "zone_lat", "zone_lon")
+
+
 def nearest_zone_sql(lat: str, lon: str, centres: str) -> str:
     """SQL picking the zone id of the nearest centre in the array ``centres`` of
     ``struct<zone_id, lat, lon>``; squared degree distance, ties to the smaller zone_id."""

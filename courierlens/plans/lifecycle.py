@@ -54,3 +54,9 @@ def zone_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One scorecard row per zone."""
     return L.zone_scorecard(tables.zones(spark, folder), tables.order_events(spark, folder),
                             tables.courier_pings(spark, folder))
+
+
+def enrich_pings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings with the courier's home zone and vehicle and the zone centre."""
+    return L.enrich_pings(tables.courier_pings(spark, folder), tables.couriers(spark, folder),
+                          tables.zones(spark, folder))

@@ -7,6 +7,7 @@ from courierlens.plans import feeds
 from courierlens.plans import lifecycle
 from courierlens.plans import quality
 from courierlens.plans import rollups
+from courierlens.plans import streams
 from courierlens.plans import windows
 
 JOBS = {
@@ -87,4 +88,19 @@ JOBS = {
     "restaurant_performance": lifecycle.restaurant_performance,
     "courier_daily_activity": lifecycle.courier_daily_activity,
     "zone_scorecard": lifecycle.zone_scorecard,
+    "enrich_pings": lifecycle.enrich_pings,
+    "land_order_events": streams.land_order_events,
+    "land_courier_pings": streams.land_courier_pings,
+    "message_decode_audit": streams.message_decode_audit,
+    "publish_order_messages": streams.publish_order_messages,
+    "export_feed_avro": streams.export_feed_avro,
+    "export_feed_json": streams.export_feed_json,
+    "scan_recent_files": streams.scan_recent_files,
+    "streaming_revenue_windows": streams.streaming_revenue_windows,
+    "stream_window_metrics": streams.stream_window_metrics,
+    "current_window_table": streams.current_window_table,
+    "join_order_pings_stream": streams.join_order_pings_stream,
+    "enrich_pings_stream": streams.enrich_pings_stream,
+    "dedup_pings_stream": streams.dedup_pings_stream,
+    "courier_sessions_stream": streams.courier_sessions_stream,
 }
