@@ -35,7 +35,7 @@ def round_ratio_sql(num: str, den: str, digits: int) -> str:
     n, d = f"({num})", f"(nullif({den}, 0))"
     magnitude = f"((abs({n}) * {2 * scale} + abs({d})) div (2 * abs({d})))"
     return (f"(CASE WHEN ({n} < 0) <> ({d} < 0) AND {n} <> 0 THEN -1 ELSE 1 END"
-            f" * {magnitude} / {float(scale)})")
+            f" * {magnitude} / CAST({scale} AS DOUBLE))")
 
 
 def round_ratio(num: str, den: str, digits: int) -> Column:

@@ -33,10 +33,10 @@ def headline_kpis(orders: DataFrame, pings: DataFrame) -> DataFrame:
         F.when(F.col("courier_status") == S.DELIVERING, F.col("courier_id"))).alias("active_couriers"))
     # Both sides are global aggregates of exactly one row; the ping figure is a scalar subquery.
     return orders.sparkSession.sql(
-        "SELECT orders_placed, coalesce(_rev, 0) / 100.0 AS revenue_eur,"
-        " 100.0 * _cancelled / greatest(orders_placed, 1) AS cancel_rate_pct,"
+        "SELECT orders_placed, coalesce(_rev, 0) / 100.0D AS revenue_eur,"
+        " 100.0D * _cancelled / greatest(orders_placed, 1) AS cancel_rate_pct,"
         " (SELECT active_couriers FROM {p}) AS active_couriers,"
-        " _dur / 60.0 AS avg_delivery_min FROM {o}", o=o, p=p)
+        " _dur / 60.0D AS avg_delivery_min FROM {o}", o=o, p=p)
 
 
 def feed_freshness(orders: DataFrame, now: datetime, live_minutes: int = 60) -> DataFrame:
@@ -82,7 +82,7 @@ def cancellation_reasons(orders: DataFrame) -> DataFrame:
     spark = orders.sparkSession
     return spark.sql(
         "SELECT cancellation_reason, cancellations,"
-        " 100.0 * cancellations / (SELECT n FROM {total}) AS share_pct FROM {counts}",
+        " 100.0D * cancellations / (SELECT n FROM {total}) AS share_pct FROM {counts}",
         counts=counts, total=total)
 
 
