@@ -48,11 +48,16 @@ def land_feed(messages: DataFrame, topic: str, landed_path: str, checkpoint: str
 
 def read_landed(spark: SparkSession, landed_path: str, topic: str) -> DataFrame:
     """The valid landed events, in wire column order (partition pruning skips the quarantine)."""
-    return (spark.read.parquet(landed_path).filter(~F.col("quarantined"))
+    return (spark.read.parquet(landed_path).filter(~_quarantined())
             .select(*wire_columns(topic)))
 
 
 def read_quarantine(spark: SparkSession, landed_path: str) -> DataFrame:
     """The quarantined messages with their broker coordinates and decode error."""
-    return (spark.read.parquet(landed_path).filter(F.col("quarantined"))
+    return (spark.read.parquet(landed_path).filter(_quarantined())
             .select("topic", "partition", "offset", "decode_error"))
+
+
+def _quarantined():
+    # Partition discovery reads the folder values back as strings; compare them as booleans.
+    return F.col("quarantined").cast("boolean")
