@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courierlens import schemas as S
 from courierlens.functions.exprs import as_utc, non_empty, not_flagged
@@ -124,35 +125,61 @@ def with_event_hour(df: DataFrame) -> DataFrame:
     return df.withColumn("event_hour", F.date_trunc("hour", F.col("event_time")))
 
 
-def conform_order_events(df: DataFrame) -> DataFrame:
-    """Canonical order events: the 20 wire columns, both delivery times as UTC timestamps read
-    from epoch milliseconds, plus ``event_hour``. All other values pass through unchanged.
-    """
+def _as_timestamp(df: DataFrame, name: str):
+    """A time column as a UTC timestamp, whether it holds a timestamp or epoch milliseconds."""
+    dtype = dict(df.dtypes).get(name)
+    if dtype is None:
+        return F.lit(None).cast("timestamp")
+    if dtype in ("bigint", "int"):
+        return F.timestamp_millis(F.col(name))
+    return F.col(name).cast("timestamp")
+
+
+def _conform(df: DataFrame, fields, time_columns: set[str]) -> list:
+    """Projection onto canonical ``fields``: ``processing_time`` stands in for a missing
+    ``ingestion_time``, time columns become timestamps, absent fields become typed nulls."""
+    present = set(df.columns)
     cols = []
-    for name in S.ORDER_COLUMNS:
-        if name in ("estimated_delivery_time", "actual_delivery_time"):
-            cols.append(F.timestamp_millis(F.col(name)).alias(name))
+    for name, dtype, _ in fields:
+        src = name
+        if name == "ingestion_time" and name not in present and "processing_time" in present:
+            src = "processing_time"
+        if name in time_columns:
+            expr = _as_timestamp(df, src)
+        elif src in present:
+            expr = F.col(src).cast(dtype)
         else:
-            cols.append(F.col(name))
-    return with_event_hour(df.select(*cols))
-
+            expr = F.lit(None).cast(dtype)
+        cols.append(expr.alias(name))
+    return cols
 
-def conform_courier_pings(current: DataFrame, legacy: DataFrame | None = None) -> DataFrame:
-    """One canonical ping table from current and old-schema pings.
 
-    Old-schema rows rename ``processing_time`` to ``ingestion_time``, drop ``schema_version`` and
-    map FIVE_G/FOUR_G/THREE_G to 5G/4G/3G. Both get ``event_hour`` and a ``source`` label.
+def conform_order_events(df: DataFrame) -> DataFrame:
+    """Canonical order events: the 20 wire columns, every time column a UTC timestamp (epoch
+    milliseconds are converted), plus ``event_hour``. Accepts any of the feed's schema variants:
+    ``processing_time`` for the arrival column, a missing ``customer_rating``, delivery times as
+    epoch milliseconds or timestamps. All other values pass through unchanged.
     """
-    parts = [current.select(*S.PING_COLUMNS).withColumn("source", F.lit("current"))]
+    times = {"event_time", "ingestion_time", "estimated_delivery_time", "actual_delivery_time"}
+    fields = [(n, T.TimestampType() if n in times else t, nl) for n, t, nl in S.ORDER_FIELDS]
+    return with_event_hour(df.select(*_conform(df, fields, times)))
+
+
+def conform_pings(df: DataFrame) -> DataFrame:
+    """Canonical pings from either ping schema: arrival column renamed, old network symbols
+    (FIVE_G, FOUR_G, THREE_G) mapped to 5G, 4G and 3G, extra columns such as ``schema_version``
+    dropped, and epoch-millisecond times converted."""
+    cols = _conform(df, S.PING_FIELDS, {"event_time", "ingestion_time"})
+    network = F.col("network_type")
+    for old, new in S.LEGACY_NETWORK_TYPES.items():
+        network = F.when(F.col("network_type") == old, F.lit(new)).otherwise(network)
+    return df.select(*cols).withColumn("network_type", network)
+
+
+def conform_courier_pings(current: DataFrame, legacy: DataFrame | None = None) -> DataFrame:
+    """One canonical ping table from current and old-schema pings, with ``event_hour`` and a
+    ``source`` label ('current' or 'legacy')."""
+    result = conform_pings(current).withColumn("source", F.lit("current"))
     if legacy is not None:
-        network = F.col("network_type")
-        for old, new in S.LEGACY_NETWORK_TYPES.items():
-            network = F.when(F.col("network_type") == old, F.lit(new)).otherwise(network)
-        legacy_cols = [
-            F.col("processing_time").alias(c) if c == "ingestion_time"
-            else network.alias(c) if c == "network_type" else F.col(c)
-            for c in S.PING_COLUMNS
-        ]
-        parts.append(legacy.select(*legacy_cols).withColumn("source", F.lit("legacy")))
-    result = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        result = result.unionByName(conform_pings(legacy).withColumn("source", F.lit("legacy")))
     return with_event_hour(result).select(*S.PING_COLUMNS, "event_hour", "source")

@@ -204,21 +204,43 @@ def latest_events(orders: DataFrame, pings: DataFrame, n: int = 20) -> DataFrame
             .limit(n))
 
 
-def window_leaderboard(w1: DataFrame, n: int = 10) -> DataFrame:
-    """Revenue windows, newest first, then highest revenue; the first ``n``."""
-    return w1.orderBy(F.col("window_start").desc(), F.col("total_revenue_eur").desc(),
-                      "zone_id", "platform").limit(n)
+# Measure each window table is ranked by on the live leaderboard.
+LEADERBOARD_MEASURES = {
+    "revenue": "total_revenue_eur",
+    "cancellation": "cancellation_rate_pct",
+    "delivery": "avg_delivery_min",
+}
 
 
-def top_windows(w2: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` cancellation windows with the highest rate."""
-    return w2.orderBy(F.col("cancellation_rate_pct").desc(), "window_start", "zone_id").limit(n)
+def _key_columns(w: DataFrame) -> list[str]:
+    return [c for c in ("zone_id", "platform", "vehicle_type") if c in w.columns]
+
+
+def window_leaderboard(w: DataFrame, by: str | None = "total_revenue_eur", n: int = 10) -> DataFrame:
+    """Newest window first, then ``by`` descending, then the keys; the first ``n`` rows.
+
+    With ``by=None`` (the fleet table) windows are ordered by start and keys only.
+    """
+    order = [F.col("window_start").desc()]
+    if by:
+        order.append(F.col(by).desc())
+    return w.orderBy(*order, *_key_columns(w)).limit(n)
+
+
+def top_windows(w: DataFrame, measure: str = "cancellation_rate_pct", n: int = 10) -> DataFrame:
+    """The ``n`` windows with the highest ``measure`` (ties: earlier window, then keys)."""
+    return w.orderBy(F.col(measure).desc(), "window_start", *_key_columns(w)).limit(n)
+
+
+def top_zone(df: DataFrame, measure: str) -> DataFrame:
+    """The row with the highest ``measure`` (ties: smaller zone_id); no row for no input."""
+    return df.orderBy(F.col(measure).desc(), "zone_id").limit(1)
 
 
 def worst_zone(percentiles: DataFrame) -> DataFrame:
-    """The zone with the widest p90 - p50 gap (ties: smaller zone_id); no row for no input."""
-    return (percentiles.select("zone_id", "p50", "p90", (F.col("p90") - F.col("p50")).alias("gap"))
-            .orderBy(F.col("gap").desc(), "zone_id").limit(1))
+    """The zone with the widest p90 - p50 gap of prep minutes."""
+    return top_zone(percentiles.select("zone_id", "p50", "p90",
+                                       (F.col("p90") - F.col("p50")).alias("gap")), "gap")
 
 
 def earliest_events(df: DataFrame, n: int = 200) -> DataFrame:

@@ -32,8 +32,9 @@ WATERMARKS = {
     "delivery_baseline": "5 minutes",
 }
 
-# Default relative standard deviation of approximate distinct counts.
-APPROX_RSD = 0.02
+# Relative standard deviation of approximate distinct counts. Small courier counts (2 to 4) are
+# common per window, and a coarser sketch turns a register collision into a 25-50% miss.
+APPROX_RSD = 0.01
 
 
 def _watermarked(df: DataFrame, delay: str | None, time_col: str = "event_time") -> DataFrame:

@@ -196,3 +196,37 @@ def test_order_lifecycle_flags(spark):
     assert got["o1"].final_state == "IN_FLIGHT"
     assert got["o2"].missing_steps == [] and not got["o2"].is_illegal
     assert got["o2"].final_state == "CANCELLED"
+
+
+def test_conform_accepts_schema_variants(spark):
+    # A made-up event in the variant shape: arrival column named processing_time, delivery
+    # times as timestamps, no customer_rating, an extra schema_version column.
+    variant = spark.createDataFrame(
+        [("evt_1", "ord_1", "rest_1", None, "harbor", S.DELIVERED, at(), at(seconds=5), 900, 199, 2,
+          "CASH", "WEB", False, at(minutes=30), at(minutes=31), 300, 1200, None, "2.0")],
+        "event_id string, order_id string, restaurant_id string, courier_id string, zone_id string,"
+        " event_type string, event_time timestamp, processing_time timestamp,"
+        " order_value_cents int, delivery_fee_cents int, item_count int, payment_method string,"
+        " platform string, is_duplicate boolean, estimated_delivery_time timestamp,"
+        " actual_delivery_time timestamp, prep_duration_seconds int,"
+        " delivery_duration_seconds int, cancellation_reason string, schema_version string")
+    out = clean.conform_order_events(variant)
+    row = out.collect()[0]
+    assert out.columns == S.ORDER_COLUMNS + ["event_hour"]
+    assert row.ingestion_time.second == 5 and row.customer_rating is None
+    assert row.actual_delivery_time.minute == 31
+    landed = orders(spark, [dict(estimated_delivery_time=1772409600123)])
+    back = clean.conform_order_events(landed).select(
+        F.unix_millis("estimated_delivery_time").alias("ms")).collect()[0].ms
+    assert back == 1772409600123
+
+
+def test_conform_pings_maps_legacy_network_types(spark):
+    legacy = pings(spark, [dict(network_type=n) for n in ("FIVE_G", "FOUR_G", "THREE_G", "NO_SIGNAL")])
+    legacy = legacy.withColumnRenamed("ingestion_time", "processing_time") \
+        .withColumn("schema_version", F.lit("1.0.0"))
+    out = clean.conform_courier_pings(pings(spark, [dict(network_type="5G")]), legacy)
+    got = sorted((r.source, r.network_type) for r in out.collect())
+    assert got == [("current", "5G"), ("legacy", "3G"), ("legacy", "4G"), ("legacy", "5G"),
+                   ("legacy", "NO_SIGNAL")]
+    assert out.filter(F.col("ingestion_time").isNull()).count() == 0
