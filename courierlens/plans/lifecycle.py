@@ -60,3 +60,13 @@ def enrich_pings(spark: SparkSession, folder: str) -> DataFrame:
     """Pings with the courier's home zone and vehicle and the zone centre."""
     return L.enrich_pings(tables.courier_pings(spark, folder), tables.couriers(spark, folder),
                           tables.zones(spark, folder))
+
+
+def delivery_eta_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Real-time delivery-time model: trained on earlier orders, it predicts at every lifecycle
+    event of the later held-out orders the minutes left until delivery."""
+    from courierlens.operators import eta
+    orders = tables.order_events(spark, folder)
+    snapshots = eta.eta_snapshots(orders, tables.couriers(spark, folder),
+                                  tables.courier_pings(spark, folder))
+    return eta.fit_and_score(snapshots, orders)[1]

@@ -89,6 +89,7 @@ JOBS = {
     "courier_daily_activity": lifecycle.courier_daily_activity,
     "zone_scorecard": lifecycle.zone_scorecard,
     "enrich_pings": lifecycle.enrich_pings,
+    "delivery_eta_model": lifecycle.delivery_eta_model,
     "land_order_events": streams.land_order_events,
     "land_courier_pings": streams.land_courier_pings,
     "message_decode_audit": streams.message_decode_audit,
