@@ -176,22 +176,52 @@ def assign_zone(pings: DataFrame, zones: DataFrame) -> DataFrame:
     return out.withColumn("matches", F.col("reported_zone_id") == F.col("derived_zone_id"))
 
 
-def courier_sessions(pings: DataFrame, gap: str = "30 seconds",
+def courier_sessions(pings: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600,
                      watermark: str | None = "5 minutes") -> DataFrame:
-    """Per courier, activity sessions that break where the gap between pings exceeds ``gap``.
-
-    ``session_end`` is the last ping plus the gap. Session windows merge per partition before the
-    shuffle, so a courier account with a huge number of pings arrives pre-merged. Works on a
-    stream too (append mode emits a session once the watermark passes its end).
+    """Per courier, activity sessions that break where the gap between pings exceeds
+    ``gap_seconds`` (a gap of exactly that length stays in the session). ``session_end`` is the
+    last ping plus the gap.
+
+    In batch, sessions are first built per (courier, time bucket of ``bucket_seconds``), so one
+    courier account with a huge number of pings is spread over as many tasks as it has active
+    buckets. Only a bucket's first and last session can touch a neighbouring bucket; those edge
+    sessions (at most two per courier and bucket, a number bounded by the time span rather than
+    the data) are merged again across buckets. On a stream, a plain session window with a
+    watermark is used, and append mode emits a session once the watermark passes its end.
     """
     df = drop_flagged(pings)
-    if df.isStreaming and watermark:
-        df = df.withWatermark("event_time", watermark)
-    agg = df.groupBy("courier_id", F.session_window("event_time", gap).alias("_s")).agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.count_if(F.col("courier_status") == S.DELIVERING).alias("delivering_pings"))
-    return agg.select("courier_id", F.col("_s.start").alias("session_start"),
-                      F.col("_s.end").alias("session_end"), "pings", "delivering_pings")
+    gap = f"{int(gap_seconds)} seconds"
+    delivering = F.count_if(F.col("courier_status") == S.DELIVERING)
+    if df.isStreaming:
+        if watermark:
+            df = df.withWatermark("event_time", watermark)
+        agg = df.groupBy("courier_id", F.session_window("event_time", gap).alias("_s")).agg(
+            F.count(F.lit(1)).alias("pings"), delivering.alias("delivering_pings"))
+        return agg.select("courier_id", F.col("_s.start").alias("session_start"),
+                          F.col("_s.end").alias("session_end"), "pings", "delivering_pings")
+    if bucket_seconds <= 2 * gap_seconds:
+        raise ValueError("bucket_seconds must exceed twice the gap")
+    bucket_us, gap_us = int(bucket_seconds) * 1_000_000, int(gap_seconds) * 1_000_000
+    local = (df.withColumn("_b", F.expr(f"unix_micros(event_time) div {bucket_us}"))
+             .groupBy("courier_id", "_b", F.session_window("event_time", gap).alias("_s"))
+             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+                  F.count(F.lit(1)).alias("pings"), delivering.alias("delivering_pings")))
+    bucket_start = F.col("_b") * F.lit(bucket_us)
+    edge = ((F.unix_micros("_first") - bucket_start <= F.lit(gap_us))
+            | (bucket_start + F.lit(bucket_us) - F.unix_micros("_last") <= F.lit(gap_us)))
+    inner = local.filter(~edge).select(
+        "courier_id", F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"),
+        "pings", "delivering_pings")
+    # Each edge session becomes one span [first, last + gap); overlapping or touching spans merge.
+    span = F.expr(f"make_interval(0, 0, 0, 0, 0, 0,"
+                  f" CAST((unix_micros(_last) - unix_micros(_first) + {gap_us}) AS DECIMAL(18, 0))"
+                  f" / 1000000)")
+    merged = (local.filter(edge)
+              .groupBy("courier_id", F.session_window("_first", span).alias("_m"))
+              .agg(F.sum("pings").alias("pings"), F.sum("delivering_pings").alias("delivering_pings"))
+              .select("courier_id", F.col("_m.start").alias("session_start"),
+                      F.col("_m.end").alias("session_end"), "pings", "delivering_pings"))
+    return inner.unionByName(merged)
 
 
 def restaurant_performance(restaurants: DataFrame, orders: DataFrame) -> DataFrame:

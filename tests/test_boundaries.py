@@ -230,3 +230,41 @@ def test_conform_pings_maps_legacy_network_types(spark):
     assert got == [("current", "5G"), ("legacy", "3G"), ("legacy", "4G"), ("legacy", "5G"),
                    ("legacy", "NO_SIGNAL")]
     assert out.filter(F.col("ingestion_time").isNull()).count() == 0
+
+
+def _brute_force_sessions(rows, gap):
+    out = []
+    by_courier = {}
+    for courier, t, status in rows:
+        by_courier.setdefault(courier, []).append((t, status))
+    for courier, items in by_courier.items():
+        items.sort()
+        start, last, n, d = None, None, 0, 0
+        for t, status in items:
+            if start is not None and t - last > gap:
+                out.append((courier, start, last + gap, n, d))
+                start, n, d = None, 0, 0
+            if start is None:
+                start = t
+            last, n, d = t, n + 1, d + (status == S.DELIVERING)
+        out.append((courier, start, last + gap, n, d))
+    return sorted(out)
+
+
+def test_sessions_match_brute_force_across_buckets(spark):
+    import random
+    from datetime import timedelta
+    rng = random.Random(3)
+    rows = []
+    for courier in ("c1", "c2", "c3"):
+        t = at(seconds=rng.randint(0, 50))
+        for _ in range(400):
+            t = t + timedelta(seconds=rng.choice([0, 1, 15, 29, 30, 30, 31, 45, 120, 0.5]))
+            rows.append((courier, t, rng.choice([S.IDLE, S.DELIVERING])))
+    df = pings(spark, [dict(courier_id=c, event_time=t, courier_status=s) for c, t, s in rows])
+    for bucket in (61, 300, 3600):
+        got = sorted((r.courier_id, r.session_start, r.session_end, r.pings, r.delivering_pings)
+                     for r in lifecycle.courier_sessions(df, 30, bucket).collect())
+        want = _brute_force_sessions(rows, timedelta(seconds=30))
+        want = [(c, s.replace(tzinfo=None), e.replace(tzinfo=None), n, d) for c, s, e, n, d in want]
+        assert got == want, bucket
