@@ -45,22 +45,28 @@ def start_window_metrics(orders: DataFrame, pings: DataFrame, out_dir: str, chec
     return queries
 
 
-def merge_revisions(batch: DataFrame, batch_id: int, table_path: str) -> None:
+def merge_revisions(batch: DataFrame, batch_id: int, table_path: str,
+                    files_per_batch: int = 4) -> None:
     """Merge one micro-batch of window revisions into the current table.
 
-    Each batch's updated rows go to their own folder ``batch_id=<id>``, overwritten when a batch
-    is replayed after a failure, so the write is idempotent. The current value of a key is its
-    row from the highest batch (see :func:`read_current_windows`).
+    Each batch's updated rows go to their own folder ``batch_id=<id>`` (at most
+    ``files_per_batch`` files), overwritten when a batch is replayed after a failure, so the
+    write is idempotent. The current value of a key is its row from the highest batch (see
+    :func:`read_current_windows`). A window is revised only while it is open, that is until the
+    watermark passes its end, so the revisions stay a small multiple of the table's size.
     """
-    batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    batch.coalesce(files_per_batch).write.mode("overwrite").parquet(
+        f"{table_path}/batch_id={batch_id}")
 
 
 def start_current_window_table(orders: DataFrame, table_path: str, checkpoint: str,
-                               trigger: dict | None = None) -> StreamingQuery:
+                               trigger: dict | None = None,
+                               files_per_batch: int = 4) -> StreamingQuery:
     """Keep a current table of 5-minute revenue windows: update-mode revisions merged by key."""
     revisions = W.revenue_windows(orders)
     writer = (revisions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: merge_revisions(df, bid, table_path)))
+              .foreachBatch(lambda df, bid: merge_revisions(df, bid, table_path,
+                                                            files_per_batch)))
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(**trigger)
     return writer.start()
 
