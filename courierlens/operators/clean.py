@@ -47,6 +47,16 @@ def dedup_events(df: DataFrame, key: str = "event_id", watermark: str | None = N
     return picked.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
+def clean_events(df: DataFrame, dedup: str = "flag") -> DataFrame:
+    """Remove producer retries: ``"flag"`` drops flagged rows (the feed's own rule, which also
+    loses events whose every copy is flagged); ``"event_id"`` keeps one row per event id."""
+    if dedup == "flag":
+        return drop_flagged(df)
+    if dedup == "event_id":
+        return dedup_events(df)
+    raise ValueError(f"unknown dedup mode {dedup!r}")
+
+
 def select_events(df: DataFrame, values: Sequence[str] = tuple(S.WAITING_EVENT_TYPES),
                   column: str = "event_type") -> DataFrame:
     """Rows whose ``column`` is exactly one of ``values`` (case-sensitive, untrimmed)."""

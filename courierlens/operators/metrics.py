@@ -172,11 +172,17 @@ def zone_cancel_rate(orders: DataFrame, fraud_pct: float = 10.0) -> DataFrame:
 
 
 def surge_score(orders: DataFrame, pings: DataFrame, minutes: int = 30,
-                no_supply_divisor: float = 0.5) -> DataFrame:
+                no_supply_divisor: float = 0.5, supply_minutes: int | None = None) -> DataFrame:
     """Per zone: orders placed in the last ``minutes`` of data (since the latest order event of
-    any type) divided by distinct idle couriers (no time limit), with a band."""
+    any type) divided by distinct idle couriers, with a band. Idle couriers are counted over all
+    pings by default, as the source dashboard does; ``supply_minutes`` limits them to the same
+    kind of recent period."""
     clean = drop_flagged(orders)
     spark = orders.sparkSession
+    if supply_minutes is not None:
+        pings = spark.sql(
+            "SELECT * FROM {p} WHERE event_time >= (SELECT max(event_time) FROM {o})"
+            f" - INTERVAL {int(supply_minutes)} MINUTES", p=pings, o=clean)
     recent = spark.sql(
         "SELECT zone_id, count(*) AS recent_orders FROM {o}"
         " WHERE event_type = 'ORDER_PLACED'"

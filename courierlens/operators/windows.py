@@ -6,8 +6,10 @@ supports: exact distinct counts become ``size(collect_set(...))``, whose state i
 keys of one open window.
 
 Windows are half-open ``[start, end)`` and aligned to the epoch in UTC; a window with no input
-rows produces no row. Measures are grouped with partial (map-side) aggregation, so a hot zone or
-courier is pre-aggregated in every task before the shuffle.
+rows produces no row. Retries are removed by the feed's flag by default; ``dedup="event_id"``
+keeps one row per event instead (see :func:`courierlens.operators.clean.clean_events`).
+Measures are grouped with partial (map-side) aggregation, so a hot zone or courier is
+pre-aggregated in every task before the shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from courierlens import schemas as S
 from courierlens.functions.exprs import one_if_zero_sql, round_ratio, scaled_long_sql
-from courierlens.operators.clean import drop_flagged, select_events, valid_deliveries
+from courierlens.operators.clean import clean_events, select_events, valid_deliveries
 
 # Default watermark delay per operator: how long a window waits for late rows on a stream.
 WATERMARKS = {
@@ -68,14 +70,15 @@ def distinct_count(df: DataFrame, column: str | Column, exact: bool = True,
 
 def revenue_windows(orders: DataFrame, event_types: Sequence[str] | None = None,
                     duration: str = "5 minutes",
-                    watermark: str | None = WATERMARKS["revenue"]) -> DataFrame:
+                    watermark: str | None = WATERMARKS["revenue"],
+                    dedup: str = "flag") -> DataFrame:
     """Revenue, order and fee measures per zone and platform in tumbling windows.
 
     Every event type counts by default, so a completed order's value counts once per lifecycle
     event, as the source dashboard does; pass ``event_types=["ORDER_PLACED"]`` for true order
     revenue. Money is summed in integer cents and rounded once, exactly.
     """
-    df = drop_flagged(orders)
+    df = clean_events(orders, dedup)
     if event_types:
         df = select_events(df, event_types)
     df = _watermarked(df, watermark)
@@ -98,14 +101,15 @@ def revenue_windows(orders: DataFrame, event_types: Sequence[str] | None = None,
 def cancellation_windows(orders: DataFrame, duration: str = "10 minutes", slide: str = "5 minutes",
                          customer_reasons: Sequence[str] = ("CUSTOMER_REQUEST",),
                          restaurant_reasons: Sequence[str] = ("RESTAURANT_CLOSED",),
-                         watermark: str | None = WATERMARKS["cancellation"]) -> DataFrame:
+                         watermark: str | None = WATERMARKS["cancellation"],
+                         dedup: str = "flag") -> DataFrame:
     """Placed and cancelled orders and the cancellation rate per zone in sliding windows.
 
     Each event falls in ``duration / slide`` windows. The rate divides by 1 when nothing was
     placed, so it can exceed 100. Reason lists are arguments because feeds name reasons
     differently.
     """
-    df = select_events(drop_flagged(orders), [S.PLACED, S.CANCELLED])
+    df = select_events(clean_events(orders, dedup), [S.PLACED, S.CANCELLED])
     df = _watermarked(df, watermark)
     cancelled = F.col("event_type") == S.CANCELLED
     reason = F.col("cancellation_reason")
@@ -124,14 +128,15 @@ def cancellation_windows(orders: DataFrame, duration: str = "10 minutes", slide:
 
 
 def delivery_windows(orders: DataFrame, duration: str = "15 minutes",
-                     watermark: str | None = WATERMARKS["delivery"]) -> DataFrame:
+                     watermark: str | None = WATERMARKS["delivery"],
+                     dedup: str = "flag") -> DataFrame:
     """Delivery count, mean delivery and prep minutes, mean rating and late deliveries per zone.
 
     Input is :func:`valid_deliveries`. Prep time is not range-checked; means skip nulls and are
     null when every value is null. A delivery is late when both times are known and the actual
     time is after the estimate.
     """
-    df = _watermarked(valid_deliveries(drop_flagged(orders)), watermark)
+    df = _watermarked(valid_deliveries(clean_events(orders, dedup)), watermark)
     agg = df.groupBy(_window(duration), "zone_id").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.sum("delivery_duration_seconds").alias("_dsum"),
@@ -153,13 +158,14 @@ def delivery_windows(orders: DataFrame, duration: str = "15 minutes",
 
 def fleet_windows(pings: DataFrame, exact: bool = True, duration: str = "15 minutes",
                   low_battery_pct: int = 15, rsd: float = APPROX_RSD,
-                  watermark: str | None = WATERMARKS["fleet"]) -> DataFrame:
+                  watermark: str | None = WATERMARKS["fleet"],
+                  dedup: str = "flag") -> DataFrame:
     """Courier count, status mix, battery and signal alerts and mean speed per zone and vehicle.
 
     ``exact=False`` counts couriers with a HyperLogLog++ sketch, which keeps streaming state small.
     Mean speed includes anomalous speeds; it is computed from exact micro-km/h sums.
     """
-    df = _watermarked(drop_flagged(pings), watermark)
+    df = _watermarked(clean_events(pings, dedup), watermark)
     status = F.col("courier_status")
     agg = df.groupBy(_window(duration), "zone_id", "vehicle_type").agg(
         distinct_count(df, "courier_id", exact, rsd).alias("unique_couriers"),
@@ -185,19 +191,21 @@ def fleet_windows(pings: DataFrame, exact: bool = True, duration: str = "15 minu
 
 
 def waiting_windows(orders: DataFrame, duration: str = "5 minutes",
-                    watermark: str | None = WATERMARKS["waiting"]) -> DataFrame:
+                    watermark: str | None = WATERMARKS["waiting"],
+                    dedup: str = "flag") -> DataFrame:
     """Demand side: events of orders waiting for a courier (placed, confirmed, preparing) per
     zone. Counts events, not distinct orders. No ``window_end`` column."""
-    df = _watermarked(select_events(drop_flagged(orders), S.WAITING_EVENT_TYPES), watermark)
+    df = _watermarked(select_events(clean_events(orders, dedup), S.WAITING_EVENT_TYPES), watermark)
     agg = df.groupBy(_window(duration), "zone_id").agg(F.count(F.lit(1)).alias("orders_waiting"))
     return agg.select(*_bounds(with_end=False), "zone_id", "orders_waiting")
 
 
 def available_windows(pings: DataFrame, exact: bool = True, duration: str = "5 minutes",
                       rsd: float = APPROX_RSD,
-                      watermark: str | None = WATERMARKS["available"]) -> DataFrame:
+                      watermark: str | None = WATERMARKS["available"],
+                      dedup: str = "flag") -> DataFrame:
     """Supply side: distinct idle couriers per zone. No ``window_end`` column."""
-    df = drop_flagged(pings).filter(F.col("courier_status") == S.IDLE)
+    df = clean_events(pings, dedup).filter(F.col("courier_status") == S.IDLE)
     df = _watermarked(df, watermark)
     agg = df.groupBy(_window(duration), "zone_id").agg(
         distinct_count(df, "courier_id", exact, rsd).alias("couriers_available"))
@@ -205,9 +213,10 @@ def available_windows(pings: DataFrame, exact: bool = True, duration: str = "5 m
 
 
 def delivery_baseline_windows(orders: DataFrame, duration: str = "5 minutes",
-                              watermark: str | None = WATERMARKS["delivery_baseline"]) -> DataFrame:
+                              watermark: str | None = WATERMARKS["delivery_baseline"],
+                              dedup: str = "flag") -> DataFrame:
     """Delivery count and mean delivery minutes per zone: the baseline for spike detection."""
-    df = _watermarked(valid_deliveries(drop_flagged(orders)), watermark)
+    df = _watermarked(valid_deliveries(clean_events(orders, dedup)), watermark)
     agg = df.groupBy(_window(duration), "zone_id").agg(
         F.count(F.lit(1)).alias("delivered_count"),
         F.sum("delivery_duration_seconds").alias("_dsum"),
@@ -219,10 +228,11 @@ def delivery_baseline_windows(orders: DataFrame, duration: str = "5 minutes",
 
 
 def courier_utilisation(pings: DataFrame, duration: str = "15 minutes",
-                        watermark: str | None = WATERMARKS["fleet"]) -> DataFrame:
+                        watermark: str | None = WATERMARKS["fleet"],
+                        dedup: str = "flag") -> DataFrame:
     """Delivering against idle pings per zone; utilisation is null when there are no idle pings.
     Windows with only pickup or offline pings still appear, with zeros."""
-    df = _watermarked(drop_flagged(pings), watermark)
+    df = _watermarked(clean_events(pings, dedup), watermark)
     status = F.col("courier_status")
     agg = df.groupBy(_window(duration), "zone_id").agg(
         F.count_if(status == S.DELIVERING).alias("delivering_pings"),
@@ -233,18 +243,20 @@ def courier_utilisation(pings: DataFrame, duration: str = "15 minutes",
 
 
 def demand_heatmap(orders: DataFrame, duration: str = "15 minutes", slide: str = "5 minutes",
-                   watermark: str | None = WATERMARKS["waiting"]) -> DataFrame:
+                   watermark: str | None = WATERMARKS["waiting"],
+                   dedup: str = "flag") -> DataFrame:
     """Distinct placed orders per zone in sliding windows, for a demand heatmap."""
-    df = _watermarked(select_events(drop_flagged(orders), [S.PLACED]), watermark)
+    df = _watermarked(select_events(clean_events(orders, dedup), [S.PLACED]), watermark)
     agg = df.groupBy(_window(duration, slide), "zone_id").agg(
         distinct_count(df, "order_id").alias("placed_orders"))
     return agg.select(*_bounds(), "zone_id", "placed_orders")
 
 
 def active_couriers(pings: DataFrame, duration: str = "15 minutes",
-                    watermark: str | None = WATERMARKS["fleet"]) -> DataFrame:
+                    watermark: str | None = WATERMARKS["fleet"],
+                    dedup: str = "flag") -> DataFrame:
     """Exact distinct delivering couriers per window over all zones."""
-    df = drop_flagged(pings).filter(F.col("courier_status") == S.DELIVERING)
+    df = clean_events(pings, dedup).filter(F.col("courier_status") == S.DELIVERING)
     df = _watermarked(df, watermark)
     agg = df.groupBy(_window(duration)).agg(
         distinct_count(df, "courier_id").alias("delivering_couriers"))

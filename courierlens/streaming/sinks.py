@@ -47,3 +47,10 @@ def run_to_completion(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Late rows a query's stateful operators dropped, over its recent progress reports."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress
+               for op in progress.get("stateOperators", []))

@@ -268,3 +268,21 @@ def test_sessions_match_brute_force_across_buckets(spark):
         want = _brute_force_sessions(rows, timedelta(seconds=30))
         want = [(c, s.replace(tzinfo=None), e.replace(tzinfo=None), n, d) for c, s, e, n, d in want]
         assert got == want, bucket
+
+
+def test_event_id_dedup_keeps_events_whose_copies_are_all_flagged(spark):
+    df = orders(spark, [dict(event_id="evt_a", is_duplicate=True, order_id="a"),
+                        dict(event_id="evt_a", is_duplicate=True, order_id="a"),
+                        dict(event_id="evt_b", is_duplicate=False, order_id="b")])
+    by_flag = windows.revenue_windows(df).collect()[0].order_count
+    by_id = windows.revenue_windows(df, dedup="event_id").collect()[0].order_count
+    assert (by_flag, by_id) == (1, 2)
+
+
+def test_surge_supply_window(spark):
+    o = orders(spark, [dict(zone_id="a", event_time=at(minutes=60))])
+    p = pings(spark, [dict(zone_id="a", courier_id="old", event_time=at(minutes=0)),
+                      dict(zone_id="a", courier_id="new", event_time=at(minutes=50))])
+    every = metrics.surge_score(o, p).collect()[0]
+    recent = metrics.surge_score(o, p, supply_minutes=30).collect()[0]
+    assert (every.idle_couriers, recent.idle_couriers) == (2, 1)

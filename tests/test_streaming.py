@@ -49,6 +49,7 @@ def test_late_row_dropped_and_append_emits_closed_windows_only(spark):
     sinks.run_to_completion(q)
     rows = spark.read.parquet(out).collect()
     assert [(r.window_start, r.order_count) for r in rows] == [(_naive(at()), 2)]
+    assert sinks.rows_dropped_by_watermark(q) == 1
 
 
 def test_stream_equals_batch_for_closed_windows(spark):
