@@ -139,3 +139,37 @@ def anomaly_events(orders: DataFrame, pings: DataFrame, max_duration_s: int = 72
                  F.when(F.col("anomaly_type") == "speed", F.col("speed_kmh"))
                  .otherwise(F.col("battery_pct").cast("double")).alias("value")))
     return o.unionByName(p)
+
+
+def watermark_coverage(orders: DataFrame, pings: DataFrame,
+                       delays_minutes: tuple[int, ...] = (2, 3, 5, 15)) -> DataFrame:
+    """Per feed and candidate watermark delay: how many unflagged events arrive within it.
+
+    A streaming window keeps an event only if it arrives before the watermark passes its window,
+    so the share of events whose arrival delay is within the delay estimates what each window
+    metric's watermark (2, 3 or 5 minutes) keeps, and what a longer one would add.
+    """
+    def summarise(df):
+        delay = delay_millis()
+        counts = drop_flagged(df).agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.count_if(delay <= F.lit(m * 60_000)).alias(f"w{m}") for m in delays_minutes])
+        stacked = ", ".join(f"{m}, w{m}" for m in delays_minutes)
+        return counts.selectExpr(
+            "rows", f"stack({len(delays_minutes)}, {stacked}) AS (watermark_minutes, within)")
+    both = _per_feed(orders, pings, summarise)
+    return both.select("feed", F.col("watermark_minutes").cast("int").alias("watermark_minutes"),
+                       "rows", "within", _pct("within", "rows").alias("within_pct"))
+
+
+def zone_hourly_sla(orders: DataFrame, grace_millis: int = 600_000) -> DataFrame:
+    """Per zone and UTC hour: deliveries with both times known, SLA breaches (more than the grace
+    period past the estimate) and the breach percentage."""
+    est, act = F.col("estimated_delivery_time"), F.col("actual_delivery_time")
+    rows = drop_flagged(orders).filter(
+        (F.col("event_type") == S.DELIVERED) & est.isNotNull() & act.isNotNull())
+    agg = rows.groupBy("zone_id", F.date_trunc("hour", "event_time").alias("event_hour")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(act > est + F.lit(grace_millis)).alias("breaches"))
+    return agg.select("zone_id", "event_hour", "deliveries", "breaches",
+                      _pct("breaches", "deliveries").alias("breach_pct"))

@@ -50,3 +50,13 @@ def sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_events(spark: SparkSession, folder: str) -> DataFrame:
     """Tagged impossible durations, speeds and offline-with-order pings."""
     return Q.anomaly_events(*_feeds(spark, folder))
+
+
+def watermark_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of unflagged events arriving within each candidate watermark delay, per feed."""
+    return Q.watermark_coverage(*_feeds(spark, folder))
+
+
+def zone_hourly_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, SLA breaches and breach share per zone and UTC hour."""
+    return Q.zone_hourly_sla(tables.order_events(spark, folder))

@@ -79,6 +79,8 @@ JOBS = {
     "delay_distribution_approx": quality.delay_distribution_approx,
     "sla_breaches": quality.sla_breaches,
     "anomaly_events": quality.anomaly_events,
+    "watermark_coverage": quality.watermark_coverage,
+    "zone_hourly_sla": quality.zone_hourly_sla,
     "assignment_intervals": lifecycle.assignment_intervals,
     "order_lifecycles": lifecycle.order_lifecycles,
     "join_order_pings": lifecycle.join_order_pings,
@@ -104,4 +106,5 @@ JOBS = {
     "enrich_pings_stream": streams.enrich_pings_stream,
     "dedup_pings_stream": streams.dedup_pings_stream,
     "courier_sessions_stream": streams.courier_sessions_stream,
+    "courier_utilisation_stream": streams.courier_utilisation_stream,
 }

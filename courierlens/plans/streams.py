@@ -152,3 +152,13 @@ def courier_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
     sessions = L.courier_sessions(_stream(spark, folder, "courier_pings"))
     sinks.run_to_completion(sinks.to_parquet(sessions, f"{work}/sessions", f"{work}/checkpoint"))
     return _finished(spark, f"{work}/sessions")
+
+
+def courier_utilisation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """15-minute delivering-to-idle ping windows over the ping stream, appended to Parquet once
+    the watermark closes them."""
+    work = new_work_dir(spark, "courier_utilisation_stream")
+    q = sinks.to_parquet(W.courier_utilisation(_stream(spark, folder, "courier_pings")),
+                         f"{work}/utilisation", f"{work}/checkpoint")
+    sinks.run_to_completion(q)
+    return _finished(spark, f"{work}/utilisation")
