@@ -160,19 +160,24 @@ def nearest_zone_sql(lat: str, lon: str, centres: str) -> str:
             f" 'zone_id', z.zone_id))).zone_id")
 
 
-def assign_zone(pings: DataFrame, zones: DataFrame) -> DataFrame:
+def assign_zone(pings: DataFrame, zones: DataFrame, max_zones: int = 10_000) -> DataFrame:
     """Each unflagged ping's nearest zone centre beside its reported zone.
 
-    The zone centres (a fixed, small dimension) are gathered by a scalar subquery that Spark runs
-    once; every ping then picks the nearest centre inside a single projection.
+    The zone centres, a small fixed dimension, are gathered by a scalar subquery that Spark runs
+    once; every ping then picks the nearest centre inside a single projection, with no join. The
+    subquery checks its own size and fails the job if the dimension has more than ``max_zones``
+    rows, rather than shipping an unbounded array to every task.
     """
     spark = pings.sparkSession
     derived = nearest_zone_sql("latitude", "longitude", "_centres")
+    centres = (f"(SELECT CASE WHEN count(*) <= {int(max_zones)}"
+               f" THEN collect_list(named_struct('zone_id', zone_id, 'lat', lat, 'lon', lon))"
+               f" ELSE raise_error('zone dimension larger than {int(max_zones)} rows') END"
+               f" FROM {{z}})")
     out = spark.sql(
         f"SELECT event_id, courier_id, event_time, zone_id AS reported_zone_id,"
         f" {derived} AS derived_zone_id FROM ("
-        f"  SELECT *, (SELECT collect_list(named_struct('zone_id', zone_id, 'lat', lat, 'lon', lon))"
-        f"  FROM {{z}}) AS _centres FROM {{p}})", p=drop_flagged(pings), z=zones)
+        f"  SELECT *, {centres} AS _centres FROM {{p}})", p=drop_flagged(pings), z=zones)
     return out.withColumn("matches", F.col("reported_zone_id") == F.col("derived_zone_id"))
 
 

@@ -54,14 +54,18 @@ def revenue_by_zone(r1: DataFrame) -> DataFrame:
 
 
 def pivot_measure(df: DataFrame, row: str, column: str, measure: str,
-                  fill: float | None = None, known: Sequence[str] = ()) -> DataFrame:
+                  fill: float | None = None, known: Sequence[str] = (),
+                  max_values: int = 1000) -> DataFrame:
     """Matrix of ``measure`` with one row per ``row`` value and one column per ``column`` value.
 
     Columns are the ``known`` domain values (present even when the data lacks them, so the
     report's shape is stable) plus any other value found. Finding them is a small distinct
-    query over the already rolled-up input, as Spark's own pivot does.
+    query over the already rolled-up input, as Spark's own pivot does; at most ``max_values``
+    values are fetched, and more is an error rather than an unbounded matrix.
     """
-    found = [r[0] for r in df.select(column).distinct().collect()]
+    found = [r[0] for r in df.select(column).distinct().limit(max_values + 1).collect()]
+    if len(found) > max_values:
+        raise ValueError(f"more than {max_values} distinct {column} values to pivot")
     values = sorted(set(known) | {v for v in found if v is not None})
     matrix = df.groupBy(row).pivot(column, values).agg(F.max(measure))
     if fill is not None:

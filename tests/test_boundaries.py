@@ -286,3 +286,20 @@ def test_surge_supply_window(spark):
     every = metrics.surge_score(o, p).collect()[0]
     recent = metrics.surge_score(o, p, supply_minutes=30).collect()[0]
     assert (every.idle_couriers, recent.idle_couriers) == (2, 1)
+
+
+def test_assign_zone_refuses_an_oversized_dimension(spark):
+    zones = spark.createDataFrame([("a", 0.0, 0.0), ("b", 1.0, 1.0), ("c", 2.0, 2.0)],
+                                  "zone_id string, lat double, lon double")
+    p = pings(spark, [dict(latitude=0.9, longitude=1.2, zone_id="a"), dict(latitude=0.0, longitude=0.0)])
+    got = sorted((r.derived_zone_id, r.matches) for r in lifecycle.assign_zone(p, zones).collect())
+    assert got == [("a", False), ("b", False)]
+    with pytest.raises(Exception, match="zone dimension larger than 2 rows"):
+        lifecycle.assign_zone(p, zones, max_zones=2).collect()
+
+
+def test_pivot_refuses_too_many_columns(spark):
+    df = spark.createDataFrame([("z", f"v{i}", 1.0) for i in range(5)], "zone_id string, k string, m double")
+    assert len(rollups.pivot_measure(df, "zone_id", "k", "m").columns) == 6
+    with pytest.raises(ValueError):
+        rollups.pivot_measure(df, "zone_id", "k", "m", max_values=4)
