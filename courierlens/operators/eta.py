@@ -87,7 +87,8 @@ def with_restaurant_prep(features: DataFrame, orders: DataFrame, before) -> Data
         f=features, r=by_restaurant, overall=overall)
 
 
-def eta_pipeline(max_iter: int = 40, max_depth: int = 3, seed: int = 7) -> Pipeline:
+def eta_pipeline(max_iter: int = 10, max_depth: int = 3, step_size: float = 0.3,
+                 seed: int = 7) -> Pipeline:
     """Index and one-hot the categories, assemble features and fit boosted trees on absolute
     error (the error the estimate is judged by), with small-leaf and subsampling limits."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
@@ -98,7 +99,7 @@ def eta_pipeline(max_iter: int = 40, max_depth: int = 3, seed: int = 7) -> Pipel
                                 outputCol="features")
     model = GBTRegressor(labelCol="remaining_min", featuresCol="features", maxIter=max_iter,
                          maxDepth=max_depth, minInstancesPerNode=20, subsamplingRate=0.8,
-                         stepSize=0.1, lossType="absolute", seed=seed)
+                         stepSize=step_size, lossType="absolute", seed=seed)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -117,12 +118,19 @@ def fit_and_score(snapshots: DataFrame, orders: DataFrame,
     minutes, the predicted delivery time, and two train-period baselines for comparison: the
     overall mean remaining time and the mean remaining time of the same step.
     """
+    # Training makes several passes (split point, indexers, boosting rounds); keep the snapshot
+    # features in memory while it runs so that the feature joins are computed once. The cache
+    # is only an accelerator: lost blocks are recomputed from the plan.
+    snapshots = snapshots.persist()
     cut = split_time(snapshots, train_fraction)
     enriched = with_restaurant_prep(snapshots, orders, cut)
     labelled = enriched.filter(F.col("remaining_min").isNotNull())
     train = labelled.filter(F.col("placed_at") < cut)
     test = labelled.filter(F.col("placed_at") >= cut)
-    model = eta_pipeline().fit(train)
+    try:
+        model = eta_pipeline().fit(train)
+    finally:
+        snapshots.unpersist()
     overall = train.agg(F.avg("remaining_min").alias("m"))
     by_step = train.groupBy("event_type").agg(F.avg("remaining_min").alias("step_baseline_min"))
     scored = model.transform(test).join(by_step, "event_type", "left")

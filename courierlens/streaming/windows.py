@@ -17,9 +17,12 @@ from courierlens.streaming.sinks import live_table, to_parquet
 REVENUE_KEYS = ["window_start", "zone_id", "platform"]
 
 
-def window_metric_streams(orders: DataFrame, pings: DataFrame, exact: bool = False) -> dict:
-    """The seven window metrics over the two streams, by name. Distinct courier counts use
-    sketches by default (``exact=False``), which keeps streaming state small."""
+def window_metric_streams(orders: DataFrame, pings: DataFrame, exact: bool = True) -> dict:
+    """The seven window metrics over the two streams, by name.
+
+    Distinct courier counts are exact by default: the state of an open window is the set of its
+    courier ids, which for a zone's few hundred couriers is smaller than a 1%-error sketch
+    (about 13 KB per group). ``exact=False`` switches to sketches for very large fleets."""
     return {
         "revenue": W.revenue_windows(orders),
         "cancellation": W.cancellation_windows(orders),
@@ -33,7 +36,7 @@ def window_metric_streams(orders: DataFrame, pings: DataFrame, exact: bool = Fal
 
 def start_window_metrics(orders: DataFrame, pings: DataFrame, out_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None, live: bool = False,
-                         exact: bool = False) -> dict[str, StreamingQuery]:
+                         exact: bool = True) -> dict[str, StreamingQuery]:
     """Start one append-mode Parquet query per metric (and, with ``live``, an update-mode live
     table per metric named ``<metric>_live``)."""
     queries = {}
