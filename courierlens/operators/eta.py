@@ -121,16 +121,15 @@ def fit_and_score(snapshots: DataFrame, orders: DataFrame,
     # Training makes several passes (split point, indexers, boosting rounds); keep the snapshot
     # features in memory while it runs so that the feature joins are computed once. The cache
     # is only an accelerator: lost blocks are recomputed from the plan.
-    snapshots = snapshots.persist()
     cut = split_time(snapshots, train_fraction)
     enriched = with_restaurant_prep(snapshots, orders, cut)
-    labelled = enriched.filter(F.col("remaining_min").isNotNull())
+    labelled = enriched.filter(F.col("remaining_min").isNotNull()).persist()
     train = labelled.filter(F.col("placed_at") < cut)
     test = labelled.filter(F.col("placed_at") >= cut)
     try:
         model = eta_pipeline().fit(train)
     finally:
-        snapshots.unpersist()
+        labelled.unpersist()
     overall = train.agg(F.avg("remaining_min").alias("m"))
     by_step = train.groupBy("event_type").agg(F.avg("remaining_min").alias("step_baseline_min"))
     scored = model.transform(test).join(by_step, "event_type", "left")

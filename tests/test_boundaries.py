@@ -303,3 +303,16 @@ def test_pivot_refuses_too_many_columns(spark):
     assert len(rollups.pivot_measure(df, "zone_id", "k", "m").columns) == 6
     with pytest.raises(ValueError):
         rollups.pivot_measure(df, "zone_id", "k", "m", max_values=4)
+
+
+def test_dedup_laws_on_odd_rows(spark):
+    import os
+    from courierlens.sources import tables
+    from tests.conftest import data_root
+    o = tables.order_events(spark, os.path.join(data_root(), "odd"))
+    d = clean.dedup_events(o)
+    assert d.count() == o.select("event_id").distinct().count()
+    assert d.exceptAll(o).count() == 0
+    flagged_only = (o.groupBy("event_id").agg(F.min(F.coalesce("is_duplicate", F.lit(False)).cast("int"))
+                                              .alias("all_flagged")).filter("all_flagged = 1").count())
+    assert d.filter("is_duplicate").count() == flagged_only
