@@ -68,9 +68,13 @@ def scope(df: DataFrame, now: datetime, zones: Sequence[str] | None = None,
     """Rows of the chosen zones (all when ``None``) with ``event_time >= now - hours_back``.
 
     There is no upper bound, so rows after ``now`` stay. ``now`` is an explicit argument; the
-    operator never reads the clock.
+    operator never reads the clock. On a table partitioned by ``event_date`` (UTC), the same
+    bound on the date lets Spark skip the partitions of earlier days.
     """
-    cond = F.col("event_time") >= F.lit(as_utc(now) - timedelta(hours=hours_back))
+    start = as_utc(now) - timedelta(hours=hours_back)
+    cond = F.col("event_time") >= F.lit(start)
+    if "event_date" in df.columns:
+        cond = cond & (F.col("event_date") >= F.lit(start.date()))
     if zones is not None:
         cond = cond & F.col("zone_id").isin(list(zones))
     return df.filter(cond)

@@ -33,23 +33,34 @@ def wire_columns(topic: str) -> list[str]:
 
 
 def landing_rows(messages: DataFrame, topic: str) -> DataFrame:
-    """Decoded rows of one topic with provenance and the quarantine flag."""
+    """Decoded rows of one topic with provenance, the quarantine flag and the UTC event date."""
     decoded = M.decode_topic(messages, topic)
     return decoded.select(*wire_columns(topic), "topic", "partition", "offset", "decode_error",
-                          (~F.col("valid")).alias("quarantined"))
+                          (~F.col("valid")).alias("quarantined"),
+                          F.to_date("event_time").alias("event_date"))
 
 
 def land_feed(messages: DataFrame, topic: str, landed_path: str, checkpoint: str,
-              trigger: dict | None = None) -> StreamingQuery:
-    """Start the landing query of one topic (trigger as in :func:`to_parquet`)."""
-    return to_parquet(landing_rows(messages, topic), landed_path, checkpoint, trigger,
-                      partition_by=["quarantined"])
+              trigger: dict | None = None, partition_by_date: bool = True) -> StreamingQuery:
+    """Start the landing query of one topic (trigger as in :func:`to_parquet`).
 
-
-def read_landed(spark: SparkSession, landed_path: str, topic: str) -> DataFrame:
-    """The valid landed events, in wire column order (partition pruning skips the quarantine)."""
-    return (spark.read.parquet(landed_path).filter(~_quarantined())
-            .select(*wire_columns(topic)))
+    The table is partitioned by ``quarantined`` and, by default, by ``event_date``, so readers
+    that scope by time (see :func:`courierlens.operators.clean.scope`) skip whole days.
+    """
+    partitions = ["quarantined", "event_date"] if partition_by_date else ["quarantined"]
+    rows = landing_rows(messages, topic)
+    if not partition_by_date:
+        rows = rows.drop("event_date")
+    return to_parquet(rows, landed_path, checkpoint, trigger, partition_by=partitions)
+
+
+def read_landed(spark: SparkSession, landed_path: str, topic: str,
+                keep_date: bool = False) -> DataFrame:
+    """The valid landed events, in wire column order (partition pruning skips the quarantine).
+    ``keep_date`` keeps the ``event_date`` partition column for date-pruned scoping."""
+    landed = spark.read.parquet(landed_path).filter(~_quarantined())
+    extra = ["event_date"] if keep_date and "event_date" in landed.columns else []
+    return landed.select(*wire_columns(topic), *extra)
 
 
 def read_quarantine(spark: SparkSession, landed_path: str) -> DataFrame:

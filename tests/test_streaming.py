@@ -135,3 +135,28 @@ def test_stream_table_reads_a_single_file_table(spark):
     out, ck = tempfile.mkdtemp(prefix="out-"), tempfile.mkdtemp(prefix="ck-")
     sinks.run_to_completion(sinks.to_parquet(s, out, ck))
     assert spark.read.parquet(out).count() == tables.order_events(spark, folder).count()
+
+
+def test_landed_days_are_pruned_by_scope(spark):
+    from datetime import datetime, timezone
+    from courierlens.operators import clean as C
+    raw = tables.feed_messages(spark, os.path.join(data_root(), "sf0.001"))
+    src = tempfile.mkdtemp(prefix="msgs-")
+    _write_batches(spark, [raw], src)
+    landed, ck = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="ck-")
+    sinks.run_to_completion(landing.land_feed(spark.readStream.schema(raw.schema).parquet(src),
+                                              S.PING_TOPIC, landed, ck))
+    assert any(d.startswith("event_date=") for d in os.listdir(os.path.join(landed, "quarantined=false")))
+    rows = landing.read_landed(spark, landed, S.PING_TOPIC, keep_date=True)
+    scoped = C.scope(rows, datetime(2026, 3, 4, tzinfo=timezone.utc), None, 24)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = scoped._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "event_date" in filters and "2026-03-03" in filters
+    plain = C.scope(landing.read_landed(spark, landed, S.PING_TOPIC),
+                    datetime(2026, 3, 4, tzinfo=timezone.utc), None, 24)
+    assert scoped.drop("event_date").exceptAll(plain).count() == 0
+    assert plain.count() == scoped.count()
