@@ -76,3 +76,13 @@ def non_empty(column: str) -> Column:
 def as_utc(moment: datetime) -> datetime:
     """A timezone-aware datetime; naive values are taken as UTC, never as the machine's zone."""
     return moment.replace(tzinfo=timezone.utc) if moment.tzinfo is None else moment
+
+
+def utc_hour(column: str) -> Column:
+    """Start of the UTC hour of a timestamp, independent of the session time zone."""
+    return F.timestamp_seconds(F.expr(f"unix_seconds({column}) div 3600 * 3600"))
+
+
+def utc_date(column: str) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({column}) / 86400) AS INT))")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierlens import schemas as S
-from courierlens.functions.exprs import as_utc, non_empty, not_flagged
+from courierlens.functions.exprs import as_utc, non_empty, not_flagged, utc_hour
 
 
 def drop_flagged(df: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def union_feeds(*dfs: DataFrame) -> DataFrame:
 
 def with_event_hour(df: DataFrame) -> DataFrame:
     """Add ``event_hour``: ``event_time`` truncated to the start of its UTC hour."""
-    return df.withColumn("event_hour", F.date_trunc("hour", F.col("event_time")))
+    return df.withColumn("event_hour", utc_hour("event_time"))
 
 
 def _as_timestamp(df: DataFrame, name: str):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
-from courierlens.functions.exprs import non_empty, one_if_zero_sql
+from courierlens.functions.exprs import non_empty, one_if_zero_sql, utc_date
 from courierlens.functions.stats import exact_quantiles
 from courierlens.operators.clean import drop_flagged
 from courierlens.operators.metrics import prep_times
@@ -259,7 +259,7 @@ def courier_daily_activity(current: DataFrame, legacy: DataFrame | None = None,
     both = drop_flagged(current).select(*cols)
     if legacy is not None:
         both = both.unionByName(drop_flagged(legacy).select(*cols))
-    return both.groupBy("courier_id", F.to_date("event_time").alias("activity_date")).agg(
+    return both.groupBy("courier_id", utc_date("event_time").alias("activity_date")).agg(
         F.count(F.lit(1)).alias("pings"),
         F.count_distinct(F.when(non_empty("order_id"), F.col("order_id"))).alias("orders_carried"),
         F.count_if(F.col("courier_status") == S.OFFLINE).alias("offline_pings"),

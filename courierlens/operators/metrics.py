@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
-from courierlens.functions.exprs import as_utc, band, one_if_zero_sql
+from courierlens.functions.exprs import as_utc, band, one_if_zero_sql, utc_hour
 from courierlens.functions.stats import approx_quantiles, exact_quantiles
 from courierlens.operators.clean import drop_flagged, speed_class
 
@@ -58,13 +58,13 @@ def _placed(orders: DataFrame) -> DataFrame:
 
 def orders_per_hour(orders: DataFrame) -> DataFrame:
     """Placed orders per UTC hour."""
-    return (_placed(orders).groupBy(F.date_trunc("hour", "event_time").alias("event_hour"))
+    return (_placed(orders).groupBy(utc_hour("event_time").alias("event_hour"))
             .agg(F.count(F.lit(1)).alias("placed_orders")))
 
 
 def revenue_per_hour(orders: DataFrame) -> DataFrame:
     """Placed order value in euros per UTC hour."""
-    return (_placed(orders).groupBy(F.date_trunc("hour", "event_time").alias("event_hour"))
+    return (_placed(orders).groupBy(utc_hour("event_time").alias("event_hour"))
             .agg((F.sum("order_value_cents") / F.lit(100.0)).alias("revenue_eur")))
 
 

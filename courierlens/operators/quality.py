@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
-from courierlens.functions.exprs import delay_millis, non_empty, not_flagged
+from courierlens.functions.exprs import delay_millis, non_empty, not_flagged, utc_hour
 from courierlens.functions.stats import approx_quantiles, exact_quantiles
 from courierlens.operators.clean import drop_flagged
 
@@ -168,7 +168,7 @@ def zone_hourly_sla(orders: DataFrame, grace_millis: int = 600_000) -> DataFrame
     est, act = F.col("estimated_delivery_time"), F.col("actual_delivery_time")
     rows = drop_flagged(orders).filter(
         (F.col("event_type") == S.DELIVERED) & est.isNotNull() & act.isNotNull())
-    agg = rows.groupBy("zone_id", F.date_trunc("hour", "event_time").alias("event_hour")).agg(
+    agg = rows.groupBy("zone_id", utc_hour("event_time").alias("event_hour")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(act > est + F.lit(grace_millis)).alias("breaches"))
     return agg.select("zone_id", "event_hour", "deliveries", "breaches",

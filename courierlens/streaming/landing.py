@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courierlens.functions.avro import compile_schema
+from courierlens.functions.exprs import utc_date
 from courierlens.sources import messages as M
 from courierlens.streaming.sinks import to_parquet
 
@@ -37,7 +38,7 @@ def landing_rows(messages: DataFrame, topic: str) -> DataFrame:
     decoded = M.decode_topic(messages, topic)
     return decoded.select(*wire_columns(topic), "topic", "partition", "offset", "decode_error",
                           (~F.col("valid")).alias("quarantined"),
-                          F.to_date("event_time").alias("event_date"))
+                          utc_date("event_time").alias("event_date"))
 
 
 def land_feed(messages: DataFrame, topic: str, landed_path: str, checkpoint: str,
