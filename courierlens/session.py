@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,11 +65,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one job run."""
+    """A fresh, uniquely named folder under the checkpoint root for one job run.
+
+    In a local session the folder is created on the local file system; on a cluster only a unique
+    path under the shared root is named, and Spark creates it when it writes there.
+    """
     root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-        return f"{root}/{name}-{uuid.uuid4().hex}"
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local_root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
+    local_fs = "://" not in root or root.startswith("file:")
+    if spark.sparkContext.master.startswith("local") and local_fs:
+        local_root = root[len("file:"):] if root.startswith("file:") else root
+        os.makedirs(local_root, exist_ok=True)
+        return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
+    return f"{root}/{name}-{uuid.uuid4().hex}"
