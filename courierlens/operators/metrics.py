@@ -112,12 +112,12 @@ def prep_times(orders: DataFrame, min_minutes: float = 0.0, max_minutes: float =
     return pairs.filter((F.col("prep_min") > min_minutes) & (F.col("prep_min") < max_minutes))
 
 
-def prep_percentiles(j1: DataFrame, exact: bool = True) -> DataFrame:
+def prep_percentiles(prep: DataFrame, exact: bool = True) -> DataFrame:
     """p50 and p90 of prep minutes per zone: exact and interpolated, or sketch-based."""
     qs = {"p50": 0.5, "p90": 0.9}
     if exact:
-        return exact_quantiles(j1, ["zone_id"], "prep_min", qs).drop("_n", "_max")
-    return approx_quantiles(j1, ["zone_id"], "prep_min", qs)
+        return exact_quantiles(prep, ["zone_id"], "prep_min", qs).drop("_n", "_max")
+    return approx_quantiles(prep, ["zone_id"], "prep_min", qs)
 
 
 def speed_histogram(pings: DataFrame, limit: float = 150.0, normal_width: float = 5.0,

@@ -21,9 +21,9 @@ def _scaled(column: str, digits: int):
     return F.expr(scaled_long_sql(column, digits))
 
 
-def revenue_by_zone_platform(w1: DataFrame) -> DataFrame:
+def revenue_by_zone_platform(revenue: DataFrame) -> DataFrame:
     """Totals and unweighted means of the revenue windows per zone and platform."""
-    agg = w1.groupBy("zone_id", "platform").agg(
+    agg = revenue.groupBy("zone_id", "platform").agg(
         F.sum("order_count").alias("total_orders"),
         F.sum(_scaled("total_revenue_eur", 2)).alias("_rev"),
         F.sum(_scaled("avg_order_value_eur", 2)).alias("_aov"),
@@ -41,9 +41,9 @@ def revenue_by_zone_platform(w1: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_zone(r1: DataFrame) -> DataFrame:
+def revenue_by_zone(revenue_rollup: DataFrame) -> DataFrame:
     """Revenue and orders per zone over platforms; means are means of the platform means."""
-    agg = r1.groupBy("zone_id").agg(
+    agg = revenue_rollup.groupBy("zone_id").agg(
         F.sum(_scaled("total_revenue_eur", 2)).alias("_rev"),
         F.sum("total_orders").alias("total_orders"),
         F.avg("avg_order_value_eur").alias("avg_order_value_eur"),
@@ -74,19 +74,19 @@ def pivot_measure(df: DataFrame, row: str, column: str, measure: str,
     return matrix
 
 
-def revenue_pivot(r1: DataFrame) -> DataFrame:
+def revenue_pivot(revenue_rollup: DataFrame) -> DataFrame:
     """Zone by platform revenue matrix; missing cells are 0."""
-    return pivot_measure(r1, "zone_id", "platform", "total_revenue_eur", fill=0.0,
+    return pivot_measure(revenue_rollup, "zone_id", "platform", "total_revenue_eur", fill=0.0,
                          known=S.PLATFORMS)
 
 
-def cancellation_rollup(w2: DataFrame) -> DataFrame:
+def cancellation_rollup(cancellations: DataFrame) -> DataFrame:
     """Per-zone cancellation totals (as doubles), rate, unexplained remainder and band.
 
     The sliding windows overlap, so every event counts twice in the totals; the rate is
     unaffected. A zone where nothing was placed gets rate 0.
     """
-    agg = w2.groupBy("zone_id").agg(
+    agg = cancellations.groupBy("zone_id").agg(
         F.sum("orders_placed").alias("_p"), F.sum("orders_cancelled").alias("_c"),
         F.sum("cancelled_by_customer").alias("_bc"), F.sum("cancelled_restaurant").alias("_br"))
     rate = F.coalesce(round_ratio("100 * _c", "_p", 2), F.lit(0.0))
@@ -102,9 +102,9 @@ def cancellation_rollup(w2: DataFrame) -> DataFrame:
     )
 
 
-def delivery_rollup(w3: DataFrame) -> DataFrame:
+def delivery_rollup(deliveries: DataFrame) -> DataFrame:
     """Per-zone delivery totals, means over windows (null means become 0), late rate and band."""
-    agg = w3.groupBy("zone_id").agg(
+    agg = deliveries.groupBy("zone_id").agg(
         F.sum("delivered_orders").alias("_d"), F.sum("late_deliveries").alias("_l"),
         F.sum(_scaled("avg_delivery_min", 2)).alias("_dm"), F.count("avg_delivery_min").alias("_dn"),
         F.sum(_scaled("avg_prep_min", 2)).alias("_pm"), F.count("avg_prep_min").alias("_pn"),
@@ -124,10 +124,10 @@ def delivery_rollup(w3: DataFrame) -> DataFrame:
     )
 
 
-def fleet_rollup(w4: DataFrame) -> DataFrame:
+def fleet_rollup(fleet: DataFrame) -> DataFrame:
     """Per zone and vehicle: summed status and alert counts, and means over windows of mean speed
     and mean battery rounded to one decimal. A courier counts once per window it appears in."""
-    agg = w4.groupBy("zone_id", "vehicle_type").agg(
+    agg = fleet.groupBy("zone_id", "vehicle_type").agg(
         F.sum("unique_couriers").alias("unique_couriers"),
         F.sum("pings_idle").alias("idle"),
         F.sum("pings_delivering").alias("delivering"),
@@ -146,24 +146,24 @@ def fleet_rollup(w4: DataFrame) -> DataFrame:
     )
 
 
-def fleet_status_totals(r6: DataFrame) -> DataFrame:
+def fleet_status_totals(fleet_rollup_rows: DataFrame) -> DataFrame:
     """Per-zone ping totals by courier status, over all vehicle types."""
-    return r6.groupBy("zone_id").agg(
+    return fleet_rollup_rows.groupBy("zone_id").agg(
         *[F.sum(c).alias(c) for c in ("idle", "delivering", "on_pickup", "offline")])
 
 
-def fleet_alert_totals(r6: DataFrame) -> DataFrame:
+def fleet_alert_totals(fleet_rollup_rows: DataFrame) -> DataFrame:
     """Per-zone totals of low-battery and no-signal pings."""
-    return r6.groupBy("zone_id").agg(F.sum("low_battery").alias("low_battery"),
+    return fleet_rollup_rows.groupBy("zone_id").agg(F.sum("low_battery").alias("low_battery"),
                                       F.sum("no_signal").alias("no_signal"))
 
 
-def fleet_pivot(r6: DataFrame, measure: str = "avg_speed") -> DataFrame:
+def fleet_pivot(fleet_rollup_rows: DataFrame, measure: str = "avg_speed") -> DataFrame:
     """Zone by vehicle-type matrix of a rolled-up mean; missing cells stay null."""
-    return pivot_measure(r6, "zone_id", "vehicle_type", measure, known=S.VEHICLE_TYPES)
+    return pivot_measure(fleet_rollup_rows, "zone_id", "vehicle_type", measure, known=S.VEHICLE_TYPES)
 
 
-def delivery_spikes(w7: DataFrame, factor_num: int = 3, factor_den: int = 2) -> DataFrame:
+def delivery_spikes(baseline: DataFrame, factor_num: int = 3, factor_den: int = 2) -> DataFrame:
     """Compare each zone's window with its previous non-empty window.
 
     ``is_anomaly`` when the mean delivery time exceeds ``factor_num / factor_den`` (1.5) times the
@@ -173,7 +173,7 @@ def delivery_spikes(w7: DataFrame, factor_num: int = 3, factor_den: int = 2) ->
     """
     by_zone = Window.partitionBy("zone_id").orderBy("window_start")
     prev = F.lag("avg_delivery_min").over(by_zone)
-    staged = w7.select("*", prev.alias("_prev"))
+    staged = baseline.select("*", prev.alias("_prev"))
     staged = staged.select("*", _scaled("avg_delivery_min", 2).alias("_a"),
                            _scaled("_prev", 2).alias("_p"))
     first = F.col("_prev").isNull()
@@ -188,9 +188,9 @@ def delivery_spikes(w7: DataFrame, factor_num: int = 3, factor_den: int = 2) ->
     )
 
 
-def latest_change(n1: DataFrame) -> DataFrame:
+def latest_change(spikes: DataFrame) -> DataFrame:
     """Each zone's newest spike window with its change, anomaly flag and band."""
-    latest = n1.groupBy("zone_id").agg(
+    latest = spikes.groupBy("zone_id").agg(
         F.max_by(F.struct("window_start", "pct_change", "is_anomaly"), "window_start").alias("_r"))
     return latest.select(
         "zone_id", F.col("_r.window_start").alias("window_start"),
@@ -200,22 +200,22 @@ def latest_change(n1: DataFrame) -> DataFrame:
     )
 
 
-def spike_counts(n1: DataFrame) -> DataFrame:
+def spike_counts(spikes: DataFrame) -> DataFrame:
     """Delivery-time anomalies per zone, zones without any included."""
-    return n1.groupBy("zone_id").agg(F.count_if(F.col("is_anomaly")).alias("anomaly_count"))
+    return spikes.groupBy("zone_id").agg(F.count_if(F.col("is_anomaly")).alias("anomaly_count"))
 
 
 def _status(ratio):
     return band(ratio, [(2, "OVERLOADED"), (1, "STRESSED")], "HEALTHY")
 
 
-def demand_supply(w5: DataFrame, w6: DataFrame) -> DataFrame:
+def demand_supply(waiting: DataFrame, available: DataFrame) -> DataFrame:
     """Per zone: mean waiting events and mean idle couriers over each side's non-empty windows,
     their ratio (dividing by 1 when supply is 0) rounded to 2 decimals, and a status from the
     rounded ratio. The ratio is computed exactly from the integer sums and counts."""
-    demand = w5.groupBy("zone_id").agg(F.sum("orders_waiting").alias("_sw"),
+    demand = waiting.groupBy("zone_id").agg(F.sum("orders_waiting").alias("_sw"),
                                        F.count(F.lit(1)).alias("_nw"))
-    supply = w6.groupBy("zone_id").agg(F.sum("couriers_available").alias("_sa"),
+    supply = available.groupBy("zone_id").agg(F.sum("couriers_available").alias("_sa"),
                                        F.count(F.lit(1)).alias("_na"))
     joined = demand.join(supply, "zone_id", "full")
     no_supply = "(coalesce(_sa, 0) = 0)"
@@ -231,9 +231,9 @@ def demand_supply(w5: DataFrame, w6: DataFrame) -> DataFrame:
     )
 
 
-def demand_supply_windows(w5: DataFrame, w6: DataFrame) -> DataFrame:
+def demand_supply_windows(waiting: DataFrame, available: DataFrame) -> DataFrame:
     """Per window and zone: waiting events beside idle couriers, ratio and status."""
-    joined = w5.join(w6, ["window_start", "zone_id"], "full").select(
+    joined = waiting.join(available, ["window_start", "zone_id"], "full").select(
         "window_start", "zone_id",
         F.coalesce(F.col("orders_waiting"), F.lit(0)).cast("long").alias("orders_waiting"),
         F.coalesce(F.col("couriers_available"), F.lit(0)).cast("long").alias("couriers_available"))

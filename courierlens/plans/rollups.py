@@ -9,31 +9,31 @@ from courierlens.operators import windows as W
 from courierlens.sources import tables
 
 
-def _r1(spark, folder):
+def _revenue_rollup(spark, folder):
     return R.revenue_by_zone_platform(W.revenue_windows(tables.order_events(spark, folder)))
 
 
-def _r6(spark, folder):
+def _fleet_rollup(spark, folder):
     return R.fleet_rollup(W.fleet_windows(tables.courier_pings(spark, folder), exact=True))
 
 
-def _n1(spark, folder):
+def _spikes(spark, folder):
     return R.delivery_spikes(W.delivery_baseline_windows(tables.order_events(spark, folder)))
 
 
 def revenue_by_zone_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue windows rolled up per zone and platform."""
-    return _r1(spark, folder)
+    return _revenue_rollup(spark, folder)
 
 
 def revenue_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and orders per zone over platforms."""
-    return R.revenue_by_zone(_r1(spark, folder))
+    return R.revenue_by_zone(_revenue_rollup(spark, folder))
 
 
 def revenue_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Zone by platform revenue matrix."""
-    return R.revenue_pivot(_r1(spark, folder))
+    return R.revenue_pivot(_revenue_rollup(spark, folder))
 
 
 def cancellation_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,37 +48,37 @@ def delivery_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Fleet windows rolled up per zone and vehicle type."""
-    return _r6(spark, folder)
+    return _fleet_rollup(spark, folder)
 
 
 def fleet_status_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-zone ping totals by courier status."""
-    return R.fleet_status_totals(_r6(spark, folder))
+    return R.fleet_status_totals(_fleet_rollup(spark, folder))
 
 
 def fleet_alert_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-zone low-battery and no-signal totals."""
-    return R.fleet_alert_totals(_r6(spark, folder))
+    return R.fleet_alert_totals(_fleet_rollup(spark, folder))
 
 
 def fleet_speed_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Zone by vehicle-type matrix of rolled-up mean speed."""
-    return R.fleet_pivot(_r6(spark, folder), "avg_speed")
+    return R.fleet_pivot(_fleet_rollup(spark, folder), "avg_speed")
 
 
 def delivery_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """5-minute delivery windows compared with each zone's previous window."""
-    return _n1(spark, folder)
+    return _spikes(spark, folder)
 
 
 def latest_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's newest spike window with a band."""
-    return R.latest_change(_n1(spark, folder))
+    return R.latest_change(_spikes(spark, folder))
 
 
 def spike_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery-time anomalies per zone."""
-    return R.spike_counts(_n1(spark, folder))
+    return R.spike_counts(_spikes(spark, folder))
 
 
 def demand_supply(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH w2 AS (
+WITH cancellations AS (
     SELECT to_timestamp(w * 300) AS window_start, to_timestamp(w * 300 + 600) AS window_end, zone_id,
            orders_placed, orders_cancelled, cancelled_by_customer, cancelled_restaurant,
            ((100 * orders_cancelled * 200 + CASE WHEN orders_placed = 0 THEN 1 ELSE orders_placed END)
@@ -18,7 +18,7 @@ WITH w2 AS (
         GROUP BY ALL)), a AS (
     SELECT zone_id, sum(orders_placed) AS p, sum(orders_cancelled) AS c,
            sum(cancelled_by_customer) AS bc, sum(cancelled_restaurant) AS br
-    FROM w2 GROUP BY 1
+    FROM cancellations GROUP BY 1
 ), r AS (
     SELECT *, CASE WHEN p = 0 THEN 0.0 ELSE ((100 * c * 200 + p) // (2 * p)) / 100.0 END AS rate
     FROM a

@@ -1,4 +1,4 @@
-WITH w3 AS (
+WITH deliveries AS (
     SELECT to_timestamp(w * 900) AS window_start, zone_id, delivered_orders,
            ((ds * 200 + 60 * delivered_orders) // (120 * delivered_orders)) / 100.0 AS avg_delivery_min,
            CASE WHEN pc = 0 THEN NULL
@@ -21,7 +21,7 @@ WITH w3 AS (
            sum(CAST(round(avg_delivery_min * 100) AS BIGINT)) AS dm, count(avg_delivery_min) AS dn,
            sum(CAST(round(avg_prep_min * 100) AS BIGINT)) AS pm, count(avg_prep_min) AS pn,
            sum(CAST(round(avg_customer_rating * 100) AS BIGINT)) AS rm, count(avg_customer_rating) AS rn
-    FROM w3 GROUP BY 1
+    FROM deliveries GROUP BY 1
 ), r AS (
     SELECT *,
            ((100 * l * 20 + CASE WHEN d = 0 THEN 1 ELSE d END)

@@ -1,17 +1,17 @@
-WITH w5 AS (
+WITH waiting AS (
     SELECT epoch_ms(event_time) // 300000 AS w, zone_id, count(*) AS orders_waiting
     FROM order_events
     WHERE (is_duplicate IS NULL OR NOT is_duplicate)
       AND event_type IN ('ORDER_PLACED', 'ORDER_CONFIRMED', 'ORDER_PREPARING')
     GROUP BY ALL
-), w6 AS (
+), available AS (
     SELECT epoch_ms(event_time) // 300000 AS w, zone_id, count(DISTINCT courier_id) AS couriers_available
     FROM courier_pings
     WHERE (is_duplicate IS NULL OR NOT is_duplicate) AND courier_status = 'ONLINE_IDLE'
     GROUP BY ALL), d AS (
-    SELECT zone_id, sum(orders_waiting) AS sw, count(*) AS nw FROM w5 GROUP BY 1
+    SELECT zone_id, sum(orders_waiting) AS sw, count(*) AS nw FROM waiting GROUP BY 1
 ), s AS (
-    SELECT zone_id, sum(couriers_available) AS sa, count(*) AS na FROM w6 GROUP BY 1
+    SELECT zone_id, sum(couriers_available) AS sa, count(*) AS na FROM available GROUP BY 1
 ), j AS (
     SELECT coalesce(d.zone_id, s.zone_id) AS zone_id, sw, nw, sa, na
     FROM d FULL JOIN s ON d.zone_id = s.zone_id

@@ -1,4 +1,4 @@
-WITH w4 AS (
+WITH fleet AS (
     SELECT zone_id, vehicle_type, unique_couriers, pings_idle, pings_delivering, pings_on_pickup,
            pings_offline, low_battery_pings, no_signal_pings,
            ((sm * 200 + 1000000 * total_pings) // (2000000 * total_pings)) / 100.0 AS avg_speed_kmh,
@@ -13,7 +13,7 @@ WITH w4 AS (
                count(*) FILTER (WHERE battery_pct < 15) AS low_battery_pings,
                count(*) FILTER (WHERE network_type = 'NO_SIGNAL') AS no_signal_pings,
                sum(CAST(round(speed_kmh * 1000000) AS BIGINT)) AS sm, sum(battery_pct) AS bs
-        FROM courier_pings WHERE is_duplicate IS NULL OR NOT is_duplicate GROUP BY ALL)), r6 AS (
+        FROM courier_pings WHERE is_duplicate IS NULL OR NOT is_duplicate GROUP BY ALL)), fleet_totals AS (
     SELECT zone_id, vehicle_type, sum(unique_couriers) AS unique_couriers, sum(pings_idle) AS idle,
            sum(pings_delivering) AS delivering, sum(pings_on_pickup) AS on_pickup,
            sum(pings_offline) AS offline, sum(low_battery_pings) AS low_battery,
@@ -22,5 +22,5 @@ WITH w4 AS (
              // (200 * count(*))) / 10.0 AS avg_speed,
            ((sum(CAST(round(avg_battery_pct * 10) AS BIGINT)) * 20 + 10 * count(*))
              // (20 * count(*))) / 10.0 AS avg_battery
-    FROM w4 GROUP BY 1, 2)
-SELECT zone_id, sum(low_battery) AS low_battery, sum(no_signal) AS no_signal FROM r6 GROUP BY 1
+    FROM fleet GROUP BY 1, 2)
+SELECT zone_id, sum(low_battery) AS low_battery, sum(no_signal) AS no_signal FROM fleet_totals GROUP BY 1

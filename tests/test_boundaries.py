@@ -149,25 +149,25 @@ def test_surge_bands_without_idle_couriers(spark):
 
 
 def test_demand_supply_status_from_rounded_ratio(spark):
-    w5 = spark.createDataFrame([(at(), "a", 100), (at(), "b", 200), (at(), "c", 201)],
+    waiting = spark.createDataFrame([(at(), "a", 100), (at(), "b", 200), (at(), "c", 201)],
                                "window_start timestamp, zone_id string, orders_waiting long")
-    w6 = spark.createDataFrame([(at(), "a", 100), (at(), "b", 100), (at(), "c", 100)],
+    available = spark.createDataFrame([(at(), "a", 100), (at(), "b", 100), (at(), "c", 100)],
                                "window_start timestamp, zone_id string, couriers_available long")
     got = {r.zone_id: (r.demand_supply_ratio, r.status)
-           for r in rollups.demand_supply(w5, w6).collect()}
+           for r in rollups.demand_supply(waiting, available).collect()}
     assert got == {"a": (1.0, "HEALTHY"), "b": (2.0, "STRESSED"), "c": (2.01, "OVERLOADED")}
 
 
 def test_delivery_spikes(spark):
-    w7 = spark.createDataFrame(
+    baseline = spark.createDataFrame(
         [(at(minutes=5 * i), at(minutes=5 * i + 5), "z", 1, m) for i, m in enumerate([10.0, 15.0, 22.6])],
         "window_start timestamp, window_end timestamp, zone_id string, delivered_count long,"
         " avg_delivery_min double")
-    rows = rollups.delivery_spikes(w7).orderBy("window_start").collect()
+    rows = rollups.delivery_spikes(baseline).orderBy("window_start").collect()
     assert [r.is_anomaly for r in rows] == [False, False, True]
     assert [r.pct_change for r in rows] == [0.0, 50.0, 50.7]
     assert rows[0].prev_avg == 0.0
-    latest = rollups.latest_change(rollups.delivery_spikes(w7)).collect()[0]
+    latest = rollups.latest_change(rollups.delivery_spikes(baseline)).collect()[0]
     assert latest.band == "red"
 
 
