@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierlens import schemas as S
+from courierlens import thresholds as TH
 from courierlens.functions.exprs import as_utc, non_empty, not_flagged, utc_hour
 
 
@@ -80,18 +81,18 @@ def scope(df: DataFrame, now: datetime, zones: Sequence[str] | None = None,
     return df.filter(cond)
 
 
-def valid_deliveries(df: DataFrame, max_seconds: int = 3600) -> DataFrame:
+def valid_deliveries(df: DataFrame, max_seconds: int = TH.MAX_DELIVERY_SECONDS) -> DataFrame:
     """Delivered events with a non-null delivery duration strictly between 0 and ``max_seconds``."""
     d = F.col("delivery_duration_seconds")
     return df.filter((F.col("event_type") == S.DELIVERED) & (d > 0) & (d < max_seconds))
 
 
-def speed_class(limit: float = 150.0):
+def speed_class(limit: float = TH.SPEED_LIMIT_KMH):
     """'Normal' when ``speed_kmh <= limit``, else 'Anomalous'."""
     return F.when(F.col("speed_kmh") <= F.lit(limit), F.lit("Normal")).otherwise(F.lit("Anomalous"))
 
 
-def classify_speed(pings: DataFrame, limit: float = 150.0) -> DataFrame:
+def classify_speed(pings: DataFrame, limit: float = TH.SPEED_LIMIT_KMH) -> DataFrame:
     """Label every ping as a normal or anomalous speed."""
     return pings.select("event_id", "courier_id", "event_time", "speed_kmh",
                         speed_class(limit).alias("speed_class"))
@@ -115,13 +116,13 @@ def offline_mid_delivery(pings: DataFrame, n: int = 20) -> DataFrame:
                     "battery_pct", "network_type"))
 
 
-def kpi_safe_orders(df: DataFrame, max_prep_seconds: int = 7200) -> DataFrame:
+def kpi_safe_orders(df: DataFrame, max_prep_seconds: int = TH.MAX_DURATION_SECONDS) -> DataFrame:
     """Rows whose prep time is null or within [0, max_prep_seconds]."""
     p = F.col("prep_duration_seconds")
     return df.filter(p.isNull() | p.between(0, max_prep_seconds))
 
 
-def kpi_safe_pings(df: DataFrame, max_speed_kmh: float = 120.0) -> DataFrame:
+def kpi_safe_pings(df: DataFrame, max_speed_kmh: float = TH.KPI_MAX_SPEED_KMH) -> DataFrame:
     """Pings with ``speed_kmh <= max_speed_kmh``."""
     return df.filter(F.col("speed_kmh") <= F.lit(max_speed_kmh))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
+from courierlens import thresholds as TH
 from courierlens.functions.exprs import non_empty, one_if_zero_sql, utc_date
 from courierlens.functions.stats import exact_quantiles
 from courierlens.operators.clean import drop_flagged
@@ -29,7 +30,7 @@ LIFECYCLE_STEPS = [
 ]
 
 
-def assignment_intervals(orders: DataFrame, tail_seconds: int = 60) -> DataFrame:
+def assignment_intervals(orders: DataFrame, tail_seconds: int = TH.BUSY_TAIL_SECONDS) -> DataFrame:
     """Per assigned order: the courier and the span it keeps the courier busy.
 
     ``assigned_at`` is the latest assignment with a courier (ties: smaller courier_id);
@@ -181,7 +182,7 @@ def assign_zone(pings: DataFrame, zones: DataFrame, max_zones: int = 10_000) ->
     return out.withColumn("matches", F.col("reported_zone_id") == F.col("derived_zone_id"))
 
 
-def courier_sessions(pings: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600,
+def courier_sessions(pings: DataFrame, gap_seconds: int = TH.SESSION_GAP_SECONDS, bucket_seconds: int = 3600,
                      watermark: str | None = "5 minutes") -> DataFrame:
     """Per courier, activity sessions that break where the gap between pings exceeds
     ``gap_seconds`` (a gap of exactly that length stays in the session). ``session_end`` is the
@@ -252,7 +253,7 @@ def restaurant_performance(restaurants: DataFrame, orders: DataFrame) -> DataFra
 
 
 def courier_daily_activity(current: DataFrame, legacy: DataFrame | None = None,
-                           low_battery_pct: int = 15) -> DataFrame:
+                           low_battery_pct: int = TH.LOW_BATTERY_PCT) -> DataFrame:
     """Per courier and UTC day over current and old-schema pings: pings, distinct orders carried,
     offline pings, low-battery pings and top speed (anomalies included)."""
     cols = ["courier_id", "order_id", "event_time", "courier_status", "battery_pct", "speed_kmh"]
@@ -268,11 +269,11 @@ def courier_daily_activity(current: DataFrame, legacy: DataFrame | None = None,
 
 
 def zone_scorecard(zones: DataFrame, orders: DataFrame, pings: DataFrame,
-                   grace_millis: int = 600_000) -> DataFrame:
+                   grace_millis: int = TH.SLA_GRACE_MILLIS) -> DataFrame:
     """One row per zone: placed orders, cancellation percent, valid deliveries and their mean
     minutes, SLA breaches and distinct idle couriers. Zones without events get zero counts."""
     et, d = F.col("event_type"), F.col("delivery_duration_seconds")
-    valid = (et == S.DELIVERED) & (d > 0) & (d < 3600)
+    valid = (et == S.DELIVERED) & (d > 0) & (d < TH.MAX_DELIVERY_SECONDS)
     breach = (et == S.DELIVERED) & (F.col("actual_delivery_time")
                                     > F.col("estimated_delivery_time") + F.lit(grace_millis))
     o = drop_flagged(orders).groupBy("zone_id").agg(

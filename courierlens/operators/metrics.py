@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
+from courierlens import thresholds as TH
 from courierlens.functions.exprs import as_utc, band, one_if_zero_sql, utc_hour
 from courierlens.functions.stats import approx_quantiles, exact_quantiles
 from courierlens.operators.clean import drop_flagged, speed_class
@@ -39,7 +40,7 @@ def headline_kpis(orders: DataFrame, pings: DataFrame) -> DataFrame:
         " _dur / 60.0D AS avg_delivery_min FROM {o}", o=o, p=p)
 
 
-def feed_freshness(orders: DataFrame, now: datetime, live_minutes: int = 60) -> DataFrame:
+def feed_freshness(orders: DataFrame, now: datetime, live_minutes: int = TH.LIVE_MINUTES) -> DataFrame:
     """Latest event time, its age in whole minutes at ``now`` (truncated toward zero) and a
     'Live', 'Stale' or 'No data' label."""
     latest = drop_flagged(orders).agg(F.max("event_time").alias("latest_event_time"))
@@ -120,7 +121,7 @@ def prep_percentiles(prep: DataFrame, exact: bool = True) -> DataFrame:
     return approx_quantiles(prep, ["zone_id"], "prep_min", qs)
 
 
-def speed_histogram(pings: DataFrame, limit: float = 150.0, normal_width: float = 5.0,
+def speed_histogram(pings: DataFrame, limit: float = TH.SPEED_LIMIT_KMH, normal_width: float = 5.0,
                     anomalous_width: float = 10.0) -> DataFrame:
     """Ping counts per speed class and bin: 5 km/h bins for normal speeds, 10 for anomalous."""
     cls = speed_class(limit)
@@ -135,14 +136,14 @@ def speed_histogram(pings: DataFrame, limit: float = 150.0, normal_width: float
                     "pings"))
 
 
-def speed_anomaly_share(pings: DataFrame, limit: float = 150.0) -> DataFrame:
+def speed_anomaly_share(pings: DataFrame, limit: float = TH.SPEED_LIMIT_KMH) -> DataFrame:
     """Count and percent of pings above ``limit`` km/h, with a colour band."""
     agg = drop_flagged(pings).agg(
         F.count_if(F.col("speed_kmh") > F.lit(limit)).alias("anomalous_pings"),
         F.count(F.lit(1)).alias("total_pings"))
     pct = F.lit(100.0) * F.col("anomalous_pings") / F.greatest(F.col("total_pings"), F.lit(1))
     return agg.select("anomalous_pings", "total_pings", pct.alias("anomalous_pct"),
-                      band(pct, [(3, "red"), (1, "amber")], "neutral").alias("band"))
+                      band(pct, *TH.SPEED_ANOMALY_BANDS).alias("band"))
 
 
 def _idle_couriers_by_zone(pings: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def awaiting_vs_idle(orders: DataFrame, pings: DataFrame) -> DataFrame:
                          F.coalesce("idle_couriers", F.lit(0)).cast("long").alias("idle_couriers"))
 
 
-def zone_cancel_rate(orders: DataFrame, fraud_pct: float = 10.0) -> DataFrame:
+def zone_cancel_rate(orders: DataFrame, fraud_pct: float = TH.FRAUD_CANCEL_PCT) -> DataFrame:
     """Cancellation percent per zone over all time and the fraud signal above ``fraud_pct``."""
     rows = drop_flagged(orders).filter(F.col("event_type").isin(S.PLACED, S.CANCELLED))
     agg = rows.groupBy("zone_id").agg(
@@ -171,8 +172,8 @@ def zone_cancel_rate(orders: DataFrame, fraud_pct: float = 10.0) -> DataFrame:
                       (pct > F.lit(fraud_pct)).alias("fraud_signal"))
 
 
-def surge_score(orders: DataFrame, pings: DataFrame, minutes: int = 30,
-                no_supply_divisor: float = 0.5, supply_minutes: int | None = None) -> DataFrame:
+def surge_score(orders: DataFrame, pings: DataFrame, minutes: int = TH.SURGE_MINUTES,
+                no_supply_divisor: float = TH.SURGE_NO_SUPPLY_DIVISOR, supply_minutes: int | None = None) -> DataFrame:
     """Per zone: orders placed in the last ``minutes`` of data (since the latest order event of
     any type) divided by distinct idle couriers, with a band. Idle couriers are counted over all
     pings by default, as the source dashboard does; ``supply_minutes`` limits them to the same
@@ -195,7 +196,7 @@ def surge_score(orders: DataFrame, pings: DataFrame, minutes: int = 30,
     score = F.col("recent_orders") / F.when(F.col("idle_couriers") == 0, F.lit(no_supply_divisor)) \
         .otherwise(F.col("idle_couriers").cast("double"))
     return joined.select("*", score.alias("surge_score"),
-                         band(score, [(4, "Critical"), (2, "Warning")], "Normal").alias("status"))
+                         band(score, *TH.SURGE_BANDS).alias("status"))
 
 
 def latest_events(orders: DataFrame, pings: DataFrame, n: int = 20) -> DataFrame:

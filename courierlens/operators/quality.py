@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
+from courierlens import thresholds as TH
 from courierlens.functions.exprs import delay_millis, non_empty, not_flagged, utc_hour
 from courierlens.functions.stats import approx_quantiles, exact_quantiles
 from courierlens.operators.clean import drop_flagged
 
-LATE_MILLIS = 60_000
+LATE_MILLIS = TH.LATE_MILLIS
 
 
 def _feeds(orders: DataFrame, pings: DataFrame, *columns: str) -> DataFrame:
@@ -62,8 +63,9 @@ def edge_case_summary(orders: DataFrame, late_millis: int = LATE_MILLIS) -> Data
         F.count_if(F.col("event_type") == S.CANCELLED).alias("cancelled"))
 
 
-def data_quality_report(orders: DataFrame, pings: DataFrame, max_duplicate_pct: float = 1.0,
-                        max_late_pct: float = 5.0, late_millis: int = LATE_MILLIS) -> DataFrame:
+def data_quality_report(orders: DataFrame, pings: DataFrame,
+                        max_duplicate_pct: float = TH.MAX_DUPLICATE_PCT,
+                        max_late_pct: float = TH.MAX_LATE_PCT, late_millis: int = LATE_MILLIS) -> DataFrame:
     """Per feed: duplicate share over all rows and late share over unflagged rows, checked
     against the targets (under 1% duplicates, under 5% late)."""
     def summarise(df):
@@ -102,7 +104,7 @@ def delay_distribution(orders: DataFrame, pings: DataFrame, exact: bool = True)
     return approx.join(totals, "feed").select("feed", "rows", *qs, "max_s")
 
 
-def sla_breaches(orders: DataFrame, grace_millis: int = 600_000) -> DataFrame:
+def sla_breaches(orders: DataFrame, grace_millis: int = TH.SLA_GRACE_MILLIS) -> DataFrame:
     """Deliveries that arrived more than the grace period (10 minutes) after the estimate."""
     est, act = F.col("estimated_delivery_time"), F.col("actual_delivery_time")
     rows = drop_flagged(orders).filter(
@@ -113,8 +115,9 @@ def sla_breaches(orders: DataFrame, grace_millis: int = 600_000) -> DataFrame:
         ((act - est) / F.lit(60_000.0)).alias("breach_min"))
 
 
-def anomaly_events(orders: DataFrame, pings: DataFrame, max_duration_s: int = 7200,
-                   max_speed_kmh: float = 200.0) -> DataFrame:
+def anomaly_events(orders: DataFrame, pings: DataFrame,
+                   max_duration_s: int = TH.MAX_DURATION_SECONDS,
+                   max_speed_kmh: float = TH.IMPOSSIBLE_SPEED_KMH) -> DataFrame:
     """One tagged table of impossible durations, impossible speeds and couriers going offline
     mid-delivery. A row carrying two anomalies appears once per tag."""
     prep, dur = F.col("prep_duration_seconds"), F.col("delivery_duration_seconds")
@@ -162,7 +165,7 @@ def watermark_coverage(orders: DataFrame, pings: DataFrame,
                        "rows", "within", _pct("within", "rows").alias("within_pct"))
 
 
-def zone_hourly_sla(orders: DataFrame, grace_millis: int = 600_000) -> DataFrame:
+def zone_hourly_sla(orders: DataFrame, grace_millis: int = TH.SLA_GRACE_MILLIS) -> DataFrame:
     """Per zone and UTC hour: deliveries with both times known, SLA breaches (more than the grace
     period past the estimate) and the breach percentage."""
     est, act = F.col("estimated_delivery_time"), F.col("actual_delivery_time")

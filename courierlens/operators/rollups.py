@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
+from courierlens import thresholds as TH
 from courierlens.functions.exprs import band, one_if_zero_sql, round_ratio, scaled_long_sql
 
 
@@ -98,7 +99,7 @@ def cancellation_rollup(cancellations: DataFrame) -> DataFrame:
         F.col("_br").cast("double").alias("by_restaurant"),
         rate.alias("cancellation_rate_pct"),
         F.greatest(F.col("_c") - F.col("_bc") - F.col("_br"), F.lit(0)).cast("double").alias("other"),
-        band(rate, [(15, "red"), (8, "amber")], "green").alias("band"),
+        band(rate, *TH.CANCELLATION_BANDS).alias("band"),
     )
 
 
@@ -120,7 +121,7 @@ def delivery_rollup(deliveries: DataFrame) -> DataFrame:
         F.coalesce(round_ratio("_rm", "100 * _rn", 2), F.lit(0.0)).alias("avg_rating"),
         F.col("_l").cast("double").alias("total_late"),
         late.alias("late_rate_pct"),
-        band(late, [(20, "red"), (10, "amber")], "green").alias("band"),
+        band(late, *TH.LATE_DELIVERY_BANDS).alias("band"),
     )
 
 
@@ -163,7 +164,8 @@ def fleet_pivot(fleet_rollup_rows: DataFrame, measure: str = "avg_speed") -> Dat
     return pivot_measure(fleet_rollup_rows, "zone_id", "vehicle_type", measure, known=S.VEHICLE_TYPES)
 
 
-def delivery_spikes(baseline: DataFrame, factor_num: int = 3, factor_den: int = 2) -> DataFrame:
+def delivery_spikes(baseline: DataFrame, factor_num: int = TH.SPIKE_FACTOR[0],
+                    factor_den: int = TH.SPIKE_FACTOR[1]) -> DataFrame:
     """Compare each zone's window with its previous non-empty window.
 
     ``is_anomaly`` when the mean delivery time exceeds ``factor_num / factor_den`` (1.5) times the
@@ -206,7 +208,7 @@ def spike_counts(spikes: DataFrame) -> DataFrame:
 
 
 def _status(ratio):
-    return band(ratio, [(2, "OVERLOADED"), (1, "STRESSED")], "HEALTHY")
+    return band(ratio, *TH.DEMAND_SUPPLY_BANDS)
 
 
 def demand_supply(waiting: DataFrame, available: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
+from courierlens import thresholds as TH
 from courierlens.functions.exprs import one_if_zero_sql, round_ratio, scaled_long_sql
 from courierlens.operators.clean import clean_events, select_events, valid_deliveries
 
@@ -157,7 +158,7 @@ def delivery_windows(orders: DataFrame, duration: str = "15 minutes",
 
 
 def fleet_windows(pings: DataFrame, exact: bool = True, duration: str = "15 minutes",
-                  low_battery_pct: int = 15, rsd: float = APPROX_RSD,
+                  low_battery_pct: int = TH.LOW_BATTERY_PCT, rsd: float = APPROX_RSD,
                   watermark: str | None = WATERMARKS["fleet"],
                   dedup: str = "flag") -> DataFrame:
     """Courier count, status mix, battery and signal alerts and mean speed per zone and vehicle.
