@@ -160,3 +160,23 @@ def test_landed_days_are_pruned_by_scope(spark):
                     datetime(2026, 3, 4, tzinfo=timezone.utc), None, 24)
     assert scoped.drop("event_date").exceptAll(plain).count() == 0
     assert plain.count() == scoped.count()
+
+
+def test_pipeline_lands_once_then_windows_from_landed_tables(spark):
+    from courierlens.operators import windows as W
+    from courierlens.streaming import pipeline
+    raw = tables.feed_messages(spark, os.path.join(data_root(), "sf0.01"))
+    src = tempfile.mkdtemp(prefix="msgs-")
+    _write_batches(spark, [raw], src)
+    root = tempfile.mkdtemp(prefix="pipe-")
+    sinks.run_to_completion(*pipeline.start_landing(
+        spark.readStream.schema(raw.schema).parquet(src), f"{root}/landed", f"{root}/ck").values())
+    queries = pipeline.start_windows_from_landed(spark, f"{root}/landed", f"{root}/windows",
+                                                 f"{root}/ck")
+    sinks.run_to_completion(*queries.values())
+    landed_pings = landing.read_landed(spark, f"{root}/landed/{S.PING_TOPIC}", S.PING_TOPIC)
+    batch = W.fleet_windows(landed_pings)
+    streamed = spark.read.parquet(f"{root}/windows/fleet")
+    closed = batch.join(streamed.select("window_start").distinct(), "window_start")
+    assert streamed.count() > 0
+    assert streamed.exceptAll(closed).count() == 0
