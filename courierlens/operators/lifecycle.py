@@ -234,13 +234,17 @@ def restaurant_performance(restaurants: DataFrame, orders: DataFrame) -> DataFra
     """Per restaurant (including those without events): distinct placed, cancelled and
     closed-cancelled orders and the exact median prep minutes of its orders."""
     et = F.col("event_type")
-    clean = drop_flagged(orders)
-    counts = clean.groupBy("restaurant_id").agg(
-        F.count_distinct(F.when(et == S.PLACED, F.col("order_id"))).alias("placed_orders"),
-        F.count_distinct(F.when(et == S.CANCELLED, F.col("order_id"))).alias("cancelled_orders"),
-        F.count_distinct(F.when((et == S.CANCELLED)
-                                & (F.col("cancellation_reason") == "RESTAURANT_CLOSED"),
-                                F.col("order_id"))).alias("closed_cancellations"))
+    closed = (et == S.CANCELLED) & (F.col("cancellation_reason") == "RESTAURANT_CLOSED")
+    # Distinct orders per flag, as one two-level aggregation: per (restaurant, order) first, so a
+    # busy restaurant is spread over its orders, then per restaurant.
+    per_order = drop_flagged(orders).filter(F.col("order_id").isNotNull()).groupBy(
+        "restaurant_id", "order_id").agg(
+        F.max((et == S.PLACED).cast("int")).alias("_placed"),
+        F.max((et == S.CANCELLED).cast("int")).alias("_cancelled"),
+        F.max(closed.cast("int")).alias("_closed"))
+    counts = per_order.groupBy("restaurant_id").agg(
+        F.sum("_placed").alias("placed_orders"), F.sum("_cancelled").alias("cancelled_orders"),
+        F.sum(F.coalesce("_closed", F.lit(0))).alias("closed_cancellations"))
     medians = exact_quantiles(prep_times(orders, with_restaurant=True), ["restaurant_id"],
                               "prep_min", {"p50_prep_min": 0.5}).drop("_n", "_max")
     joined = (restaurants.select("restaurant_id", "name", "zone_id")

@@ -266,15 +266,20 @@ def active_couriers(pings: DataFrame, duration: str = "15 minutes",
 
 def feed_throughput(orders: DataFrame, pings: DataFrame, every: str = "10 seconds") -> DataFrame:
     """Raw messages per arrival interval (``ingestion_time``) for each feed; for pings also the
-    distinct online (not offline) and total couriers. Flagged copies count: this is traffic."""
+    distinct online (not offline) and total couriers. Flagged copies count: this is traffic.
+
+    The two courier counts come from one two-level aggregation: first per (interval, courier),
+    then per interval, instead of two distinct aggregates that would duplicate every row.
+    """
     order_rate = orders.groupBy(_window(every, time_col="ingestion_time")).agg(
         F.count(F.lit(1)).alias("messages"))
-    ping_rate = pings.groupBy(_window(every, time_col="ingestion_time")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct(F.when(F.col("courier_status") != S.OFFLINE, F.col("courier_id")))
-        .alias("online_couriers"),
-        F.count_distinct("courier_id").alias("total_couriers"),
-    )
+    per_courier = pings.groupBy(_window(every, time_col="ingestion_time"), "courier_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max((F.col("courier_status") != S.OFFLINE).cast("int")).alias("_online"))
+    ping_rate = per_courier.groupBy("_w").agg(
+        F.sum("_n").alias("messages"),
+        F.count_if(F.col("_online") == 1).alias("online_couriers"),
+        F.count("courier_id").alias("total_couriers"))
     return order_rate.select(
         F.lit("orders").alias("feed"), F.col("_w.start").alias("window_start"), "messages",
         F.lit(None).cast("long").alias("online_couriers"),
