@@ -89,3 +89,25 @@ def test_json_export_round_trip(spark):
     restored = back.select(*[F.timestamp_millis(c).alias(c) if c in ("event_time", "ingestion_time")
                              else F.col(c) for c in S.PING_COLUMNS])
     assert restored.exceptAll(p).count() == 0 and p.exceptAll(restored).count() == 0
+
+
+def test_landing_job_keeps_exactly_the_valid_order_messages(spark):
+    from courierlens.plans.registry import JOBS
+    folder = os.path.join(data_root(), "sf0.01")
+    landed = JOBS["land_order_events"](spark, folder)
+    raw = tables.feed_messages(spark, folder)
+    want = messages.decode_topic(raw, S.ORDER_TOPIC).filter("valid").select(*S.ORDER_COLUMNS)
+    assert landed.columns == S.ORDER_COLUMNS
+    assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
+    assert landed.filter(~F.col("event_id").startswith("evt_")).count() == 0
+
+
+def test_publish_job_messages_decode_to_the_feed(spark):
+    from courierlens.plans.registry import JOBS
+    folder = os.path.join(data_root(), "odd")
+    published = JOBS["publish_order_messages"](spark, folder)
+    assert published.columns == ["key", "value", "topic"]
+    assert published.filter(F.col("topic") != S.ORDER_TOPIC).count() == 0
+    back = messages.decode_messages(published, S.ORDER_WIRE_SCHEMA).select(*S.ORDER_COLUMNS)
+    o = tables.order_events(spark, folder)
+    assert back.exceptAll(o).count() == 0 and o.exceptAll(back).count() == 0
