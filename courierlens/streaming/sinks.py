@@ -32,13 +32,13 @@ def live_table(df: DataFrame, name: str, mode: str = "update",
                trigger: dict | None = None) -> StreamingQuery:
     """Publish a stream as a named in-memory table queryable with SQL, replacing a running query
     of the same name. For inspection of small results only: the memory sink lives in the driver.
+    ``trigger`` as in :func:`to_parquet`; a dashboard would pass ``{"processingTime": "30 seconds"}``.
     """
     for q in df.sparkSession.streams.active:
         if q.name == name:
             q.stop()
     writer = df.writeStream.format("memory").queryName(name).outputMode(mode)
-    return _with_trigger(writer, trigger if trigger is not None else {"processingTime": "30 seconds"}) \
-        .start()
+    return _with_trigger(writer, trigger).start()
 
 
 def run_to_completion(*queries: StreamingQuery) -> None:

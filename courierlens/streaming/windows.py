@@ -15,6 +15,8 @@ from courierlens.operators import windows as W
 from courierlens.streaming.sinks import live_table, to_parquet
 
 REVENUE_KEYS = ["window_start", "zone_id", "platform"]
+# Metrics whose live table shows only finished windows.
+APPEND_ONLY_LIVE = {"delivery_baseline"}
 
 
 def window_metric_streams(orders: DataFrame, pings: DataFrame, exact: bool = True) -> dict:
@@ -37,14 +39,16 @@ def window_metric_streams(orders: DataFrame, pings: DataFrame, exact: bool = Tru
 def start_window_metrics(orders: DataFrame, pings: DataFrame, out_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None, live: bool = False,
                          exact: bool = True) -> dict[str, StreamingQuery]:
-    """Start one append-mode Parquet query per metric (and, with ``live``, an update-mode live
-    table per metric named ``<metric>_live``)."""
+    """Start one append-mode Parquet query per metric and, with ``live``, a live table per metric
+    named ``<metric>_live``: update mode (every revision of an open window) except for the
+    delivery baseline, whose live table shows finished windows only (append mode)."""
     queries = {}
     for name, df in window_metric_streams(orders, pings, exact).items():
         queries[name] = to_parquet(df, f"{out_dir}/{name}", f"{checkpoint_dir}/{name}", trigger,
                                    name=f"{name}_windows")
         if live:
-            queries[f"{name}_live"] = live_table(df, f"{name}_live", "update")
+            mode = "append" if name in APPEND_ONLY_LIVE else "update"
+            queries[f"{name}_live"] = live_table(df, f"{name}_live", mode, trigger)
     return queries
 
 

@@ -180,3 +180,23 @@ def test_pipeline_lands_once_then_windows_from_landed_tables(spark):
     closed = batch.join(streamed.select("window_start").distinct(), "window_start")
     assert streamed.count() > 0
     assert streamed.exceptAll(closed).count() == 0
+
+
+def test_live_tables_publish_window_revisions(spark):
+    from courierlens.streaming import windows as SWin
+    src = tempfile.mkdtemp(prefix="live-")
+    _write_batches(spark, [orders(spark, [dict(order_id="a", event_time=at(minutes=1),
+                                               event_type=S.DELIVERED, delivery_duration_seconds=600)]),
+                           orders(spark, [dict(order_id="b", event_time=at(minutes=30),
+                                               event_type=S.DELIVERED,
+                                               delivery_duration_seconds=900)])], src)
+    pings_src = tempfile.mkdtemp(prefix="livep-")
+    _write_batches(spark, [pings(spark, [dict(event_time=at(minutes=1))])], pings_src)
+    root = tempfile.mkdtemp(prefix="liveout-")
+    queries = SWin.start_window_metrics(_stream(spark, src, S.ORDER_SCHEMA),
+                                        _stream(spark, pings_src, S.PING_SCHEMA),
+                                        f"{root}/w", f"{root}/ck", live=True)
+    sinks.run_to_completion(*queries.values())
+    revenue_live = spark.sql("SELECT * FROM revenue_live").count()
+    baseline_live = spark.sql("SELECT * FROM delivery_baseline_live").count()
+    assert revenue_live >= 2 and baseline_live == 1
