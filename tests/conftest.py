@@ -10,6 +10,12 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def odd_root() -> str:
+    """The small tables with nulls, repeated rows and repeated keys, or sf0.01 when absent."""
+    odd = os.path.join(data_root(), "odd")
+    return odd if os.path.isdir(odd) else os.path.join(data_root(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app_name="courierlens-tests", shuffle_partitions=8,

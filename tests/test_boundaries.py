@@ -308,8 +308,8 @@ def test_pivot_refuses_too_many_columns(spark):
 def test_dedup_laws_on_odd_rows(spark):
     import os
     from courierlens.sources import tables
-    from tests.conftest import data_root
-    o = tables.order_events(spark, os.path.join(data_root(), "odd"))
+    from tests.conftest import odd_root
+    o = tables.order_events(spark, odd_root())
     d = clean.dedup_events(o)
     assert d.count() == o.select("event_id").distinct().count()
     assert d.exceptAll(o).count() == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courierlens import schemas as S
 from courierlens.functions.avro import DecodeError, compile_schema, decode, encode
 from courierlens.sources import files, messages, tables
-from tests.conftest import data_root
+from tests.conftest import data_root, odd_root
 
 ORDER_FIELDS = compile_schema(S.ORDER_WIRE_SCHEMA)
 PING_FIELDS = compile_schema(S.PING_WIRE_SCHEMA)
@@ -44,7 +44,7 @@ def test_codec_keeps_doubles_bit_for_bit():
 
 
 def test_published_messages_decode_to_the_input(spark):
-    folder = os.path.join(data_root(), "odd")
+    folder = odd_root()
     o = tables.order_events(spark, folder)
     msgs = messages.order_messages(o)
     back = messages.decode_messages(msgs, S.ORDER_WIRE_SCHEMA)
@@ -69,7 +69,7 @@ def test_message_audit_counts_every_message(spark):
 
 
 def test_avro_export_round_trip(spark):
-    folder = os.path.join(data_root(), "odd")
+    folder = odd_root()
     o = tables.order_events(spark, folder)
     out = os.path.join(tempfile.mkdtemp(prefix="avro-"), "orders")
     files.export_avro(o, out)
@@ -80,7 +80,7 @@ def test_avro_export_round_trip(spark):
 
 
 def test_json_export_round_trip(spark):
-    folder = os.path.join(data_root(), "odd")
+    folder = odd_root()
     p = tables.courier_pings(spark, folder)
     out = os.path.join(tempfile.mkdtemp(prefix="json-"), "pings")
     files.export_json(p, out)
@@ -104,7 +104,7 @@ def test_landing_job_keeps_exactly_the_valid_order_messages(spark):
 
 def test_publish_job_messages_decode_to_the_feed(spark):
     from courierlens.plans.registry import JOBS
-    folder = os.path.join(data_root(), "odd")
+    folder = odd_root()
     published = JOBS["publish_order_messages"](spark, folder)
     assert published.columns == ["key", "value", "topic"]
     assert published.filter(F.col("topic") != S.ORDER_TOPIC).count() == 0
