@@ -306,7 +306,6 @@ def test_pivot_refuses_too_many_columns(spark):
 
 
 def test_dedup_laws_on_odd_rows(spark):
-    import os
     from courierlens.sources import tables
     from tests.conftest import odd_root
     o = tables.order_events(spark, odd_root())
