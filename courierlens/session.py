@@ -37,6 +37,31 @@ def build_session(master: str | None = None, app_name: str = "courierlens",
     return spark
 
 
+def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20,
+                 large_state: bool = True) -> dict[str, str]:
+    """Settings sized for a job reading ``input_bytes`` on ``total_cores`` executor cores.
+
+    Input splits and shuffle partitions target ``partition_bytes`` each (so a task's data fits
+    comfortably in executor memory), with at least three waves of tasks per core; adaptive
+    execution then merges small shuffle partitions and splits skewed ones. ``large_state`` selects
+    the RocksDB state store, which keeps streaming state off the JVM heap.
+    """
+    by_size = -(-int(input_bytes) // int(partition_bytes))
+    partitions = max(3 * int(total_cores), by_size)
+    conf = {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+    if large_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return conf
+
+
 def apply_required_conf(spark: SparkSession) -> None:
     """Pin the runtime settings the operators rely on in an existing session."""
     for key, value in REQUIRED_CONF.items():

@@ -315,3 +315,13 @@ def test_dedup_laws_on_odd_rows(spark):
     flagged_only = (o.groupBy("event_id").agg(F.min(F.coalesce("is_duplicate", F.lit(False)).cast("int"))
                                               .alias("all_flagged")).filter("all_flagged = 1").count())
     assert d.filter("is_duplicate").count() == flagged_only
+
+
+def test_cluster_conf_sizes_partitions():
+    from courierlens.session import cluster_conf
+    big = cluster_conf(100 << 40, 8000)
+    assert big["spark.sql.shuffle.partitions"] == str(409_600)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+    small = cluster_conf(1 << 20, 8, large_state=False)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert "spark.sql.streaming.stateStore.providerClass" not in small
