@@ -200,3 +200,49 @@ def test_live_tables_publish_window_revisions(spark):
     revenue_live = spark.sql("SELECT * FROM revenue_live").count()
     baseline_live = spark.sql("SELECT * FROM delivery_baseline_live").count()
     assert revenue_live >= 2 and baseline_live == 1
+
+
+def _subset(streamed, batch):
+    return streamed.exceptAll(batch).count() == 0
+
+
+def test_streaming_jobs_agree_with_their_batch_twins(spark):
+    from courierlens.plans.registry import JOBS
+    folder = os.path.join(data_root(), "sf0.01")
+    pairs = [("streaming_revenue_windows", "revenue_windows", False),
+             ("courier_utilisation_stream", "courier_utilisation", False),
+             ("courier_sessions_stream", "courier_sessions", False),
+             ("join_order_pings_stream", "join_order_pings", True),
+             ("enrich_pings_stream", "enrich_pings", True),
+             ("current_window_table", "revenue_windows", True)]
+    for stream_job, batch_job, whole in pairs:
+        streamed = JOBS[stream_job](spark, folder)
+        batch = JOBS[batch_job](spark, folder).select(*streamed.columns)
+        assert streamed.count() > 0, stream_job
+        assert _subset(streamed, batch), stream_job
+        if whole:
+            assert _subset(batch, streamed), stream_job
+
+
+def test_stream_dedup_job_keeps_one_copy_per_event(spark):
+    from courierlens.plans.registry import JOBS
+    folder = os.path.join(data_root(), "sf0.01")
+    unique = JOBS["dedup_pings_stream"](spark, folder)
+    p = tables.courier_pings(spark, folder)
+    assert unique.count() == unique.select("event_id").distinct().count()
+    assert unique.count() == p.select("event_id").distinct().count()
+    assert _subset(unique, p)
+
+
+def test_recent_file_scan_reads_the_newest_files(spark):
+    from courierlens.plans.registry import JOBS
+    folder = os.path.join(data_root(), "sf0.01")
+    recent = JOBS["scan_recent_files"](spark, folder)
+    o = tables.order_events(spark, folder)
+    assert _subset(recent, o) and _subset(o, recent)
+    many = tempfile.mkdtemp(prefix="recent-")
+    _write_batches(spark, [o.filter(F.col("zone_id") == z) for z in ("old_town", "riverside", "eastgate")],
+                   many)
+    newest = files.scan_recent_files(spark, many, max_files=2)
+    assert newest.filter(F.col("zone_id") == "old_town").count() == 0
+    assert newest.count() == o.filter(F.col("zone_id") != "old_town").count()
