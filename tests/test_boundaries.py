@@ -288,14 +288,16 @@ def test_surge_supply_window(spark):
     assert (every.idle_couriers, recent.idle_couriers) == (2, 1)
 
 
-def test_assign_zone_refuses_an_oversized_dimension(spark):
+def test_assign_zone_paths_agree_and_refuse_an_oversized_dimension(spark):
     zones = spark.createDataFrame([("a", 0.0, 0.0), ("b", 1.0, 1.0), ("c", 2.0, 2.0)],
                                   "zone_id string, lat double, lon double")
     p = pings(spark, [dict(latitude=0.9, longitude=1.2, zone_id="a"), dict(latitude=0.0, longitude=0.0)])
-    got = sorted((r.derived_zone_id, r.matches) for r in lifecycle.assign_zone(p, zones).collect())
-    assert got == [("a", False), ("b", False)]
+    for inline in (64, 0):
+        got = sorted((r.derived_zone_id, r.matches)
+                     for r in lifecycle.assign_zone(p, zones, inline_zones=inline).collect())
+        assert got == [("a", False), ("b", False)]
     with pytest.raises(Exception, match="zone dimension larger than 2 rows"):
-        lifecycle.assign_zone(p, zones, max_zones=2).collect()
+        lifecycle.assign_zone(p, zones, max_zones=2, inline_zones=0).collect()
 
 
 def test_pivot_refuses_too_many_columns(spark):
