@@ -9,7 +9,7 @@ with adaptive skew splitting, when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
@@ -229,26 +229,34 @@ def courier_sessions(pings: DataFrame, gap_seconds: int = TH.SESSION_GAP_SECONDS
     if bucket_seconds <= 2 * gap_seconds:
         raise ValueError("bucket_seconds must exceed twice the gap")
     bucket_us, gap_us = int(bucket_seconds) * 1_000_000, int(gap_seconds) * 1_000_000
-    local = (df.withColumn("_b", F.expr(f"unix_micros(event_time) div {bucket_us}"))
-             .groupBy("courier_id", "_b", F.session_window("event_time", gap).alias("_s"))
-             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
-                  F.count(F.lit(1)).alias("pings"), delivering.alias("delivering_pings")))
+    # Phase one: sessions inside each (courier, bucket), numbered by a running count of gaps.
+    in_bucket = Window.partitionBy("courier_id", "_b").orderBy("event_time")
+    prev = F.lag("event_time").over(in_bucket)
+    starts = F.when(prev.isNull() | (F.unix_micros("event_time") - F.unix_micros(prev)
+                                     > F.lit(gap_us)), 1).otherwise(0)
+    numbered = (df.withColumn("_b", F.expr(f"unix_micros(event_time) div {bucket_us}"))
+                .withColumn("_start", starts)
+                .withColumn("_sid", F.sum("_start").over(
+                    in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    local = numbered.groupBy("courier_id", "_b", "_sid").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+        F.count(F.lit(1)).alias("pings"), delivering.alias("delivering_pings"))
     bucket_start = F.col("_b") * F.lit(bucket_us)
     edge = ((F.unix_micros("_first") - bucket_start <= F.lit(gap_us))
             | (bucket_start + F.lit(bucket_us) - F.unix_micros("_last") <= F.lit(gap_us)))
-    inner = local.filter(~edge).select(
-        "courier_id", F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"),
-        "pings", "delivering_pings")
-    # Each edge session becomes one span [first, last + gap); overlapping or touching spans merge.
+    # Phase two, one pass: every local session becomes a span [first, last + gap). Interior
+    # sessions keep their own (bucket, number) key and pass through alone; edge sessions share a
+    # null key per courier, so touching spans across bucket boundaries merge.
     span = F.expr(f"make_interval(0, 0, 0, 0, 0, 0,"
                   f" CAST((unix_micros(_last) - unix_micros(_first) + {gap_us}) AS DECIMAL(18, 0))"
                   f" / 1000000)")
-    merged = (local.filter(edge)
-              .groupBy("courier_id", F.session_window("_first", span).alias("_m"))
-              .agg(F.sum("pings").alias("pings"), F.sum("delivering_pings").alias("delivering_pings"))
-              .select("courier_id", F.col("_m.start").alias("session_start"),
-                      F.col("_m.end").alias("session_end"), "pings", "delivering_pings"))
-    return inner.unionByName(merged)
+    merged = (local.withColumn("_edge", edge)
+              .groupBy("courier_id", F.when(~F.col("_edge"), F.col("_b")).alias("_kb"),
+                       F.when(~F.col("_edge"), F.col("_sid")).alias("_ks"),
+                       F.session_window("_first", span).alias("_m"))
+              .agg(F.sum("pings").alias("pings"), F.sum("delivering_pings").alias("delivering_pings")))
+    return merged.select("courier_id", F.col("_m.start").alias("session_start"),
+                         F.col("_m.end").alias("session_end"), "pings", "delivering_pings")
 
 
 def restaurant_performance(restaurants: DataFrame, orders: DataFrame) -> DataFrame:
