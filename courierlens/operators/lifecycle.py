@@ -293,12 +293,21 @@ def courier_daily_activity(current: DataFrame, legacy: DataFrame | None = None,
     both = drop_flagged(current).select(*cols)
     if legacy is not None:
         both = both.unionByName(drop_flagged(legacy).select(*cols))
-    return both.groupBy("courier_id", utc_date("event_time").alias("activity_date")).agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.count_distinct(F.when(non_empty("order_id"), F.col("order_id"))).alias("orders_carried"),
-        F.count_if(F.col("courier_status") == S.OFFLINE).alias("offline_pings"),
-        F.count_if(F.col("battery_pct") < low_battery_pct).alias("low_battery_pings"),
-        F.max("speed_kmh").alias("max_speed_kmh"))
+    # Two levels: per (courier, day, order) first, so a busy courier account is spread over its
+    # orders and the distinct count needs no row expansion; then per (courier, day).
+    carried = F.when(non_empty("order_id"), F.col("order_id"))
+    per_order = both.groupBy("courier_id", utc_date("event_time").alias("activity_date"),
+                             carried.alias("_order")).agg(
+        F.count(F.lit(1)).alias("_pings"),
+        F.count_if(F.col("courier_status") == S.OFFLINE).alias("_offline"),
+        F.count_if(F.col("battery_pct") < low_battery_pct).alias("_low"),
+        F.max("speed_kmh").alias("_max"))
+    return per_order.groupBy("courier_id", "activity_date").agg(
+        F.sum("_pings").alias("pings"),
+        F.count("_order").alias("orders_carried"),
+        F.sum("_offline").alias("offline_pings"),
+        F.sum("_low").alias("low_battery_pings"),
+        F.max("_max").alias("max_speed_kmh"))
 
 
 def zone_scorecard(zones: DataFrame, orders: DataFrame, pings: DataFrame,
