@@ -94,15 +94,16 @@ def streaming_revenue_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the seven window metrics over the order and ping streams into Parquet; returns, per
-    metric, the number of finished windows written and their time range."""
+    """Run the seven window metrics over the order and ping streams into Parquet and into live
+    tables named ``<metric>_live``; returns, per metric, the number of finished windows written
+    to Parquet and their time range."""
     work = new_work_dir(spark, "stream_window_metrics")
     queries = SW.start_window_metrics(_stream(spark, folder, "order_events"),
                                       _stream(spark, folder, "courier_pings"),
-                                      f"{work}/windows", f"{work}/checkpoints")
+                                      f"{work}/windows", f"{work}/checkpoints", live=True)
     sinks.run_to_completion(*queries.values())
     summary = None
-    for name in queries:
+    for name in (n for n in queries if not n.endswith("_live")):
         part = _finished(spark, f"{work}/windows/{name}").agg(
             F.count(F.lit(1)).alias("windows"), F.min("window_start").alias("first_window"),
             F.max("window_start").alias("last_window"))
