@@ -246,3 +246,24 @@ def test_recent_file_scan_reads_the_newest_files(spark):
     newest = files.scan_recent_files(spark, many, max_files=2)
     assert newest.filter(F.col("zone_id") == "old_town").count() == 0
     assert newest.count() == o.filter(F.col("zone_id") != "old_town").count()
+
+
+def test_all_streamed_window_metrics_match_batch(spark):
+    from courierlens.operators import windows as W
+    from courierlens.streaming import windows as SWin
+    folder = os.path.join(data_root(), "sf0.01")
+    o, p = tables.order_events(spark, folder), tables.courier_pings(spark, folder)
+    root = tempfile.mkdtemp(prefix="seven-")
+    queries = SWin.start_window_metrics(
+        files.stream_table(spark, folder, "order_events", o.schema),
+        files.stream_table(spark, folder, "courier_pings", p.schema),
+        f"{root}/w", f"{root}/ck")
+    sinks.run_to_completion(*queries.values())
+    batch = {"revenue": W.revenue_windows(o), "cancellation": W.cancellation_windows(o),
+             "delivery": W.delivery_windows(o), "fleet": W.fleet_windows(p),
+             "waiting": W.waiting_windows(o), "available": W.available_windows(p),
+             "delivery_baseline": W.delivery_baseline_windows(o)}
+    for name, expected in batch.items():
+        streamed = spark.read.parquet(f"{root}/w/{name}")
+        assert streamed.count() > 0, name
+        assert _subset(streamed, expected.select(*streamed.columns)), name
