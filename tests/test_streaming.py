@@ -267,3 +267,20 @@ def test_all_streamed_window_metrics_match_batch(spark):
         streamed = spark.read.parquet(f"{root}/w/{name}")
         assert streamed.count() > 0, name
         assert _subset(streamed, expected.select(*streamed.columns)), name
+
+
+def test_streamed_sketch_counts_stay_within_bounds(spark):
+    from courierlens.operators import windows as W
+    folder = os.path.join(data_root(), "sf0.01")
+    p = tables.courier_pings(spark, folder)
+    root = tempfile.mkdtemp(prefix="sketch-")
+    stream = files.stream_table(spark, folder, "courier_pings", p.schema)
+    sinks.run_to_completion(sinks.to_parquet(W.available_windows(stream, exact=False),
+                                             f"{root}/available", f"{root}/ck"))
+    streamed = spark.read.parquet(f"{root}/available").alias("s")
+    exact = W.available_windows(p).alias("e")
+    rows = streamed.join(exact, ["window_start", "zone_id"]).select(
+        F.col("s.couriers_available").alias("a"), F.col("e.couriers_available").alias("e")).collect()
+    assert len(rows) == streamed.count() > 0
+    errors = [abs(r.a - r.e) / r.e for r in rows]
+    assert max(errors) <= 0.25 and sum(e <= 0.10 for e in errors) >= 0.95 * len(errors)
