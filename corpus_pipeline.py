@@ -20,9 +20,8 @@ from courierlens.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
-    found = identify_languages(docs, learn_languages(docs), {c: F.col(c) for c in docs.columns if c != "text"} | {
-        "_kept_text": F.col("text")})
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumnRenamed("_kept_text", "text").select(*docs.columns)
+    found = identify_languages(docs, learn_languages(docs), {"row": F.struct(*docs.columns)})
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
 from courierlens.llm.shingles import mix
 
@@ -170,5 +171,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keys: dict[str, Co
                      pa.array(found, pa.map_(pa.string(), pa.float64()))], [*names, "lang_pred", "score", "languages"])
 
     rows = docs.select(*(c.alias(k) for k, c in keys.items()), F.col(text_col).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
-    return rows.mapInArrow(predict, f"{schema}, lang_pred string, score double, languages map<string, double>")
+    found = StructType([f for f in rows.schema if f.name != "_text"]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(predict, found.add("languages", MapType(StringType(), DoubleType())))
