@@ -142,7 +142,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     taking_part = rows.where(F.col("id").isNotNull() & usable(F.col("vector")) & F.exists("vector", lambda x: x != 0))
     heads = store(taking_part.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    grouped = families(filter_buckets(heads.select("id", "vector"), heads.count()))
+    grouped = families(store(filter_buckets(heads.select("id", "vector"), heads.count()), "vector-filters"))
     members = block_pairs(heads.join(grouped, "id"), F.lit(1), BLOCK_VECTORS)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
