@@ -3,8 +3,9 @@ minutes left until delivery.
 
 Each event of an order is a snapshot of what is known at that moment: the step just reached and
 the minutes elapsed since placement, the order's zone, platform, size and value, the hour and
-weekday, the restaurant's historical prep minutes, the zone's load in the 5-minute window of the
-event (waiting-order events and idle couriers) and, once assigned, the courier's vehicle. Most of
+weekday, the restaurant's historical prep minutes, the zone's load in the last 5-minute window that
+closed before the event (waiting-order events and idle couriers) and, once assigned, the courier's
+vehicle. Orders still in flight and orders cancelled later are predicted like the others. Most of
 the remaining time depends on the step reached, so re-predicting at each event is what makes the
 estimate useful in real time. Training uses Spark ML (a gradient-boosted tree regressor), so
 fitting and scoring are distributed; the fitted pipeline scores batch or streaming snapshots.
@@ -25,6 +26,7 @@ from courierlens.operators import windows as W
 from courierlens.operators.clean import drop_flagged
 from courierlens.operators.lifecycle import order_lifecycles
 from courierlens.operators.metrics import prep_times
+from courierlens.session import new_work_dir
 
 # Model inputs. The snapshots carry more columns (zone, platform, size, value, hour, weekday);
 # on held-out orders they added variance without lowering the error, so the model leaves them out.
@@ -37,19 +39,22 @@ def eta_snapshots(orders: DataFrame, couriers: DataFrame, pings: DataFrame) -> D
     """One row per unflagged lifecycle event before delivery: features, ``placed_at`` and the
     target ``remaining_min`` (null while the order is in flight or when implausible)."""
     clean = drop_flagged(orders)
-    life = order_lifecycles(orders).select("order_id", "placed_at", "delivered_at",
-                                           "cancelled_at")
+    life = order_lifecycles(orders).select("order_id", "placed_at", "delivered_at")
     attrs = clean.groupBy("order_id").agg(
         F.min("restaurant_id").alias("restaurant_id"), F.min("platform").alias("platform"),
         F.min("item_count").alias("item_count"),
         F.min("order_value_cents").alias("order_value_cents"))
     vehicles = couriers.select("courier_id", "vehicle_type")
-    waiting = W.waiting_windows(orders).withColumnRenamed("orders_waiting", "zone_waiting")
-    idle = W.available_windows(pings).withColumnRenamed("couriers_available", "zone_idle_couriers")
+    next_window = F.col("window_start") + F.expr("INTERVAL 5 MINUTES")
+    waiting = W.waiting_windows(orders).select(next_window.alias("window_start"), "zone_id",
+                                               F.col("orders_waiting").alias("zone_waiting"))
+    idle = W.available_windows(pings).select(next_window.alias("window_start"), "zone_id",
+                                             F.col("couriers_available").alias("zone_idle_couriers"))
+    assigned = F.col("event_type").isin("COURIER_ASSIGNED", "COURIER_PICKED_UP")
     events = (clean.filter(~F.col("event_type").isin("ORDER_DELIVERED", "ORDER_CANCELLED"))
-              .select("order_id", "event_type", "event_time", "zone_id", "courier_id"))
+              .select("order_id", "event_type", "event_time", "zone_id",
+                      F.when(assigned, F.col("courier_id")).alias("courier_id")))
     base = (events.join(life, "order_id").join(attrs, "order_id")
-            .filter(F.col("cancelled_at").isNull())
             .join(vehicles, "courier_id", "left")
             .withColumn("window_start", F.window("event_time", "5 minutes").start)
             .join(waiting, ["window_start", "zone_id"], "left")
@@ -87,17 +92,18 @@ def with_restaurant_prep(features: DataFrame, orders: DataFrame, before) -> Data
         f=features, r=by_restaurant, overall=overall)
 
 
-def eta_pipeline(max_iter: int = 10, max_depth: int = 3, step_size: float = 0.3,
+def eta_pipeline(max_iter: int = 10, max_depth: int = 3, step_size: float = 0.1,
                  seed: int = 7) -> Pipeline:
     """Index and one-hot the categories, assemble features and fit boosted trees on absolute
-    error (the error the estimate is judged by), with small-leaf and subsampling limits."""
+    error (the error the estimate is judged by), with small-leaf and subsampling limits. The trees
+    predict ``correction_min``, the minutes to add to the median of the step."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
                 for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL],
                                 outputCol="features")
-    model = GBTRegressor(labelCol="remaining_min", featuresCol="features", maxIter=max_iter,
+    model = GBTRegressor(labelCol="correction_min", featuresCol="features", maxIter=max_iter,
                          maxDepth=max_depth, minInstancesPerNode=20, subsamplingRate=0.8,
                          stepSize=step_size, lossType="absolute", seed=seed)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
@@ -114,25 +120,28 @@ def fit_and_score(snapshots: DataFrame, orders: DataFrame,
                   train_fraction: float = 0.75) -> tuple[PipelineModel, DataFrame]:
     """Fit on orders placed before the split time and score the snapshots of later orders.
 
-    Returns the fitted pipeline and held-out rows with the predicted and actual remaining
+    Every open event after the split gets a prediction; ``remaining_min`` is null where the delivery
+    isn't known. Returns the fitted pipeline and those rows with the predicted and actual remaining
     minutes, the predicted delivery time, and two train-period baselines for comparison: the
     overall mean remaining time and the mean remaining time of the same step.
     """
-    # Training makes several passes (split point, indexers, boosting rounds); keep the snapshot
-    # features in memory while it runs so that the feature joins are computed once. The cache
-    # is only an accelerator: lost blocks are recomputed from the plan.
+    # Training and scoring make many passes over the features, so they are written once.
+    spark = snapshots.sparkSession
+    work = new_work_dir(spark, "eta")
+    snapshots.write.parquet(f"{work}/snapshots")
+    snapshots = spark.read.parquet(f"{work}/snapshots")
     cut = split_time(snapshots, train_fraction)
-    enriched = with_restaurant_prep(snapshots, orders, cut)
-    labelled = enriched.filter(F.col("remaining_min").isNotNull()).persist()
-    train = labelled.filter(F.col("placed_at") < cut)
-    test = labelled.filter(F.col("placed_at") >= cut)
-    try:
-        model = eta_pipeline().fit(train)
-    finally:
-        labelled.unpersist()
+    with_restaurant_prep(snapshots, orders, cut).write.parquet(f"{work}/features")
+    enriched = spark.read.parquet(f"{work}/features")
+    train = enriched.filter(F.col("remaining_min").isNotNull() & (F.col("placed_at") < cut))
+    test = enriched.filter(F.col("placed_at") >= cut)
+    by_step = train.groupBy("event_type").agg(F.avg("remaining_min").alias("step_baseline_min"),
+                                              F.median("remaining_min").alias("step_median"))
+    model = eta_pipeline().fit(train.join(by_step, "event_type").withColumn(
+        "correction_min", F.col("remaining_min") - F.col("step_median")))
     overall = train.agg(F.avg("remaining_min").alias("m"))
-    by_step = train.groupBy("event_type").agg(F.avg("remaining_min").alias("step_baseline_min"))
-    scored = model.transform(test).join(by_step, "event_type", "left")
+    scored = model.transform(test).join(by_step, "event_type", "left").withColumn(
+        "prediction", F.greatest(F.lit(0.0), F.coalesce("step_median", F.lit(0.0)) + F.col("prediction")))
     out = enriched.sparkSession.sql(
         "SELECT order_id, event_type, event_time, zone_id, remaining_min,"
         " prediction AS predicted_remaining_min,"

@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from courierlens.operators.eta import eta_snapshots
 from courierlens.plans.lifecycle import delivery_eta_model
+from courierlens.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -19,5 +21,17 @@ def test_eta_beats_the_mean_and_matches_the_step_baseline(spark):
     assert r.n > 100
     assert r.model < 0.85 * r.mean
     assert r.model <= 1.05 * r.step
+    assert scored.filter("predicted_remaining_min is null").count() == 0
     late = scored.filter(F.col("predicted_delivery_at") < F.col("event_time")).count()
     assert late == 0
+
+
+def test_features_ignore_later_events(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    orders, pings = read_table(spark, folder, "order_events"), read_table(spark, folder, "courier_pings")
+    couriers = read_table(spark, folder, "couriers")
+    noon = "event_time < timestamp'2026-03-03 12:00:00'"
+    known = ["order_id", "event_type", "event_time", "vehicle_type", "elapsed_min", "zone_waiting", "zone_idle_couriers"]
+    every = eta_snapshots(orders, couriers, pings).where(noon).select(known)
+    early = eta_snapshots(orders.where(noon), couriers, pings.where(noon)).select(known)
+    assert every.count() > 0 and every.exceptAll(early).isEmpty() and early.exceptAll(every).isEmpty()
