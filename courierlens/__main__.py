@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", help="output format for --out")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --out")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    parser.add_argument("--work", help="folder of a streaming job's output and checkpoint, to resume it")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or args.job is None or args.job not in JOBS or args.folder is None:
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:28s} {doc[0] if doc else ''}")
         return 0 if args.list or args.job is None else 2
     spark = build_session(master=args.master)
-    result = JOBS[args.job](spark, args.folder)
+    result = JOBS[args.job](spark, args.folder, **({"work": args.work} if args.work else {}))
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

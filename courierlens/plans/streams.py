@@ -2,7 +2,8 @@
 
 Each job replays a landed table (or the raw broker messages) as a file stream with an
 available-now trigger, runs the streaming query to completion into a fresh folder under the
-session's checkpoint root (``spark.checkpoint.dir``), and returns what the sink wrote. On a
+session's checkpoint root (``spark.checkpoint.dir``), and returns what the sink wrote. A job that is
+given the same ``work`` folder again resumes from its checkpoint and adds only what is new. On a
 cluster the same functions run continuously with a processing-time trigger.
 """
 
@@ -28,22 +29,22 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return Fs.stream_table(spark, folder, name, schema)
 
 
-def _land(spark: SparkSession, folder: str, topic: str, job: str) -> DataFrame:
-    work = new_work_dir(spark, job)
+def _land(spark: SparkSession, folder: str, topic: str, job: str, work: str | None) -> DataFrame:
+    work = work or new_work_dir(spark, job)
     q = landing.land_feed(_stream(spark, folder, "feed_messages"), topic, f"{work}/landed",
                           f"{work}/checkpoint")
     sinks.run_to_completion(q)
     return landing.read_landed(spark, f"{work}/landed", topic)
 
 
-def land_order_events(spark: SparkSession, folder: str) -> DataFrame:
+def land_order_events(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Land the order topic: decode, validate, quarantine, append exactly once."""
-    return _land(spark, folder, S.ORDER_TOPIC, "land_order_events")
+    return _land(spark, folder, S.ORDER_TOPIC, "land_order_events", work)
 
 
-def land_courier_pings(spark: SparkSession, folder: str) -> DataFrame:
+def land_courier_pings(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Land the ping topic: decode, validate, quarantine, append exactly once."""
-    return _land(spark, folder, S.PING_TOPIC, "land_courier_pings")
+    return _land(spark, folder, S.PING_TOPIC, "land_courier_pings", work)
 
 
 def message_decode_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,28 +77,28 @@ def export_feed_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_recent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Order events from only the newest 200 non-empty order files of the folder."""
-    return Fs.scan_recent_files(spark, folder, 200, glob="order_events*.parquet")
+    return Fs.scan_recent_files(spark, tables.table_path(folder, "order_events"), 200)
 
 
 def _finished(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def streaming_revenue_windows(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_revenue_windows(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Revenue windows over the order stream with a 2-minute watermark, finished windows
     appended to Parquet with a checkpoint."""
-    work = new_work_dir(spark, "streaming_revenue_windows")
+    work = work or new_work_dir(spark, "streaming_revenue_windows")
     q = sinks.to_parquet(W.revenue_windows(_stream(spark, folder, "order_events")),
                          f"{work}/revenue", f"{work}/checkpoint")
     sinks.run_to_completion(q)
     return _finished(spark, f"{work}/revenue")
 
 
-def stream_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_metrics(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Run the seven window metrics over the order and ping streams into Parquet and into live
     tables named ``<metric>_live``; returns, per metric, the number of finished windows written
     to Parquet and their time range."""
-    work = new_work_dir(spark, "stream_window_metrics")
+    work = work or new_work_dir(spark, "stream_window_metrics")
     queries = SW.start_window_metrics(_stream(spark, folder, "order_events"),
                                       _stream(spark, folder, "courier_pings"),
                                       f"{work}/windows", f"{work}/checkpoints", live=True)
@@ -112,53 +113,55 @@ def stream_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
-def current_window_table(spark: SparkSession, folder: str) -> DataFrame:
+def current_window_table(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Current 5-minute revenue windows from the order stream: revisions merged by key."""
-    work = new_work_dir(spark, "current_window_table")
+    work = work or new_work_dir(spark, "current_window_table")
     q = SW.start_current_window_table(_stream(spark, folder, "order_events"), f"{work}/current",
                                       f"{work}/checkpoint")
     sinks.run_to_completion(q)
     return SW.read_current_windows(spark, f"{work}/current")
 
 
-def join_order_pings_stream(spark: SparkSession, folder: str) -> DataFrame:
+def join_order_pings_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream-stream join of assignments and pings within an hour, watermarked on both sides."""
-    work = new_work_dir(spark, "join_order_pings_stream")
+    work = work or new_work_dir(spark, "join_order_pings_stream")
     joined = L.join_order_pings(_stream(spark, folder, "order_events"),
                                 _stream(spark, folder, "courier_pings"))
     sinks.run_to_completion(sinks.to_parquet(joined, f"{work}/pairs", f"{work}/checkpoint"))
     return _finished(spark, f"{work}/pairs")
 
 
-def enrich_pings_stream(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_pings_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Ping stream enriched with courier and zone attributes (stream-static joins)."""
-    work = new_work_dir(spark, "enrich_pings_stream")
+    work = work or new_work_dir(spark, "enrich_pings_stream")
     enriched = L.enrich_pings(_stream(spark, folder, "courier_pings"),
                               tables.couriers(spark, folder), tables.zones(spark, folder))
     sinks.run_to_completion(sinks.to_parquet(enriched, f"{work}/pings", f"{work}/checkpoint"))
     return _finished(spark, f"{work}/pings")
 
 
-def dedup_pings_stream(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_pings_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Ping stream with repeated event ids dropped within the watermark."""
-    work = new_work_dir(spark, "dedup_pings_stream")
+    work = work or new_work_dir(spark, "dedup_pings_stream")
     unique = C.dedup_events(_stream(spark, folder, "courier_pings"))
     sinks.run_to_completion(sinks.to_parquet(unique, f"{work}/pings", f"{work}/checkpoint"))
     return _finished(spark, f"{work}/pings")
 
 
-def courier_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
+def courier_sessions_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Courier sessions over the ping stream, emitted once the watermark closes them."""
-    work = new_work_dir(spark, "courier_sessions_stream")
+    work = work or new_work_dir(spark, "courier_sessions_stream")
+    # Merging within each input partition first spreads a busy courier account over many tasks.
+    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     sessions = L.courier_sessions(_stream(spark, folder, "courier_pings"))
     sinks.run_to_completion(sinks.to_parquet(sessions, f"{work}/sessions", f"{work}/checkpoint"))
     return _finished(spark, f"{work}/sessions")
 
 
-def courier_utilisation_stream(spark: SparkSession, folder: str) -> DataFrame:
+def courier_utilisation_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """15-minute delivering-to-idle ping windows over the ping stream, appended to Parquet once
     the watermark closes them."""
-    work = new_work_dir(spark, "courier_utilisation_stream")
+    work = work or new_work_dir(spark, "courier_utilisation_stream")
     q = sinks.to_parquet(W.courier_utilisation(_stream(spark, folder, "courier_pings")),
                          f"{work}/utilisation", f"{work}/checkpoint")
     sinks.run_to_completion(q)

@@ -6,8 +6,6 @@ returned DataFrame is what a consumer of the files would see.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,15 +88,12 @@ def scan_landed(spark: SparkSession, path: str, where: str | None = None) -> Dat
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a file stream: new files in the table's folder become new rows.
+    """Read a landed table as a file stream: new files of the table become new rows.
 
-    ``<folder>/<name>.parquet`` may be a folder of part files (a landed table) or a single file;
-    a single file is picked out of its parent folder with a name filter.
+    ``<folder>/<name>.parquet`` may be a folder of part files or a single file, on any file system:
+    the pattern matches the table's name alone, and a stream accepts a file only by pattern.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    target = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" not in target and not os.path.isdir(target):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(target)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

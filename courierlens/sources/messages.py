@@ -5,17 +5,13 @@ columns) carries one Avro datum per value with no header. A message is valid whe
 non-null, decodes completely with no bytes left over, and yields an ``event_id`` with the
 topic's prefix.
 
-Where the spark-avro module is deployed, decoding stays in the JVM: ``from_avro`` in permissive
-mode, and a value counts as complete only if ``to_avro`` of the decoded record gives back the
-same bytes (Avro's binary encoding is canonical, so trailing or padded bytes fail). Otherwise
-decoding runs in ``mapInArrow``: each Spark task converts whole Arrow batches with the small
-codec in :mod:`courierlens.functions.avro`. Either way the work is partitioned like the source
-and never passes through the driver.
+Decoding runs in ``mapInArrow``: each Spark task converts whole Arrow batches with the small codec
+in :mod:`courierlens.functions.avro`, so the work is partitioned like the source and never passes
+through the driver.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,53 +41,14 @@ def wire_struct(wire_schema: dict) -> T.StructType:
                          for f in compile_schema(wire_schema)])
 
 
-def avro_functions_available(spark) -> bool:
-    """True when Spark's ``from_avro``/``to_avro`` are usable (spark-avro is deployed).
-
-    Checked by analysing a one-row expression, which runs no job.
-    """
-    try:
-        from pyspark.sql.avro.functions import from_avro
-        spark.range(1).select(from_avro(F.lit(None).cast("binary"), '"long"')).schema
-        return True
-    except Exception:
-        return False
-
-
 def decode_messages(messages: DataFrame, wire_schema: dict, value_col: str = "value",
-                    error_col: str = "decode_error", engine: str = "auto") -> DataFrame:
+                    error_col: str = "decode_error") -> DataFrame:
     """Decode every message value under ``wire_schema``.
 
     Keeps every input column except the value, then adds the decoded fields (null when the value
     is invalid) and ``decode_error`` (null when the value decoded completely). Works on batch and
-    streaming frames. ``engine`` is ``"jvm"`` (spark-avro), ``"arrow"`` (the codec in Arrow
-    batches) or ``"auto"``, which prefers the JVM when spark-avro is deployed.
+    streaming frames.
     """
-    if engine == "jvm" or (engine == "auto" and avro_functions_available(messages.sparkSession)):
-        return _decode_in_jvm(messages, wire_schema, value_col, error_col)
-    return _decode_in_arrow(messages, wire_schema, value_col, error_col)
-
-
-def _decode_in_jvm(messages: DataFrame, wire_schema: dict, value_col: str,
-                   error_col: str) -> DataFrame:
-    from pyspark.sql.avro.functions import from_avro, to_avro
-    schema_json = json.dumps(wire_schema)
-    keep = [c for c in messages.columns if c != value_col]
-    value = F.col(value_col)
-    staged = messages.select(*keep, value.alias("_value"),
-                             from_avro(value, schema_json, {"mode": "PERMISSIVE"}).alias("_d"))
-    complete = to_avro(F.col("_d"), schema_json) == F.col("_value")
-    error = (F.when(F.col("_value").isNull(), F.lit("null value"))
-             .when(F.col("_d").isNull(), F.lit("malformed value"))
-             .when(~complete, F.lit("bytes left over")))
-    ok = error.isNull()
-    fields = [f.name for f in compile_schema(wire_schema)]
-    return staged.select(*keep, *[F.when(ok, F.col(f"_d.{name}")).alias(name) for name in fields],
-                         error.alias(error_col))
-
-
-def _decode_in_arrow(messages: DataFrame, wire_schema: dict, value_col: str,
-                     error_col: str) -> DataFrame:
     fields = compile_schema(wire_schema)
     keep = [c for c in messages.columns if c != value_col]
     decoded = wire_struct(wire_schema)

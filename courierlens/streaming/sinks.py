@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from courierlens.session import new_work_dir
+
 
 def _with_trigger(writer, trigger: dict | None):
     if trigger is None:
@@ -37,7 +39,9 @@ def live_table(df: DataFrame, name: str, mode: str = "update",
     for q in df.sparkSession.streams.active:
         if q.name == name:
             q.stop()
-    writer = df.writeStream.format("memory").queryName(name).outputMode(mode)
+    checkpoint = new_work_dir(df.sparkSession, f"live-{name}")
+    writer = (df.writeStream.format("memory").queryName(name).outputMode(mode)
+              .option("checkpointLocation", checkpoint))
     return _with_trigger(writer, trigger).start()
 
 

@@ -19,12 +19,11 @@ REVENUE_KEYS = ["window_start", "zone_id", "platform"]
 APPEND_ONLY_LIVE = {"delivery_baseline"}
 
 
-def window_metric_streams(orders: DataFrame, pings: DataFrame, exact: bool = True) -> dict:
+def window_metric_streams(orders: DataFrame, pings: DataFrame, exact: bool = False) -> dict:
     """The seven window metrics over the two streams, by name.
 
-    Distinct courier counts are exact by default: the state of an open window is the set of its
-    courier ids, which for a zone's few hundred couriers is smaller than a 1%-error sketch
-    (about 13 KB per group). ``exact=False`` switches to sketches for very large fleets."""
+    Couriers are counted by sketches of a fixed size. With ``exact`` the state of an open window holds
+    the ids of all its couriers."""
     return {
         "revenue": W.revenue_windows(orders),
         "cancellation": W.cancellation_windows(orders),
@@ -38,7 +37,7 @@ def window_metric_streams(orders: DataFrame, pings: DataFrame, exact: bool = Tru
 
 def start_window_metrics(orders: DataFrame, pings: DataFrame, out_dir: str, checkpoint_dir: str,
                          trigger: dict | None = None, live: bool = False,
-                         exact: bool = True) -> dict[str, StreamingQuery]:
+                         exact: bool = False) -> dict[str, StreamingQuery]:
     """Start one append-mode Parquet query per metric and, with ``live``, a live table per metric
     named ``<metric>_live``: update mode (every revision of an open window) except for the
     delivery baseline, whose live table shows finished windows only (append mode)."""
@@ -52,38 +51,43 @@ def start_window_metrics(orders: DataFrame, pings: DataFrame, out_dir: str, chec
     return queries
 
 
-def merge_revisions(batch: DataFrame, batch_id: int, table_path: str,
-                    files_per_batch: int = 4) -> None:
-    """Merge one micro-batch of window revisions into the current table.
+def merge_revisions(batch: DataFrame, batch_id: int, table_path: str, work_path: str) -> None:
+    """Merge one micro-batch of window revisions into the current table by key.
 
-    Each batch's updated rows go to their own folder ``batch_id=<id>`` (at most
-    ``files_per_batch`` files), overwritten when a batch is replayed after a failure, so the
-    write is idempotent. The current value of a key is its row from the highest batch (see
-    :func:`read_current_windows`). A window is revised only while it is open, that is until the
-    watermark passes its end, so the revisions stay a small multiple of the table's size.
+    The table holds one row per window and is partitioned by the window's date. Only the dates of the
+    batch are read, merged and written anew; a revised row replaces the stored one. The merged rows
+    are written to ``work_path`` first, because a table can't be read and replaced in one go. Merging a
+    batch twice gives the same rows, so a replay after a failure changes nothing, and the number of
+    files depends on the number of dates, not on the number of batches.
     """
-    batch.coalesce(files_per_batch).write.mode("overwrite").parquet(
-        f"{table_path}/batch_id={batch_id}")
+    spark = batch.sparkSession
+    new, merged = f"{work_path}/revisions", f"{work_path}/merged"
+    dated = batch.withColumn("window_date", F.to_date("window_start")).withColumn("_batch", F.lit(batch_id))
+    dated.write.mode("overwrite").parquet(new)
+    revisions = spark.read.schema(dated.schema).parquet(new)
+    table = spark.read.schema(revisions.drop("_batch").schema).parquet(table_path)
+    stored = table.join(F.broadcast(revisions.select("window_date").distinct()), "window_date", "left_semi")
+    columns = revisions.drop("_batch").columns
+    both = revisions.unionByName(stored.withColumn("_batch", F.lit(-1).cast(revisions.schema["_batch"].dataType)))
+    latest = both.groupBy(*REVENUE_KEYS).agg(F.max_by(F.struct(*columns), "_batch").alias("_r")).select("_r.*")
+    latest.write.mode("overwrite").parquet(merged)
+    (spark.read.schema(latest.schema).parquet(merged).hint("rebalance", "window_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("window_date").parquet(table_path))
 
 
 def start_current_window_table(orders: DataFrame, table_path: str, checkpoint: str,
-                               trigger: dict | None = None,
-                               files_per_batch: int = 4) -> StreamingQuery:
+                               trigger: dict | None = None) -> StreamingQuery:
     """Keep a current table of 5-minute revenue windows: update-mode revisions merged by key."""
     revisions = W.revenue_windows(orders)
+    empty = orders.sparkSession.createDataFrame([], revisions.schema)
+    empty.withColumn("window_date", F.to_date("window_start")).write.mode("append").partitionBy(
+        "window_date").parquet(table_path)
     writer = (revisions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: merge_revisions(df, bid, table_path,
-                                                            files_per_batch)))
+              .foreachBatch(lambda df, bid: merge_revisions(df, bid, table_path, f"{checkpoint}-merge")))
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(**trigger)
     return writer.start()
 
 
-def read_current_windows(spark: SparkSession, table_path: str,
-                         keys: list[str] = REVENUE_KEYS) -> DataFrame:
-    """One row per key: the revision written by the latest micro-batch."""
-    revisions = spark.read.parquet(table_path)
-    columns = [c for c in revisions.columns if c != "batch_id"]
-    latest = revisions.groupBy(*keys).agg(
-        F.max_by(F.struct(*columns), "batch_id").alias("_r"))
-    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
-
+def read_current_windows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current windows, one row per key."""
+    return spark.read.parquet(table_path).drop("window_date")
