@@ -161,35 +161,13 @@ def nearest_zone_sql(lat: str, lon: str, centres: str) -> str:
             f" 'zone_id', z.zone_id))).zone_id")
 
 
-def assign_zone(pings: DataFrame, zones: DataFrame, max_zones: int = 10_000,
-                inline_zones: int = 64) -> DataFrame:
+def assign_zone(pings: DataFrame, zones: DataFrame, max_zones: int = 10_000) -> DataFrame:
     """Each unflagged ping's nearest zone centre beside its reported zone.
 
-    Squared degree distance; ties go to the smaller zone_id. For a city's handful of zones
-    (up to ``inline_zones``) the centres are fetched once with a bounded query and written into
-    the projection as literals, so the per-ping work is one code-generated ``least`` over
-    (distance, zone) pairs. Larger dimensions, up to ``max_zones``, are gathered by a scalar
-    subquery that checks its own size and fails rather than ship an unbounded array; each ping
-    then scans that array. Neither path joins the pings with the zones.
+    Squared degree distance; ties go to the smaller zone_id. A scalar subquery gathers the centres
+    into one array that each ping scans, so pings and zones are never joined. The subquery fails for
+    more than ``max_zones`` centres rather than ship an unbounded array.
     """
-    lat, lon = F.col("latitude"), F.col("longitude")
-    centres = zones.select("zone_id", "lat", "lon").limit(inline_zones + 1).collect()
-    if len(centres) <= inline_zones:
-        candidates = [
-            F.struct(((lat - F.lit(c["lat"])) * (lat - F.lit(c["lat"]))
-                      + (lon - F.lit(c["lon"])) * (lon - F.lit(c["lon"]))).alias("d"),
-                     F.lit(c["zone_id"]).alias("zone_id"))
-            for c in centres]
-        if not candidates:
-            derived = F.lit(None).cast("string")
-        elif len(candidates) == 1:
-            derived = candidates[0]["zone_id"]
-        else:
-            derived = F.least(*candidates)["zone_id"]
-        out = drop_flagged(pings).select(
-            "event_id", "courier_id", "event_time", F.col("zone_id").alias("reported_zone_id"),
-            derived.alias("derived_zone_id"))
-        return out.withColumn("matches", F.col("reported_zone_id") == F.col("derived_zone_id"))
     spark = pings.sparkSession
     derived_sql = nearest_zone_sql("latitude", "longitude", "_centres")
     gathered = (f"(SELECT CASE WHEN count(*) <= {int(max_zones)}"

@@ -9,8 +9,9 @@ subquery: Spark evaluates it once and inlines the value, with no join at all.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
@@ -253,3 +254,43 @@ def worst_zone(percentiles: DataFrame) -> DataFrame:
 def earliest_events(df: DataFrame, n: int = 200) -> DataFrame:
     """The first ``n`` rows by event time (ties: smaller event_id, unflagged first)."""
     return df.orderBy("event_time", "event_id", F.col("is_duplicate").asc_nulls_first()).limit(n)
+
+
+def zone_alerts(percentiles: DataFrame, cancel_rates: DataFrame, surges: DataFrame) -> DataFrame:
+    """The worst zone by prep-time gap, cancellation percent and surge, and whether that is alarming.
+
+    The inputs are the rows of ``prep_percentiles``, ``zone_cancel_rate`` and ``surge_score``. The gap
+    has no limit; an input without rows gives no row.
+    """
+    never = F.lit(False)
+    measures = [("prep_gap", percentiles, F.col("p90") - F.col("p50"), lambda v: never),
+                ("cancel_pct", cancel_rates, F.col("cancel_pct"), lambda v: v > TH.FRAUD_CANCEL_PCT),
+                ("surge_score", surges, F.col("surge_score"), lambda v: v > TH.SURGE_ALERT)]
+    worst = [top_zone(df.select(F.lit(name).alias("measure"), "zone_id", value.alias("value")), "value")
+             .withColumn("is_alert", alarming(F.col("value"))) for name, df, value, alarming in measures]
+    return reduce(DataFrame.unionByName, worst)
+
+
+def metric_leaderboards(revenue: DataFrame, cancellations: DataFrame, deliveries: DataFrame,
+                        fleet: DataFrame) -> DataFrame:
+    """The newest windows of the four window metrics, and the worst cancellation and delivery windows.
+
+    One row per board and position. Ties go to the earlier window, then to the smaller zone and segment.
+    """
+    boards = [("latest_revenue", revenue, "platform", "total_revenue_eur", True, 10),
+              ("latest_cancellations", cancellations, None, "cancellation_rate_pct", True, 10),
+              ("latest_deliveries", deliveries, None, "avg_delivery_min", True, 10),
+              ("latest_fleet", fleet, "vehicle_type", "unique_couriers", True, 20),
+              ("top_cancellations", cancellations, None, "cancellation_rate_pct", False, 10),
+              ("top_deliveries", deliveries, None, "avg_delivery_min", False, 10)]
+    out = []
+    for board, windows, segment, measure, newest, n in boards:
+        rows = windows.select(F.lit(board).alias("board"), "window_start", "zone_id",
+                              (F.col(segment) if segment else F.lit("all")).alias("segment"),
+                              F.col(measure).cast("double").alias("value"))
+        order = [F.desc("window_start")] if newest else []
+        order += [] if board == "latest_fleet" else [F.desc("value")]
+        order += ["window_start", "zone_id", "segment"]
+        first = rows.orderBy(*order).limit(n)
+        out.append(first.withColumn("position", F.row_number().over(Window.partitionBy("board").orderBy(*order))))
+    return reduce(DataFrame.unionByName, out).select("board", "position", "window_start", "zone_id", "segment", "value")

@@ -91,17 +91,20 @@ def _delays(orders: DataFrame, pings: DataFrame) -> DataFrame:
 def delay_distribution(orders: DataFrame, pings: DataFrame, exact: bool = True) -> DataFrame:
     """Arrival-delay distribution per feed in seconds: p50, p90, p99 and max.
 
-    Exact quantiles are interpolated at position q * (n - 1); ``exact=False`` returns sketch
+    A feed without rows has a row count of 0 and nulls. Exact quantiles are interpolated at position q * (n - 1); ``exact=False`` returns sketch
     values whose rank is within 0.001 * n of the exact rank.
     """
+    feeds = orders.sparkSession.range(2).select(F.when(F.col("id") == 0, "orders").otherwise("pings").alias("feed"))
     delays = _delays(orders, pings)
     qs = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
     if exact:
         q = exact_quantiles(delays, ["feed"], "delay_s", qs, bucket_width=1.0)
-        return q.select("feed", F.col("_n").alias("rows"), *qs, F.col("_max").alias("max_s"))
+        return feeds.join(q, "feed", "left").select("feed", F.coalesce("_n", F.lit(0)).alias("rows"), *qs,
+                                                    F.col("_max").alias("max_s"))
     approx = approx_quantiles(delays, ["feed"], "delay_s", qs, accuracy=100_000)
     totals = delays.groupBy("feed").agg(F.count(F.lit(1)).alias("rows"), F.max("delay_s").alias("max_s"))
-    return approx.join(totals, "feed").select("feed", "rows", *qs, "max_s")
+    return feeds.join(approx, "feed", "left").join(totals, "feed", "left").select(
+        "feed", F.coalesce("rows", F.lit(0)).alias("rows"), *qs, "max_s")
 
 
 def sla_breaches(orders: DataFrame, grace_millis: int = TH.SLA_GRACE_MILLIS) -> DataFrame:

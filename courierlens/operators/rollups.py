@@ -56,18 +56,15 @@ def revenue_by_zone(revenue_rollup: DataFrame) -> DataFrame:
 
 def pivot_measure(df: DataFrame, row: str, column: str, measure: str,
                   fill: float | None = None, known: Sequence[str] = (),
-                  max_values: int = 1000) -> DataFrame:
+                  rows: DataFrame | None = None) -> DataFrame:
     """Matrix of ``measure`` with one row per ``row`` value and one column per ``column`` value.
 
     Columns are the ``known`` domain values (present even when the data lacks them, so the
-    report's shape is stable) plus any other value found. Finding them is a small distinct
-    query over the already rolled-up input, as Spark's own pivot does; at most ``max_values``
-    values are fetched, and more is an error rather than an unbounded matrix.
+    report's shape is stable) plus any other value found. They are looked up in ``rows``, the events
+    behind ``df``, which takes a scan of one column instead of a second roll-up.
     """
-    found = [r[0] for r in df.select(column).distinct().limit(max_values + 1).collect()]
-    if len(found) > max_values:
-        raise ValueError(f"more than {max_values} distinct {column} values to pivot")
-    values = sorted(set(known) | {v for v in found if v is not None})
+    found = (df if rows is None else rows).select(column).distinct().collect()
+    values = sorted(set(known) | {r[0] for r in found if r[0] is not None})
     matrix = df.groupBy(row).pivot(column, values).agg(F.max(measure))
     if fill is not None:
         value_cols = [c for c in matrix.columns if c != row]
@@ -75,10 +72,10 @@ def pivot_measure(df: DataFrame, row: str, column: str, measure: str,
     return matrix
 
 
-def revenue_pivot(revenue_rollup: DataFrame) -> DataFrame:
-    """Zone by platform revenue matrix; missing cells are 0."""
+def revenue_pivot(revenue_rollup: DataFrame, events: DataFrame | None = None) -> DataFrame:
+    """Zone by platform revenue matrix; missing cells are 0. ``events`` as in ``pivot_measure``."""
     return pivot_measure(revenue_rollup, "zone_id", "platform", "total_revenue_eur", fill=0.0,
-                         known=S.PLATFORMS)
+                         known=S.PLATFORMS, rows=events)
 
 
 def cancellation_rollup(cancellations: DataFrame) -> DataFrame:
@@ -159,9 +156,9 @@ def fleet_alert_totals(fleet_rollup_rows: DataFrame) -> DataFrame:
                                       F.sum("no_signal").alias("no_signal"))
 
 
-def fleet_pivot(fleet_rollup_rows: DataFrame, measure: str = "avg_speed") -> DataFrame:
+def fleet_pivot(fleet_rollup_rows: DataFrame, measure: str = "avg_speed", events: DataFrame | None = None) -> DataFrame:
     """Zone by vehicle-type matrix of a rolled-up mean; missing cells stay null."""
-    return pivot_measure(fleet_rollup_rows, "zone_id", "vehicle_type", measure, known=S.VEHICLE_TYPES)
+    return pivot_measure(fleet_rollup_rows, "zone_id", "vehicle_type", measure, known=S.VEHICLE_TYPES, rows=events)
 
 
 def delivery_spikes(baseline: DataFrame, factor_num: int = TH.SPIKE_FACTOR[0],

@@ -35,9 +35,8 @@ WATERMARKS = {
     "delivery_baseline": "5 minutes",
 }
 
-# Relative standard deviation of approximate distinct counts. Small courier counts (2 to 4) are
-# common per window, and a coarser sketch turns a register collision into a 25-50% miss.
-APPROX_RSD = 0.01
+# Sketches of distinct counts have 2 ** this many registers: a standard error of about 1.6%.
+SKETCH_BITS = 12
 
 
 def _watermarked(df: DataFrame, delay: str | None, time_col: str = "event_time") -> DataFrame:
@@ -58,12 +57,11 @@ def _bounds(with_end: bool = True) -> list[Column]:
     return cols
 
 
-def distinct_count(df: DataFrame, column: str | Column, exact: bool = True,
-                   rsd: float = APPROX_RSD) -> Column:
+def distinct_count(df: DataFrame, column: str | Column, exact: bool = True) -> Column:
     """Distinct count that works on batch and streaming frames alike."""
     c = F.col(column) if isinstance(column, str) else column
     if not exact:
-        return F.approx_count_distinct(c, rsd)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_BITS))
     if df.isStreaming:
         return F.size(F.collect_set(c)).cast("long")
     return F.count_distinct(c)
@@ -158,7 +156,7 @@ def delivery_windows(orders: DataFrame, duration: str = "15 minutes",
 
 
 def fleet_windows(pings: DataFrame, exact: bool = True, duration: str = "15 minutes",
-                  low_battery_pct: int = TH.LOW_BATTERY_PCT, rsd: float = APPROX_RSD,
+                  low_battery_pct: int = TH.LOW_BATTERY_PCT,
                   watermark: str | None = WATERMARKS["fleet"],
                   dedup: str = "flag") -> DataFrame:
     """Courier count, status mix, battery and signal alerts and mean speed per zone and vehicle.
@@ -169,7 +167,7 @@ def fleet_windows(pings: DataFrame, exact: bool = True, duration: str = "15 minu
     df = _watermarked(clean_events(pings, dedup), watermark)
     status = F.col("courier_status")
     agg = df.groupBy(_window(duration), "zone_id", "vehicle_type").agg(
-        distinct_count(df, "courier_id", exact, rsd).alias("unique_couriers"),
+        distinct_count(df, "courier_id", exact).alias("unique_couriers"),
         F.count(F.lit(1)).alias("total_pings"),
         F.count_if(status == S.IDLE).alias("pings_idle"),
         F.count_if(status == S.DELIVERING).alias("pings_delivering"),
@@ -202,14 +200,13 @@ def waiting_windows(orders: DataFrame, duration: str = "5 minutes",
 
 
 def available_windows(pings: DataFrame, exact: bool = True, duration: str = "5 minutes",
-                      rsd: float = APPROX_RSD,
                       watermark: str | None = WATERMARKS["available"],
                       dedup: str = "flag") -> DataFrame:
     """Supply side: distinct idle couriers per zone. No ``window_end`` column."""
     df = clean_events(pings, dedup).filter(F.col("courier_status") == S.IDLE)
     df = _watermarked(df, watermark)
     agg = df.groupBy(_window(duration), "zone_id").agg(
-        distinct_count(df, "courier_id", exact, rsd).alias("couriers_available"))
+        distinct_count(df, "courier_id", exact).alias("couriers_available"))
     return agg.select(*_bounds(with_end=False), "zone_id", "couriers_available")
 
 

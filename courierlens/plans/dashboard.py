@@ -108,3 +108,15 @@ def worst_zone(spark: SparkSession, folder: str) -> DataFrame:
 def earliest_events(spark: SparkSession, folder: str) -> DataFrame:
     """The first 200 order events by event time."""
     return M.earliest_events(tables.order_events(spark, folder))
+
+
+def zone_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The worst zone by uneven prep time, by cancellation rate and by surge, with alerts."""
+    return M.zone_alerts(prep_percentiles(spark, folder), zone_cancel_rate(spark, folder), surge_score(spark, folder))
+
+
+def metric_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest windows of all four window metrics and the worst cancellation and delivery windows."""
+    orders = tables.order_events(spark, folder)
+    return M.metric_leaderboards(W.revenue_windows(orders), W.cancellation_windows(orders), W.delivery_windows(orders),
+                                 W.fleet_windows(tables.courier_pings(spark, folder)))

@@ -46,6 +46,7 @@ JOBS = {
     "fleet_status_totals": rollups.fleet_status_totals,
     "fleet_alert_totals": rollups.fleet_alert_totals,
     "fleet_speed_pivot": rollups.fleet_speed_pivot,
+    "fleet_battery_pivot": rollups.fleet_battery_pivot,
     "delivery_spikes": rollups.delivery_spikes,
     "latest_change": rollups.latest_change,
     "spike_counts": rollups.spike_counts,
@@ -71,6 +72,8 @@ JOBS = {
     "top_windows": dashboard.top_windows,
     "worst_zone": dashboard.worst_zone,
     "earliest_events": dashboard.earliest_events,
+    "zone_alerts": dashboard.zone_alerts,
+    "metric_leaderboards": dashboard.metric_leaderboards,
     "duplicate_rate": quality.duplicate_rate,
     "late_arrival_rate": quality.late_arrival_rate,
     "edge_case_summary": quality.edge_case_summary,

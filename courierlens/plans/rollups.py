@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.operators import rollups as R
+from courierlens.operators.clean import drop_flagged
 from courierlens.operators import windows as W
 from courierlens.sources import tables
 
@@ -33,7 +34,7 @@ def revenue_by_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Zone by platform revenue matrix."""
-    return R.revenue_pivot(_revenue_rollup(spark, folder))
+    return R.revenue_pivot(_revenue_rollup(spark, folder), drop_flagged(tables.order_events(spark, folder)))
 
 
 def cancellation_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +64,12 @@ def fleet_alert_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_speed_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Zone by vehicle-type matrix of rolled-up mean speed."""
-    return R.fleet_pivot(_fleet_rollup(spark, folder), "avg_speed")
+    return R.fleet_pivot(_fleet_rollup(spark, folder), "avg_speed", drop_flagged(tables.courier_pings(spark, folder)))
+
+
+def fleet_battery_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone by vehicle-type matrix of rolled-up mean battery."""
+    return R.fleet_pivot(_fleet_rollup(spark, folder), "avg_battery", drop_flagged(tables.courier_pings(spark, folder)))
 
 
 def delivery_spikes(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ SPIKE_FACTOR = (3, 2)
 # Surge: orders of the last this many minutes of data; no idle courier divides by this.
 SURGE_MINUTES = 30
 SURGE_NO_SUPPLY_DIVISOR = 0.5
+SURGE_ALERT = 2.0
 # Freshness: a feed is Live when its newest event is younger than this many minutes.
 LIVE_MINUTES = 60
 # Data-quality targets: duplicates under this percent, late arrivals under this percent.

@@ -288,23 +288,36 @@ def test_surge_supply_window(spark):
     assert (every.idle_couriers, recent.idle_couriers) == (2, 1)
 
 
-def test_assign_zone_paths_agree_and_refuse_an_oversized_dimension(spark):
+def test_assign_zone_refuses_an_oversized_dimension(spark):
     zones = spark.createDataFrame([("a", 0.0, 0.0), ("b", 1.0, 1.0), ("c", 2.0, 2.0)],
                                   "zone_id string, lat double, lon double")
     p = pings(spark, [dict(latitude=0.9, longitude=1.2, zone_id="a"), dict(latitude=0.0, longitude=0.0)])
-    for inline in (64, 0):
-        got = sorted((r.derived_zone_id, r.matches)
-                     for r in lifecycle.assign_zone(p, zones, inline_zones=inline).collect())
-        assert got == [("a", False), ("b", False)]
+    got = sorted((r.derived_zone_id, r.matches) for r in lifecycle.assign_zone(p, zones).collect())
+    assert got == [("a", False), ("b", False)]
     with pytest.raises(Exception, match="zone dimension larger than 2 rows"):
-        lifecycle.assign_zone(p, zones, max_zones=2, inline_zones=0).collect()
+        lifecycle.assign_zone(p, zones, max_zones=2).collect()
 
 
-def test_pivot_refuses_too_many_columns(spark):
-    df = spark.createDataFrame([("z", f"v{i}", 1.0) for i in range(5)], "zone_id string, k string, m double")
-    assert len(rollups.pivot_measure(df, "zone_id", "k", "m").columns) == 6
-    with pytest.raises(ValueError):
-        rollups.pivot_measure(df, "zone_id", "k", "m", max_values=4)
+def test_pivot_takes_its_columns_from_the_events(spark):
+    df = spark.createDataFrame([("z", f"v{i}", 1.0) for i in range(3)], "zone_id string, k string, m double")
+    assert rollups.pivot_measure(df, "zone_id", "k", "m", known=["a"]).columns == ["zone_id", "a", "v0", "v1", "v2"]
+    assert rollups.pivot_measure(df, "zone_id", "k", "m", rows=df.where("k <> 'v1'")).columns == ["zone_id", "v0", "v2"]
+
+
+def test_delay_distribution_has_a_row_for_an_empty_feed(spark):
+    p = pings(spark, [dict()])
+    for exact in (True, False):
+        got = {r.feed: (r.rows, r.p50_s is None) for r in quality.delay_distribution(orders(spark, []), p, exact).collect()}
+        assert got == {"orders": (0, True), "pings": (1, False)}
+
+
+def test_zone_alerts_by_hand(spark):
+    prep = spark.createDataFrame([("b", 5.0, 9.0), ("a", 1.0, 5.0), ("c", 3.0, 4.0)], "zone_id string, p50 double, p90 double")
+    rates = spark.createDataFrame([("a", 10.0), ("b", 9.0)], "zone_id string, cancel_pct double")
+    surges = spark.createDataFrame([("a", 2.5)], "zone_id string, surge_score double")
+    got = [tuple(r) for r in metrics.zone_alerts(prep, rates, surges).collect()]
+    assert got == [("prep_gap", "a", 4.0, False), ("cancel_pct", "a", 10.0, False), ("surge_score", "a", 2.5, True)]
+    assert metrics.zone_alerts(prep, rates.limit(0), surges.limit(0)).count() == 1
 
 
 def test_dedup_laws_on_odd_rows(spark):
