@@ -181,15 +181,16 @@ class LineIndex:
             screen, "key binary")
         return likely.join(self.counts.where(F.col("documents") >= self.min_docs), "key").select("key", "last")
 
-    def clean(self, docs: DataFrame) -> DataFrame:
+    def clean(self, docs: DataFrame, indexed: bool = False) -> DataFrame:
         """``docs(id, text, ...)`` without lines that a later document holds too.
 
         A line found in at least ``min_docs`` indexed documents loses all its places in a document,
         unless that is the largest id that holds it. Other lines stay, joined by line feeds. Adds
         ``n_lines``, the lines before, and ``n_dropped``. A null text becomes one empty line, and a
-        document with a null id stays as it is.
+        document with a null id stays as it is. ``indexed`` says that ``docs`` are the documents of the
+        index, whose lines are then not read again.
         """
-        held = line_references(docs, self.min_chars).distinct()
+        held = self.references if indexed else line_references(docs, self.min_chars).distinct()
         repeated = self.repeated(held.select("key").distinct())
         drops = (held.join(repeated, "key").where("id < last").groupBy("id")
                  .agg(F.collect_list("key").alias("_drops")).withColumnRenamed("id", "_id"))
@@ -224,10 +225,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         min_chars: int = 40) -> DataFrame:
     """All columns of ``docs`` with repeated lines dropped, and ``n_lines`` and ``n_dropped``.
 
+    Columns that already have these two names are replaced.
+
     Indexes the documents and cleans them by that index; ``LineIndex`` has the rules and odd rows.
     """
     packed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                          F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("_row"))
-    cleaned = LineIndex.build(packed, min_docs, min_chars).clean(packed)
+    cleaned = LineIndex.build(packed, min_docs, min_chars).clean(packed, indexed=True)
     return cleaned.select(*(F.col("text").alias(c) if c == text_col else F.col("_row")[c].alias(c)
-                            for c in docs.columns), "n_lines", "n_dropped")
+                            for c in docs.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped")
