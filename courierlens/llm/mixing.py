@@ -10,7 +10,7 @@ from courierlens.llm.tables import store
 MOST_COPIES = 3
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source that are drawn together.
-DRAW_SIZE = 100_000
+DRAW_SIZE = 10_000
 
 
 def word_count(text: Column) -> Column:
