@@ -7,12 +7,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from courierlens import schemas as S
 from courierlens.plans import streams
 from courierlens.plans.windows import revenue_windows
 from courierlens.sources import files, messages
 from courierlens.sources.tables import read_table
 from courierlens.streaming import sinks
+from courierlens.streaming.windows import merge_revisions, read_current_windows
 from tests.conftest import data_root
 
 SMALL = os.path.join(data_root(), "sf0.001")
@@ -81,15 +81,24 @@ def test_a_job_run_again_adds_only_what_is_new(spark, job):
 
 def test_the_current_table_keeps_one_row_per_window(spark):
     folder, work = tempfile.mkdtemp(prefix="current-"), tempfile.mkdtemp(prefix="current-work-")
-    counts = []
-    for low in range(0, 10, 2):
-        orders = read_table(spark, SMALL, "order_events").where(F.hour("event_time") < 24).orderBy("event_time")
-        part = orders.where(F.floor(F.dayofyear("event_time") * 5 + F.hour("event_time") / 4.8) % 10 == low)
-        part.coalesce(1).write.mode("append").parquet(f"{folder}/order_events.parquet")
+    orders, counts = read_table(spark, SMALL, "order_events"), []
+    for part in range(4):
+        twelve_hours = F.floor((F.unix_seconds("event_time") - F.unix_seconds(F.lit("2026-03-02").cast("timestamp"))) / 43200)
+        orders.where(twelve_hours == part).coalesce(1).write.mode("append").parquet(f"{folder}/order_events.parquet")
         current = streams.current_window_table(spark, folder, work)
         assert current.groupBy("window_start", "zone_id", "platform").count().where("count > 1").isEmpty()
         counts.append(current.count())
-    assert counts == sorted(counts)
-    files_ = [f for _, _, names in os.walk(f"{work}/current") for f in names if f.endswith(".parquet")]
-    assert len(files_) <= 4 * 8
-    assert S.ORDER_TOPIC and revenue_windows(spark, folder).count() >= counts[-1]
+    assert counts == sorted(set(counts)) and counts[-1] <= revenue_windows(spark, folder).count()
+    stored = [f for _, _, names in os.walk(f"{work}/current") for f in names if f.endswith(".parquet")]
+    assert len(stored) <= 8
+
+
+def test_merging_a_batch_twice_changes_nothing(spark):
+    table, work = tempfile.mkdtemp(prefix="merge-"), tempfile.mkdtemp(prefix="merge-work-")
+    windows = revenue_windows(spark, SMALL)
+    half = windows.where("minute(window_start) < 30")
+    rows = []
+    for batch_id, batch in ((0, windows), (1, half), (1, half)):
+        merge_revisions(batch, batch_id, table, work)
+        rows.append(sorted(map(str, read_current_windows(spark, table).select(windows.columns).collect())))
+    assert rows[0] == rows[1] == rows[2] == sorted(map(str, windows.collect()))
