@@ -84,6 +84,34 @@ def order_lifecycles(orders: DataFrame) -> DataFrame:
         (out_of_order | both | after_cancel).alias("is_illegal"))
 
 
+def lifecycle_funnel(lifecycles: DataFrame) -> DataFrame:
+    """Per zone and lifecycle step: orders that reached it, were cancelled at it, and its median minutes.
+
+    ``lifecycles`` are the rows of :func:`order_lifecycles`. An order reached a step if it has a time for
+    that step or a later one, so skipped steps count. ``cancelled`` counts cancelled orders whose last
+    reached step it is. ``p50_min`` is the exact median time since the previous step, over orders with
+    both times; it is null where there are none.
+    """
+    names = [name for name, _ in LIFECYCLE_STEPS]
+    last = F.coalesce(*[F.when(F.col(f"{name}_at").isNotNull(), i) for i, name in reversed(list(enumerate(names)))])
+    cancelled = F.col("final_state") == "CANCELLED"
+    counts = lifecycles.withColumn("_last", last).groupBy("zone_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.array(*[F.struct(F.lit(name).alias("step"), F.count_if(F.col("_last") >= i).alias("reached"),
+                           F.count_if(cancelled & (F.col("_last") == i)).alias("cancelled"))
+                  for i, name in enumerate(names)]).alias("_steps"))
+    spans = F.array(*[
+        F.struct(F.lit(name).alias("step"),
+                 ((F.unix_micros(f"{name}_at") - F.unix_micros(f"{before}_at")) / 60e6).alias("minutes"))
+        for before, name in zip(names, names[1:])])
+    medians = exact_quantiles(lifecycles.select("zone_id", F.inline(spans)), ["zone_id", "step"], "minutes",
+                              {"p50_min": 0.5}).drop("_n", "_max")
+    steps = counts.select("zone_id", "_orders", F.inline("_steps"))
+    return steps.join(medians, ["zone_id", "step"], "left").select(
+        "zone_id", "step", "reached", (100.0 * F.col("reached") / F.col("_orders")).alias("reached_pct"),
+        "cancelled", "p50_min")
+
+
 def _assignments(orders: DataFrame) -> DataFrame:
     return (drop_flagged(orders)
             .filter((F.col("event_type") == S.ASSIGNED) & F.col("courier_id").isNotNull())

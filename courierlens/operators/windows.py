@@ -97,6 +97,26 @@ def revenue_windows(orders: DataFrame, event_types: Sequence[str] | None = None,
     )
 
 
+def late_window_revisions(orders: DataFrame, duration: str = "5 minutes",
+                          publish_after: str = WATERMARKS["revenue"]) -> DataFrame:
+    """Revenue windows that late events changed after publication, with both values.
+
+    A window is published ``publish_after`` its end; rows that arrive at that moment or later are late.
+    Groups are those of :func:`revenue_windows`. Only groups with a late row appear. ``complete_at`` is
+    the arrival of the last row.
+    """
+    df = clean_events(orders).withColumn("_w", F.window("event_time", duration))
+    on_time = F.col("ingestion_time") < F.col("_w.end") + F.expr(f"INTERVAL {publish_after}")
+    value = F.col("order_value_cents")
+    agg = df.groupBy("_w", "zone_id", "platform").agg(
+        F.count_if(on_time).alias("published_count"), F.count(F.lit(1)).alias("final_count"),
+        (F.coalesce(F.sum(F.when(on_time, value)), F.lit(0)) / 100.0).alias("published_revenue_eur"),
+        (F.sum(value) / 100.0).alias("final_revenue_eur"), F.max("ingestion_time").alias("complete_at"))
+    return agg.filter("published_count < final_count").select(
+        *_bounds(with_end=False), "zone_id", "platform", "published_count", "final_count",
+        "published_revenue_eur", "final_revenue_eur", "complete_at")
+
+
 def cancellation_windows(orders: DataFrame, duration: str = "10 minutes", slide: str = "5 minutes",
                          customer_reasons: Sequence[str] = ("CUSTOMER_REQUEST",),
                          restaurant_reasons: Sequence[str] = ("RESTAURANT_CLOSED",),

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from courierlens.operators import clean as C
 from courierlens.operators import metrics as M
+from courierlens.operators import quality as Q
+from courierlens.operators import report as R
 from courierlens.operators import windows as W
-from courierlens.plans.feeds import REPORT_NOW
+from courierlens.plans.feeds import REPORT_NOW, SCOPE_ZONES
+from courierlens.session import new_run_name, new_work_dir
 from courierlens.sources import tables
 
 
@@ -120,3 +127,24 @@ def metric_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     orders = tables.order_events(spark, folder)
     return M.metric_leaderboards(W.revenue_windows(orders), W.cancellation_windows(orders), W.delivery_windows(orders),
                                  W.fleet_windows(tables.courier_pings(spark, folder)))
+
+
+def dashboard_report(spark: SparkSession, folder: str, zones: Sequence[str] = tuple(SCOPE_ZONES),
+                     now: datetime = REPORT_NOW, hours_back: float = 24, work: str | None = None) -> DataFrame:
+    """Every figure of the live dashboard for chosen zones, a lookback period and a given time.
+
+    The rows in scope are written once, and all panels read them instead of the whole feeds. The two
+    panels that are no figures by key, the couriers offline with an order and the speed histogram, are
+    written to ``offline_mid_delivery`` and ``speed_histogram`` in a new folder under ``work``.
+    """
+    out = f"{work}/{new_run_name()}" if work else new_work_dir(spark, "dashboard_report")
+    feeds = {"orders": tables.order_events(spark, folder), "pings": tables.courier_pings(spark, folder)}
+    scoped = {}
+    for name, feed in feeds.items():
+        C.scope(feed, now, zones, hours_back).write.parquet(f"{out}/{name}")
+        scoped[name] = spark.read.schema(feed.schema).parquet(f"{out}/{name}")
+    C.offline_mid_delivery(scoped["pings"]).write.parquet(f"{out}/offline_mid_delivery")
+    M.speed_histogram(scoped["pings"]).write.parquet(f"{out}/speed_histogram")
+    panels = R.dashboard_panels(scoped["orders"], scoped["pings"], now)
+    panels["duplicate_rate"] = (Q.duplicate_rate(feeds["orders"], feeds["pings"]), ["feed"])
+    return R.dashboard_report(panels)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.operators import lifecycle as L
+from courierlens.operators import trips
 from courierlens.sources import tables
 
 
@@ -18,6 +19,28 @@ def order_lifecycles(spark: SparkSession, folder: str) -> DataFrame:
     return L.order_lifecycles(tables.order_events(spark, folder))
 
 
+def lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone and lifecycle step: orders reached, cancelled there, and the step's median minutes."""
+    return L.lifecycle_funnel(order_lifecycles(spark, folder))
+
+
+def courier_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy minutes and the most orders at once per courier."""
+    return trips.courier_workload(assignment_intervals(spark, folder))
+
+
+def delivery_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """GPS track of every assigned order: pings, longest signal gap and distance."""
+    return trips.delivery_trips(assignment_intervals(spark, folder), tables.courier_pings(spark, folder),
+                                tables.legacy_pings(spark, folder))
+
+
+def reconcile_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Order by order, whether the pings that name an order come from its own couriers."""
+    return trips.reconcile_feeds(tables.order_events(spark, folder), tables.courier_pings(spark, folder),
+                                 tables.legacy_pings(spark, folder))
+
+
 def join_order_pings(spark: SparkSession, folder: str) -> DataFrame:
     """Assignments with the courier's pings for the order within an hour."""
     return L.join_order_pings(tables.order_events(spark, folder), tables.courier_pings(spark, folder))

@@ -13,6 +13,7 @@ from courierlens.plans import windows
 JOBS = {
     "revenue_windows": windows.revenue_windows,
     "revenue_windows_placed": windows.revenue_windows_placed,
+    "late_window_revisions": windows.late_window_revisions,
     "cancellation_windows": windows.cancellation_windows,
     "delivery_windows": windows.delivery_windows,
     "fleet_windows": windows.fleet_windows,
@@ -74,6 +75,7 @@ JOBS = {
     "earliest_events": dashboard.earliest_events,
     "zone_alerts": dashboard.zone_alerts,
     "metric_leaderboards": dashboard.metric_leaderboards,
+    "dashboard_report": dashboard.dashboard_report,
     "duplicate_rate": quality.duplicate_rate,
     "late_arrival_rate": quality.late_arrival_rate,
     "edge_case_summary": quality.edge_case_summary,
@@ -86,6 +88,10 @@ JOBS = {
     "zone_hourly_sla": quality.zone_hourly_sla,
     "assignment_intervals": lifecycle.assignment_intervals,
     "order_lifecycles": lifecycle.order_lifecycles,
+    "lifecycle_funnel": lifecycle.lifecycle_funnel,
+    "courier_workload": lifecycle.courier_workload,
+    "delivery_trips": lifecycle.delivery_trips,
+    "reconcile_feeds": lifecycle.reconcile_feeds,
     "join_order_pings": lifecycle.join_order_pings,
     "enrich_order_events": lifecycle.enrich_order_events,
     "assign_zone": lifecycle.assign_zone,
@@ -98,9 +104,12 @@ JOBS = {
     "land_order_events": streams.land_order_events,
     "land_courier_pings": streams.land_courier_pings,
     "message_decode_audit": streams.message_decode_audit,
+    "partition_load": streams.partition_load,
+    "broker_to_metrics": streams.broker_to_metrics,
     "publish_order_messages": streams.publish_order_messages,
     "export_feed_avro": streams.export_feed_avro,
     "export_feed_json": streams.export_feed_json,
+    "scan_landed": streams.scan_landed,
     "scan_recent_files": streams.scan_recent_files,
     "streaming_revenue_windows": streams.streaming_revenue_windows,
     "stream_window_metrics": streams.stream_window_metrics,

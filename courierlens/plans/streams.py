@@ -16,11 +16,11 @@ from courierlens import schemas as S
 from courierlens.operators import clean as C
 from courierlens.operators import lifecycle as L
 from courierlens.operators import windows as W
-from courierlens.session import new_work_dir
+from courierlens.session import new_run_name, new_work_dir
 from courierlens.sources import files as Fs
 from courierlens.sources import messages as M
 from courierlens.sources import tables
-from courierlens.streaming import landing, sinks
+from courierlens.streaming import landing, pipeline, sinks
 from courierlens.streaming import windows as SW
 
 
@@ -52,6 +52,11 @@ def message_decode_audit(spark: SparkSession, folder: str) -> DataFrame:
     return M.message_decode_audit(tables.feed_messages(spark, folder))
 
 
+def partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Share, busiest second and remaining headroom of every broker partition."""
+    return M.partition_load(tables.feed_messages(spark, folder))
+
+
 def publish_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Encode order events as zone-keyed Avro messages and publish them (here to a file sink
     with the broker's columns); returns the published messages."""
@@ -75,11 +80,39 @@ def export_feed_json(spark: SparkSession, folder: str) -> DataFrame:
     return Fs.read_json(spark, f"{work}/pings")
 
 
+def scan_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish both feeds partitioned by date; return the deliveries and delivering couriers read back."""
+    work = new_work_dir(spark, "scan_landed")
+    Fs.write_by_date(tables.order_events(spark, folder), f"{work}/orders")
+    Fs.write_by_date(tables.courier_pings(spark, folder), f"{work}/pings")
+    columns = ["event_id", "order_id", "courier_id", "zone_id", "event_time", "ingestion_time", "is_duplicate"]
+    deliveries = Fs.scan_landed(spark, f"{work}/orders", f"event_type = '{S.DELIVERED}'")
+    delivering = Fs.scan_landed(spark, f"{work}/pings", f"courier_status = '{S.DELIVERING}'")
+    return (deliveries.select(F.lit("orders").alias("feed"), *columns)
+            .unionByName(delivering.select(F.lit("pings").alias("feed"), *columns)))
+
+
 def scan_recent_files(spark: SparkSession, folder: str) -> DataFrame:
     """Order events from only the newest 200 non-empty order files of the folder."""
     return Fs.scan_recent_files(spark, tables.table_path(folder, "order_events"), 200)
 
 
+def broker_to_metrics(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """From raw broker messages to the window tables of the six use cases, in one resumable job.
+
+    Both topics are landed as streams. The window tables are then made from all landed rows, so late
+    rows count and the size of the batches doesn't matter. Each run writes complete tables to a new
+    folder under ``work/windows``; earlier ones stay until their owner removes them.
+    """
+    work = work or new_work_dir(spark, "broker_to_metrics")
+    landing_queries = pipeline.start_landing(_stream(spark, folder, "feed_messages"), f"{work}/landed",
+                                             f"{work}/checkpoints")
+    sinks.run_to_completion(*landing_queries.values())
+    orders, pings = (landing.read_landed(spark, f"{work}/landed/{topic}", topic)
+                     for topic in (S.ORDER_TOPIC, S.PING_TOPIC))
+    return pipeline.publish_use_cases(orders, pings, f"{work}/windows/{new_run_name()}")
+
+
 def _finished(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -19,6 +19,11 @@ def revenue_windows_placed(spark: SparkSession, folder: str) -> DataFrame:
     return W.revenue_windows(tables.order_events(spark, folder), event_types=[S.PLACED])
 
 
+def late_window_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue windows that late events changed after publication, before and after."""
+    return W.late_window_revisions(tables.order_events(spark, folder))
+
+
 def cancellation_windows(spark: SparkSession, folder: str) -> DataFrame:
     """10-minute cancellation windows sliding every 5 minutes, per zone."""
     return W.cancellation_windows(tables.order_events(spark, folder))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -89,6 +90,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def new_run_name() -> str:
+    """A unique folder name for one run; names sort by the time they were made."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one job run.
 

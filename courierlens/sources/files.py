@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courierlens import schemas as S
+from courierlens.functions.exprs import utc_date
 
 # The Avro file source, addressed by class so that it works whether or not the short name
 # "avro" is registered in the deployment.
@@ -80,6 +81,16 @@ def scan_recent_files(spark: SparkSession, folder: str, max_files: int = 200,
     return reader.parquet(*paths)
 
 
+def write_by_date(df: DataFrame, path: str) -> None:
+    """Write events as a Parquet table partitioned by the UTC date of ``event_time``.
+
+    Every column stays in the files, and the date is an extra column ``event_date``: Spark would turn an
+    empty string in a partition folder into a null. Each day gets files of a good size.
+    """
+    dated = df.withColumn("event_date", utc_date("event_time"))
+    dated.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(path)
+
+
 def scan_landed(spark: SparkSession, path: str, where: str | None = None) -> DataFrame:
     """Read a landed table back, optionally filtered (the filter is pushed into the scan)."""
     df = spark.read.parquet(path)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +118,25 @@ def message_decode_audit(messages: DataFrame) -> DataFrame:
         F.max("offset").alias("max_offset"))
 
 
+def partition_load(messages: DataFrame, max_messages: int = 1000, max_bytes: int = 1_000_000) -> DataFrame:
+    """Per topic and partition: its share of the topic, its busiest second and the headroom left.
+
+    Every message counts, invalid ones too. ``headroom`` says how many times the peak could grow before
+    the partition reaches ``max_messages`` or ``max_bytes`` a second.
+    """
+    size = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in ("key", "value"))
+    seconds = messages.groupBy("topic", "partition", F.unix_seconds("timestamp").alias("second")).agg(
+        F.count(F.lit(1)).alias("messages"), F.sum(size).alias("bytes"))
+    loads = seconds.groupBy("topic", "partition").agg(
+        F.sum("messages").alias("messages"), F.max("messages").alias("peak_messages"),
+        F.max("bytes").alias("peak_bytes"))
+    of_topic = F.sum("messages").over(Window.partitionBy("topic"))
+    headroom = F.least(F.lit(float(max_messages)) / F.col("peak_messages"),
+                       F.lit(float(max_bytes)) / F.nullif("peak_bytes", F.lit(0)))
+    return loads.select("topic", "partition", "messages", (100.0 * F.col("messages") / of_topic).alias("share_pct"),
+                        "peak_messages", "peak_bytes", headroom.alias("headroom"))
+
+
 def encode_messages(df: DataFrame, wire_schema: dict, topic: str, key: str = "zone_id") -> DataFrame:
     """Turn events into broker messages: ``key`` (UTF-8 bytes of the key column), ``value`` (the
     Avro datum of the row, no header) and ``topic``. Times are encoded as epoch milliseconds and
