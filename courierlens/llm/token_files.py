@@ -65,11 +65,15 @@ class WordEncoder:
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
-        """A word's letters in lower case and its last marks; odd words stay whole."""
+        """A word's letters in lower case and its last marks; odd words stay whole.
+
+        A few letters end in an accent once they are in lower case, and the tokenizer takes an accent
+        and the marks after it together.
+        """
         stem = word.rstrip(ENDINGS)
         low = stem.lower()
         plain = word.isascii() or ("\u03a3" not in word and is_normalized("NFC", word) and is_normalized("NFC", low))
-        if plain and "<" not in word and stem[-1:].isalnum():
+        if plain and "<" not in word and low[-1:].isalnum():
             return low, word[len(stem):]
         return word, ""
 

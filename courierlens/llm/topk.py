@@ -102,13 +102,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     gets them all. Queries and candidates are cut into blocks, and each pair of blocks is searched by
     two cover trees. Scores are exact while they stay below 2**53.
 
-    Null vectors and ids take no part, nor do vectors with a null component; every other vector must
-    have the same length. Repeated ids are each compared. An empty table, or one without queries,
+    Null vectors and ids take no part, nor do empty vectors or those with a null component. Vectors are
+    compared with those of the same length. Repeated ids are each compared. An empty table, or one without queries,
     gives an empty result.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
                           F.coalesce(is_query, F.lit(False)).alias("asks"))
-    rows = rows.where(F.col("id").isNotNull() & F.coalesce(F.forall("v", lambda x: x.isNotNull()), F.lit(False)))
+    rows = rows.withColumn("dims", F.size("v")).where(
+        F.col("id").isNotNull() & (F.col("dims") > 0) & F.coalesce(F.forall("v", lambda x: x.isNotNull()), F.lit(False)))
     sizes = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asks")).first()
     data_blocks, query_blocks = sizes["n"] // DATA_BLOCK + 1, sizes["asks"] // QUERY_BLOCK + 1
     asked = rows.where("asks").withColumn("q", _own_block(query_blocks)).withColumn("d", _every_block(data_blocks))
@@ -124,7 +125,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
         return pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy(), k)[real.ravel()],
                              "id": found.found[real], "score": found.scores[real].astype(np.int64)})
 
-    best = asked.groupBy("q", "d").cogroup(known.groupBy("q", "d")).applyInPandas(
+    best = asked.groupBy("q", "d", "dims").cogroup(known.groupBy("q", "d", "dims")).applyInPandas(
         search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -55,6 +55,9 @@ def test_top_products_match_brute_force(spark):
         best = sorted((-int(rows[q] @ rows[i]), i) for i in range(700) if i != q)[:5]
         want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(best)]
     assert got == want
+    ragged = spark.createDataFrame([(0, [1, 2]), (1, [3, 1]), (2, [9]), (3, []), (4, [2, 2])], frame.schema)
+    assert [tuple(r) for r in top_products(ragged, F.col("vec_id") % 2 == 0).orderBy("query_id", "rank").collect()] == [
+        (0, 1, 4, 6), (0, 2, 1, 5), (4, 1, 1, 8), (4, 2, 0, 6)]
     few = top_products(frame.where("vec_id < 3"), F.col("vec_id") == 0)
     assert few.count() == 2
     assert top_products(frame.limit(0), F.col("vec_id") == 0).isEmpty()
@@ -110,7 +113,7 @@ def definition():
 
 
 def test_words_encode_as_whole_texts_do(definition):
-    texts = ["It's the END. A<|endoftext|>b İstanbul ΣΑΣ. ***!!. a.b.. don't.'s é. J̌, \x1cfoo\x85bar　x 12,5%", "", "\n\n  ",
+    texts = ["\u0130. K\u0130!? \u0130x.", "It's the END. A<|endoftext|>b İstanbul ΣΑΣ. ***!!. a.b.. don't.'s é. J̌, \x1cfoo\x85bar　x 12,5%", "", "\n\n  ",
              "naïve.' 'Tis, $5.00... (ok?)", "x" * 3000]
     plain = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(definition)(texts)] == [x.ids for x in plain]
