@@ -92,6 +92,19 @@ PAGE = """<!doctype html><head><title>T</title></head><body class=home><header><
 <aside class="sidebar"><a href="/c">Other story</a></aside><footer>&copy; site</footer>"""
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>How <p> works</title><meta charset=utf-8><body>", "<head><style>p {}</style>", "<svg/>", '<svg class="a"/>',
+    "<svg><style/><text>no</text></svg>", "<svg a=b/><text>no</text></svg>", "<math />", "<form><input name=q>",
+    "<div><form><input name=q></div>", "<div><button></div>", "<button>", "<iframe src=a>", "<select><option>", "<video src=a>",
+    "<form><p>no</form>", "<object><object>no</object>no</object>", "<p><form>no</p>no</form>", "<textarea>no</div></textarea>",
+    "<head><noscript><img src=a><body>", "<script src=a />",
+    "<script src=a />no</script>"])
+def test_no_skipped_element_hides_what_follows_it(before):
+    after = "<form>no</form><button>no</button><svg>no</svg><iframe>no</iframe><script>no</script><noscript>no</noscript>"
+    page = f"<html>{before}<article><p>First <svg>no</svg>part.</p><p>Second part.</p></article>{after}"
+    assert [b.text for b in blocks(page)] == ["First part.", "Second part."]
+
+
 def test_main_text_of_pages(spark, sf001):
     pages = read_table(spark, sf001, "pages")
     labeller = train_labeller(pages)
