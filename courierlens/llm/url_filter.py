@@ -67,7 +67,8 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     Personalised PageRank from ``seeds(host, trusted, blocked)``. Trust starts at the trusted seeds
     and follows the links; distrust starts at the blocked ones and runs against them, to the hosts
-    that link there. Each kind of seed weight is scaled to a sum of one.
+    that link there. Each seed gives out its own weight, so a host's score doesn't depend on how many
+    seeds there are elsewhere.
     """
     steps = reduce(DataFrame.union, [
         links.select(F.lit(kind).alias("kind"), F.col(a).alias("src"), F.col(b).alias("dst"), "weight")
@@ -75,10 +76,9 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     total = steps.groupBy("kind", "src").agg(F.sum("weight").alias("total"))
     steps = store(steps.join(total, ["kind", "src"]).select(
         "kind", "src", "dst", (F.lit(DAMPING) * F.col("weight") / F.col("total")).alias("share")), "host-steps")
-    sums = seeds.agg(F.sum("trusted").alias("trust"), F.sum("blocked").alias("distrust")).first()
     start = store(reduce(DataFrame.union, [
         seeds.where(F.col(column) > 0).select(F.lit(kind).alias("kind"), "host",
-                                              (F.col(column) / float(sums[kind] or 1)).alias("score"))
+                                              F.col(column).cast("double").alias("score"))
         for kind, column in (("trust", "trusted"), ("distrust", "blocked"))]), "host-seeds")
     again = start.select("kind", "host", ((1 - DAMPING) * F.col("score")).alias("score"))
     scores = start
@@ -99,7 +99,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
 
     The longest rule that covers a page decides. Pages without one are judged by their host: it is
     blocked if its distrust is at least ``least_distrust`` and exceeds its trust. The seeds are the
-    hosts of whose pages the rules allow, or block, more than half.
+    hosts of whose pages the rules allow, or block, more than half. Both scores count in seeds, so hosts
+    that no link leads to or from don't change the verdict.
 
     A null url, or one without ``://``, has an empty host and path and is allowed, as is a host that
     neither kind of score reaches. Null html has no links. Repeated rows each come back. An empty

@@ -83,6 +83,22 @@ def test_urls_by_rule_and_by_links(spark):
     assert judge_urls(pages.limit(0), rules).isEmpty()
 
 
+def _linked_pages(spark, n):
+    """A blocked host, and a chain of ``n`` hosts that each link to the one before."""
+    hosts = ["bad.net", *(f"h{i}.org" for i in range(1, n + 1))]
+    return spark.createDataFrame([(i, f"http://{host}/", f'<a href="http://{hosts[i - 1]}/">text</a>' if i else None)
+                                  for i, host in enumerate(hosts)], "page_id long, url string, html string")
+
+
+def test_url_verdicts_ignore_unlinked_hosts(spark):
+    pages = _linked_pages(spark, 3)
+    more = spark.range(100, 2100).selectExpr("id", "concat('http://x', id, '.net/')", "cast(null as string)")
+    few, many = ({r.host: (r.verdict, r.trust, r.distrust) for r in judge_urls(
+        table, [Rule("net", "/", "block")], least_distrust=1e-3).where("page_id < 100").collect()} for table in (pages, pages.union(more)))
+    assert few == many
+    assert {verdict for verdict, _, _ in few.values()} == {"block"}
+
+
 PAGE = """<!doctype html><head><title>T</title></head><body class=home><header><h1>My site</h1></header>
 <nav><ul><li><a href="/a">Menu</a><li><a href='/b'>More</a></ul></nav>
 <div class="cookie-notice"><p>We use cookies on this site.</p></div><script>var t = "</p><p>no";</script>
