@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from courierlens.llm.tables import store
 
 DAMPING = 0.85
-STEPS = 8
 #: Steps between two written tables of scores.
-STORED_EVERY = 4
+STORED_EVERY = 8
 LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,13 +61,13 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     """Trust and distrust of each host: ``host, trust, distrust``.
 
     Personalised PageRank from ``seeds(host, trusted, blocked)``. Trust starts at the trusted seeds
     and follows the links; distrust starts at the blocked ones and runs against them, to the hosts
     that link there. Each seed gives out its own weight, so a host's score doesn't depend on how many
-    seeds there are elsewhere.
+    seeds there are elsewhere. The steps end when one changes all scores together by ``tolerance`` at most.
     """
     steps = reduce(DataFrame.union, [
         links.select(F.lit(kind).alias("kind"), F.col(a).alias("src"), F.col(b).alias("dst"), "weight")
@@ -78,16 +77,17 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
         "kind", "src", "dst", (F.lit(DAMPING) * F.col("weight") / F.col("total")).alias("share")), "host-steps")
     start = store(reduce(DataFrame.union, [
         seeds.where(F.col(column) > 0).select(F.lit(kind).alias("kind"), "host",
-                                              F.col(column).cast("double").alias("score"))
+                                              ((1 - DAMPING) * F.col(column)).alias("score"))
         for kind, column in (("trust", "trusted"), ("distrust", "blocked"))]), "host-seeds")
-    again = start.select("kind", "host", ((1 - DAMPING) * F.col("score")).alias("score"))
-    scores = start
-    for step in range(1, STEPS + 1):
-        moved = scores.withColumnRenamed("host", "src").join(steps, ["kind", "src"]).select(
-            "kind", F.col("dst").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = moved.union(again).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STORED_EVERY == 0:
-            scores = store(scores, "host-scores")
+    again = start.withColumn("change", F.lit(0.0))
+    scores, change = start.withColumn("change", F.col("score")), float("inf")
+    while change > tolerance:
+        for _ in range(STORED_EVERY):
+            moved = scores.withColumnRenamed("host", "src").join(steps, ["kind", "src"]).select(
+                "kind", F.col("dst").alias("host"), *((F.col(c) * F.col("share")).alias(c) for c in ("score", "change")))
+            scores = moved.union(again).groupBy("kind", "host").agg(*(F.sum(c).alias(c) for c in ("score", "change")))
+        scores = store(scores, "host-scores")
+        change = scores.agg(F.sum("change")).first()[0] or 0.0
     return scores.groupBy("host").agg(*(
         F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
         for kind in ("trust", "distrust")))
@@ -112,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     seeds = judged.where("host <> ''").groupBy("host").agg(
         *((F.count_if(F.col("match.verdict") == verdict) * 2 > F.count("*")).cast("int").alias(name)
           for name, verdict in (("trusted", "allow"), ("blocked", "block"))))
-    scores = propagate(store(host_links(judged), "host-links"), seeds)
+    scores = propagate(store(host_links(judged), "host-links"), seeds, max(least_distrust / 10, 1e-12))
     trust, distrust = (F.round(F.coalesce(c, F.lit(0.0)), 12) for c in ("trust", "distrust"))
     by_host = F.when((distrust >= least_distrust) & (distrust > trust), "block").otherwise("allow")
     return (judged.drop("html").join(scores, "host", "left")

@@ -99,6 +99,13 @@ def test_url_verdicts_ignore_unlinked_hosts(spark):
     assert {verdict for verdict, _, _ in few.values()} == {"block"}
 
 
+def test_url_distrust_reaches_far_hosts(spark):
+    got = {r.page_id: r for r in judge_urls(_linked_pages(spark, 12), [Rule("net", "/", "block")]).collect()}
+    for i in range(1, 13):
+        assert got[i].verdict == "block"
+        assert got[i].distrust == pytest.approx(0.15 * 0.85 ** i)
+
+
 PAGE = """<!doctype html><head><title>T</title></head><body class=home><header><h1>My site</h1></header>
 <nav><ul><li><a href="/a">Menu</a><li><a href='/b'>More</a></ul></nav>
 <div class="cookie-notice"><p>We use cookies on this site.</p></div><script>var t = "</p><p>no";</script>
