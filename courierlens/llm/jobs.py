@@ -14,7 +14,7 @@ from courierlens.llm.minhash import near_duplicates
 from courierlens.llm.mixing import mixing_plan, word_count
 from courierlens.llm.packing import pack_documents
 from courierlens.llm.tables import new_folder
-from courierlens.llm.token_files import id_checksums, read_token_files, token_starts, write_token_files
+from courierlens.llm.token_files import token_starts, write_token_files
 from courierlens.llm.topk import top_products
 from courierlens.llm.url_filter import Rule, judge_urls
 from courierlens.llm.vector_dedup import near_vectors
@@ -86,4 +86,4 @@ def token_table(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
         definition = file.read()
     path = new_folder(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), path, definition, END_ID)
-    return token_starts(spark, path).join(id_checksums(read_token_files(spark, path)), "doc_id")
+    return token_starts(spark, path, checksums=True)

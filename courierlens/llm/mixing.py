@@ -67,15 +67,15 @@ def draw_copies(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document: ``id, source, size, source_size, target, rate, copies``.
 
     Sizes are words. Documents without words don't count towards a target and are taken at their
     source's rate. Null sources form one source; an empty source has the rate 0. Rows that repeat an
-    id are drawn apart. An empty table gives an empty result.
+    id are drawn apart. An empty table gives an empty result. The columns named in ``keep`` come along.
     """
     sized = store(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                              word_count(F.col(text_col)).alias("size")), "sizes")
+                              word_count(F.col(text_col)).alias("size"), *keep), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     return draw_copies(sized, source_targets(cycling_weights(sources)))
 
@@ -84,11 +84,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
     """The mixed corpus: each row of ``docs`` as many times as the mixing plan takes it.
 
-    All columns come back as they are. See ``mixing_plan`` for odd rows; a null id counts as one id,
-    and rows that repeat an id are each taken as often as the plan takes that id on average.
+    All columns come back as they are. Each row has its own number of copies, also where ids are null
+    or repeat; for that, the rows are stored once with a number each.
     """
-    plan = mixing_plan(docs, id_col, text_col, source_col).groupBy(F.col("id").alias("_mixed_id")).agg(
-        F.round(F.avg("copies")).cast("int").alias("_copies"))
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "mixed-rows")
+    plan = mixing_plan(rows, id_col, text_col, source_col, ("_row",)).where("copies > 0").select("_row", "copies")
     times = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return (docs.join(plan, F.col(id_col).eqNullSafe(F.col("_mixed_id"))).where("_copies > 0")
+    return (rows.join(plan.withColumnRenamed("copies", "_copies"), "_row")
             .withColumn("_copy", times).select(*docs.columns))

@@ -121,30 +121,37 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("doc_id long, n_tokens long, ids array<int>").parquet(path)
 
 
-def token_starts(spark: SparkSession, path: str) -> DataFrame:
+def token_starts(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """``doc_id, start, n_tokens``: how many ids stand before each document, over all files.
 
-    Reads the small columns only. Sums each file first, so no task sees more than a file's rows.
+    One row for each row of the files, also where ids are null or repeat. Reads the small columns only,
+    unless ``checksums`` asks for ``ids_crc32`` too. Sums each file first, so no task sees more than a
+    file's rows.
     """
-    rows = read_token_files(spark, path).select("doc_id", "n_tokens", F.input_file_name().alias("file"))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"))
-    before = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
+    rows = read_token_files(spark, path).select("*", F.col("_metadata.file_path").alias("file"),
+                                                F.col("_metadata.row_index").alias("place"))
+    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"),
+                                     F.count_if(F.col("doc_id").isNull()).alias("without_id"))
+    before = Window.orderBy(F.col("without_id") == 0, "first", "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("file").orderBy(F.col("doc_id").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
+    if checksums:
+        rows = id_checksums(rows, ("doc_id", "n_tokens", "file", "place"))
+    inside = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).join(files, "file").select(
-        "doc_id", (F.col("offset") + F.col("inside")).alias("start"), "n_tokens")
+        "doc_id", (F.col("offset") + F.col("inside")).alias("start"), "n_tokens", *["ids_crc32"] * checksums)
 
 
-def id_checksums(tokens: DataFrame) -> DataFrame:
-    """``doc_id, ids_crc32``: the CRC-32 of each document's ids as little-endian unsigned 32-bit integers."""
+def id_checksums(tokens: DataFrame, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``columns`` and ``ids_crc32``: the CRC-32 of each document's ids as little-endian unsigned 32-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
             flat = ids.values.to_numpy(zero_copy_only=False).astype("<u4")
             ends = ids.offsets.to_numpy()
             sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sums, pa.int64())],
-                                             ["doc_id", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(sums, pa.int64())],
+                                             [*columns, "ids_crc32"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids_crc32 long")
+    kept = tokens.select(*columns)
+    kinds = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in kept.schema)
+    return tokens.select(*columns, "ids").mapInArrow(run, f"{kinds}, ids_crc32 long")

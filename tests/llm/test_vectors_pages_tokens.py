@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,6 +12,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from courierlens.llm.html_blocks import blocks
 from courierlens.llm.html_text import extract_text, train_labeller
+from courierlens.llm.jobs import token_table
+from courierlens.llm.mixing import mix_sources
 from courierlens.llm.tables import new_folder
 from courierlens.llm.token_files import (WordEncoder, id_checksums, read_token_files, token_starts,
                                          write_token_files)
@@ -171,6 +174,22 @@ def test_token_files_round_trip(spark, sf001, definition):
         at += len(ids)
 
 
+def test_token_table_has_each_row_once(spark, tmp_path):
+    rows = [(None, "one two"), (None, "three"), (5, "four five six"), (5, "seven"), (5, "seven"), (7, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = sorted(token_table(spark, str(tmp_path)).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [None, None, 5, 5, 5, 7]
+    assert [r.start for r in got] == [sum(x.n_tokens for x in got[:k]) for k in range(6)]
+    assert len({(r.n_tokens, r.ids_crc32) for r in got}) == 5
+
+
+def test_mixing_counts_each_row_without_an_id(spark):
+    docs = spark.createDataFrame([(None, f"word{i}", "a") for i in range(60)] + [(1, f"word{i}", "b") for i in range(20)],
+                                 "doc_id long, text string, source string")
+    taken = Counter(r.source for r in mix_sources(docs).collect())
+    assert abs(taken["a"] - 80 / 3) <= 1 and abs(taken["b"] - 160 / 3) <= 1
+
+
 def test_pipeline_stages_keep_the_columns(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     extra = spark.createDataFrame([(10**6, None, None, None, 0), (10**6 + 1, "123", "en", "src1", 3)], docs.schema)
