@@ -12,6 +12,7 @@ from courierlens.llm.language import identify_languages, learn_languages
 from courierlens.llm.line_dedup import drop_repeated_lines
 from courierlens.llm.minhash import near_duplicates
 from courierlens.llm.mixing import mixing_plan, word_count
+from courierlens.llm.one_bit_search import nearest_products
 from courierlens.llm.packing import pack_documents
 from courierlens.llm.tables import new_folder
 from courierlens.llm.token_files import token_starts, write_token_files
@@ -80,6 +81,11 @@ def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_products(steps, F.col("vec_id") % 50 == 0)
 
 
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty rows with the highest inner product for every twentieth embedding."""
+    return nearest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def token_table(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token ids, and report from the files where each stands and its checksum."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
