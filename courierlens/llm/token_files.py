@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from unicodedata import is_normalized
 
 import numpy as np
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_500_000
+#: Memory for the ids of words that a Python worker keeps from text to text, and what an entry takes besides its characters.
+REMEMBERED_BYTES, ENTRY_BYTES = 48 << 20, 200
+#: Words that the tokenizer gets as one text.
+WORDS_AT_ONCE = 500
 #: Small row groups and pages let a reader fetch few documents; ids pack well by dictionary, and
 #: ordered document ids by delta encoding.
 FILE_OPTIONS = {
@@ -31,37 +34,54 @@ ENDINGS = ".,;:!?*%$#&"
 
 
 class WordEncoder:
-    """Encodes texts word by word, and each word once.
+    """Encodes texts word by word, and each word once while it is remembered.
 
     For tokenizers that lower-case, drop white space, and part letters from the marks after them:
     the ids of a text are then those of its words in a row, whatever the word's case, and a word's
-    ids are those of its letters, then of its marks.
+    ids are those of its letters, then of its marks. Once the remembered ids fill their share of memory,
+    all but those of the texts at hand are forgotten.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, most: int = REMEMBERED_BYTES) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        self.held, self.most = 0, most
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
-        if len(self.known) + 2 * len(new) > REMEMBERED_WORDS:
-            self.known, new = {"": b""}, words
-        self._learn(new)
+        parts = {word: self._parts(word) for word in set().union(*split)}
+        stems = {part for pair in parts.values() for part in pair}
+        if self.held > self.most:
+            self.known, old, self.held = {"": b""}, self.known, 0
+            self._keep((stem, old[stem]) for stem in stems.intersection(old))
+        self._learn(stems.difference(self.known))
+        ids = {word: self.known[stem] + self.known[marks] for word, (stem, marks) in parts.items()}
         for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {word: self._parts(word) for word in words}
-        stems = list({part for pair in parts.values() for part in pair}.difference(self.known))
-        for at in range(0, len(stems), 10_000):
-            found = self.tokenizer.encode_batch_fast(stems[at:at + 10_000], add_special_tokens=False)
-            for stem, encoding in zip(stems[at:], found, strict=False):
-                self.known[stem] = np.array(encoding.ids, "<u4").tobytes()
-        for word, (stem, marks) in parts.items():
-            self.known[word] = self.known[stem] + self.known[marks]
+            yield b"".join(map(ids.__getitem__, words))
+
+    def _keep(self, found: Iterable[tuple[str, bytes]]) -> None:
+        for stem, ids in found:
+            self.known[stem] = ids
+            self.held += ENTRY_BYTES + len(stem) + len(ids)
+
+    def _learn(self, stems: set[str]) -> None:
+        """Words of letters only are encoded many at a time, as one text, and others one by one."""
+        plain = [stem for stem in stems if stem.isalpha() and is_normalized("NFC", stem)]
+        groups = [plain[at:at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
+        others = list(stems.difference(plain))
+        joined = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, found in zip(groups, joined, strict=True):
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.flatnonzero(np.diff(found.word_ids, prepend=-1)) * 4
+            if len(starts) == len(group):
+                self._keep(zip(group, (ids[a:b] for a, b in pairwise([*starts, len(ids)])), strict=True))
+            else:
+                others += group
+        for at in range(0, len(others), 10_000):
+            part = others[at:at + 10_000]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self._keep((stem, np.array(one.ids, "<u4").tobytes()) for stem, one in zip(part, found, strict=True))
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:

@@ -155,7 +155,18 @@ def test_words_encode_as_whole_texts_do(definition):
     texts = ["\u0130. K\u0130!? \u0130x.", "It's the END. A<|endoftext|>b İstanbul ΣΑΣ. ***!!. a.b.. don't.'s é. J̌, \x1cfoo\x85bar　x 12,5%", "", "\n\n  ",
              "naïve.' 'Tis, $5.00... (ok?)", "x" * 3000]
     plain = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(definition)(texts)] == [x.ids for x in plain]
+    for most in (0, 1 << 20):
+        encoder = WordEncoder(definition, most)
+        for _ in range(3):
+            assert [np.frombuffer(b, "<u4").tolist() for b in encoder(texts)] == [x.ids for x in plain]
+
+
+def test_encoder_forgets_words_beyond_its_memory(definition):
+    encoder = WordEncoder(definition, 50_000)
+    for at in range(0, 20_000, 200):
+        words = [f"w{''.join(chr(97 + int(c)) for c in str(i))}" for i in range(at, at + 200)]
+        list(encoder([" ".join(words)]))
+        assert encoder.held < 50_000 + 2 * 200 * 250 and len(encoder.known) < 700
 
 
 def test_token_files_round_trip(spark, sf001, definition):
