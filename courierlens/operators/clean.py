@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,10 +81,15 @@ def scope(df: DataFrame, now: datetime, zones: Sequence[str] | None = None,
     return df.filter(cond)
 
 
+def is_valid_delivery(max_seconds: int = TH.MAX_DELIVERY_SECONDS) -> Column:
+    """True for a delivered event with a delivery duration strictly between 0 and ``max_seconds``."""
+    d = F.col("delivery_duration_seconds")
+    return (F.col("event_type") == S.DELIVERED) & (d > 0) & (d < max_seconds)
+
+
 def valid_deliveries(df: DataFrame, max_seconds: int = TH.MAX_DELIVERY_SECONDS) -> DataFrame:
     """Delivered events with a non-null delivery duration strictly between 0 and ``max_seconds``."""
-    d = F.col("delivery_duration_seconds")
-    return df.filter((F.col("event_type") == S.DELIVERED) & (d > 0) & (d < max_seconds))
+    return df.filter(is_valid_delivery(max_seconds))
 
 
 def speed_class(limit: float = TH.SPEED_LIMIT_KMH):

@@ -119,4 +119,6 @@ JOBS = {
     "dedup_pings_stream": streams.dedup_pings_stream,
     "courier_sessions_stream": streams.courier_sessions_stream,
     "courier_utilisation_stream": streams.courier_utilisation_stream,
+    "late_stream_rows": streams.late_stream_rows,
+    "order_tracker": streams.order_tracker,
 }

@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlens import schemas as S
+from courierlens.functions.exprs import utc_date
 from courierlens.operators import clean as C
 from courierlens.operators import lifecycle as L
 from courierlens.operators import windows as W
+from courierlens.operators.late import late_rows
+from courierlens.operators.tracker import tracked_orders, tracking_rows
 from courierlens.session import new_run_name, new_work_dir
 from courierlens.sources import files as Fs
 from courierlens.sources import messages as M
 from courierlens.sources import tables
 from courierlens.streaming import landing, pipeline, sinks
 from courierlens.streaming import windows as SW
+from courierlens.streaming.repair import add_missing
+from courierlens.streaming.versions import VersionedTable
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,8 +98,12 @@ def scan_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_recent_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Order events from only the newest 200 non-empty order files of the folder."""
-    return Fs.scan_recent_files(spark, tables.table_path(folder, "order_events"), 200)
+    """Events of both feeds from only the newest 200 non-empty files of each."""
+    orders, pings = (Fs.scan_recent_files(spark, tables.table_path(folder, name), 200, schema=schema)
+                     for name, schema in (("order_events", S.ORDER_SCHEMA), ("courier_pings", S.PING_SCHEMA)))
+    columns = ["event_id", "order_id", "courier_id", "zone_id", "event_time", "ingestion_time", "is_duplicate"]
+    return (orders.select(F.lit("orders").alias("feed"), F.col("event_type").alias("status"), *columns)
+            .unionByName(pings.select(F.lit("pings").alias("feed"), F.col("courier_status").alias("status"), *columns)))
 
 
 def broker_to_metrics(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -113,18 +122,17 @@ def broker_to_metrics(spark: SparkSession, folder: str, work: str | None = None)
     return pipeline.publish_use_cases(orders, pings, f"{work}/windows/{new_run_name()}")
 
 
-def _finished(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def _append(rows: DataFrame, work: str, name: str) -> DataFrame:
+    """Run a stream to its end into the Parquet table ``work/name`` and read all of it."""
+    sinks.run_to_completion(sinks.to_parquet(rows, f"{work}/{name}", f"{work}/checkpoint"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{work}/{name}")
 
 
 def streaming_revenue_windows(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Revenue windows over the order stream with a 2-minute watermark, finished windows
     appended to Parquet with a checkpoint."""
     work = work or new_work_dir(spark, "streaming_revenue_windows")
-    q = sinks.to_parquet(W.revenue_windows(_stream(spark, folder, "order_events")),
-                         f"{work}/revenue", f"{work}/checkpoint")
-    sinks.run_to_completion(q)
-    return _finished(spark, f"{work}/revenue")
+    return _append(W.revenue_windows(_stream(spark, folder, "order_events")), work, "revenue")
 
 
 def stream_window_metrics(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -138,7 +146,7 @@ def stream_window_metrics(spark: SparkSession, folder: str, work: str | None = N
     sinks.run_to_completion(*queries.values())
     summary = None
     for name in (n for n in queries if not n.endswith("_live")):
-        part = _finished(spark, f"{work}/windows/{name}").agg(
+        part = spark.read.schema("window_start timestamp").parquet(f"{work}/windows/{name}").agg(
             F.count(F.lit(1)).alias("windows"), F.min("window_start").alias("first_window"),
             F.max("window_start").alias("last_window"))
         part = part.select(F.lit(name).alias("metric"), "*")
@@ -156,12 +164,13 @@ def current_window_table(spark: SparkSession, folder: str, work: str | None = No
 
 
 def join_order_pings_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Stream-stream join of assignments and pings within an hour, watermarked on both sides."""
+    """Stream-stream join of assignments and pings within an hour, watermarked on both sides, and then the
+    pairs that need a row from behind the watermark."""
     work = work or new_work_dir(spark, "join_order_pings_stream")
-    joined = L.join_order_pings(_stream(spark, folder, "order_events"),
-                                _stream(spark, folder, "courier_pings"))
-    sinks.run_to_completion(sinks.to_parquet(joined, f"{work}/pairs", f"{work}/checkpoint"))
-    return _finished(spark, f"{work}/pairs")
+    written = _append(L.join_order_pings(_stream(spark, folder, "order_events"), _stream(spark, folder, "courier_pings")),
+                      work, "pairs")
+    expected = L.join_order_pings(tables.order_events(spark, folder), tables.courier_pings(spark, folder))
+    return add_missing(written, expected, VersionedTable(spark, f"{work}/late", written.schema), utc_date("ping_time"))
 
 
 def enrich_pings_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -169,33 +178,51 @@ def enrich_pings_stream(spark: SparkSession, folder: str, work: str | None = Non
     work = work or new_work_dir(spark, "enrich_pings_stream")
     enriched = L.enrich_pings(_stream(spark, folder, "courier_pings"),
                               tables.couriers(spark, folder), tables.zones(spark, folder))
-    sinks.run_to_completion(sinks.to_parquet(enriched, f"{work}/pings", f"{work}/checkpoint"))
-    return _finished(spark, f"{work}/pings")
+    return _append(enriched, work, "pings")
 
 
 def dedup_pings_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Ping stream with repeated event ids dropped within the watermark."""
+    """Ping stream with repeated event ids dropped within the watermark, and then the pings that came later than that."""
     work = work or new_work_dir(spark, "dedup_pings_stream")
-    unique = C.dedup_events(_stream(spark, folder, "courier_pings"))
-    sinks.run_to_completion(sinks.to_parquet(unique, f"{work}/pings", f"{work}/checkpoint"))
-    return _finished(spark, f"{work}/pings")
+    written = _append(C.dedup_events(_stream(spark, folder, "courier_pings")), work, "pings")
+    expected = C.dedup_events(tables.courier_pings(spark, folder))
+    return add_missing(written, expected, VersionedTable(spark, f"{work}/late", written.schema), utc_date("event_time"),
+                       "event_id")
 
 
 def courier_sessions_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Courier sessions over the ping stream, emitted once the watermark closes them."""
     work = work or new_work_dir(spark, "courier_sessions_stream")
     # Merging within each input partition first spreads a busy courier account over many tasks.
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    sessions = L.courier_sessions(_stream(spark, folder, "courier_pings"))
-    sinks.run_to_completion(sinks.to_parquet(sessions, f"{work}/sessions", f"{work}/checkpoint"))
-    return _finished(spark, f"{work}/sessions")
+    setting = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        return _append(L.courier_sessions(_stream(spark, folder, "courier_pings")), work, "sessions")
+    finally:
+        spark.conf.set(setting, before)
 
 
 def courier_utilisation_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """15-minute delivering-to-idle ping windows over the ping stream, appended to Parquet once
     the watermark closes them."""
     work = work or new_work_dir(spark, "courier_utilisation_stream")
-    q = sinks.to_parquet(W.courier_utilisation(_stream(spark, folder, "courier_pings")),
-                         f"{work}/utilisation", f"{work}/checkpoint")
-    sinks.run_to_completion(q)
-    return _finished(spark, f"{work}/utilisation")
+    return _append(W.courier_utilisation(_stream(spark, folder, "courier_pings")), work, "utilisation")
+
+
+def late_stream_rows(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every event that arrived after a window it belongs to was published, for each of the seven window metrics."""
+    work = work or new_work_dir(spark, "late_stream_rows")
+    orders, pings = (_stream(spark, folder, name) for name in ("order_events", "courier_pings"))
+    sinks.run_to_completion(SW.start_late_rows(orders, "orders", f"{work}/orders", f"{work}/checkpoints/orders"),
+                            SW.start_late_rows(pings, "pings", f"{work}/pings", f"{work}/checkpoints/pings"))
+    schema = late_rows(orders, "orders").schema
+    return spark.read.schema(schema).parquet(f"{work}/orders").unionByName(spark.read.schema(schema).parquet(f"{work}/pings"))
+
+
+def order_tracker(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every order's present state, its courier, and where that courier was last seen with it."""
+    work = work or new_work_dir(spark, "order_tracker")
+    events = tracking_rows(*(_stream(spark, folder, name) for name in ("order_events", "courier_pings", "legacy_pings")))
+    sinks.run_to_completion(SW.start_order_tracker(events, f"{work}/state", f"{work}/checkpoint"))
+    return tracked_orders(SW.tracker_table(spark, f"{work}/state").read())

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from courierlens import schemas as S
 from courierlens.functions.avro import compile_schema
 from courierlens.functions.exprs import utc_date
 from courierlens.sources import messages as M
@@ -55,21 +57,21 @@ def land_feed(messages: DataFrame, topic: str, landed_path: str, checkpoint: str
     return to_parquet(rows, landed_path, checkpoint, trigger, partition_by=partitions)
 
 
+def _landed(spark: SparkSession, landed_path: str, topic: str, quarantined: bool) -> DataFrame:
+    """Rows of a landed table, read with its fixed schema, so that a table without files is just empty."""
+    wire = {S.ORDER_TOPIC: S.ORDER_SCHEMA, S.PING_TOPIC: S.PING_SCHEMA}[topic]
+    schema = T.StructType(list(wire.fields)).add("topic", "string").add("partition", "integer").add("offset", "long").add(
+        "decode_error", "string").add("quarantined", "boolean").add("event_date", "date")
+    return spark.read.schema(schema).parquet(landed_path).filter(F.col("quarantined") == F.lit(quarantined))
+
+
 def read_landed(spark: SparkSession, landed_path: str, topic: str,
                 keep_date: bool = False) -> DataFrame:
     """The valid landed events, in wire column order (partition pruning skips the quarantine).
     ``keep_date`` keeps the ``event_date`` partition column for date-pruned scoping."""
-    landed = spark.read.parquet(landed_path).filter(~_quarantined())
-    extra = ["event_date"] if keep_date and "event_date" in landed.columns else []
-    return landed.select(*wire_columns(topic), *extra)
+    return _landed(spark, landed_path, topic, False).select(*wire_columns(topic), *["event_date"] * keep_date)
 
 
-def read_quarantine(spark: SparkSession, landed_path: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, landed_path: str, topic: str = S.ORDER_TOPIC) -> DataFrame:
     """The quarantined messages with their broker coordinates and decode error."""
-    return (spark.read.parquet(landed_path).filter(_quarantined())
-            .select("topic", "partition", "offset", "decode_error"))
-
-
-def _quarantined():
-    # Partition discovery reads the folder values back as strings; compare them as booleans.
-    return F.col("quarantined").cast("boolean")
+    return _landed(spark, landed_path, topic, True).select("topic", "partition", "offset", "decode_error")

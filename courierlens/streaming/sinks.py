@@ -1,11 +1,13 @@
-"""Starting streaming queries into Parquet tables and live in-memory tables."""
+"""Starting streaming queries into Parquet tables and live tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from courierlens.session import new_work_dir
+from courierlens.streaming.versions import VersionedTable, merge_windows
 
 
 def _with_trigger(writer, trigger: dict | None):
@@ -30,19 +32,36 @@ def to_parquet(df: DataFrame, path: str, checkpoint: str, trigger: dict | None =
     return _with_trigger(writer, trigger).start(path)
 
 
-def live_table(df: DataFrame, name: str, mode: str = "update",
-               trigger: dict | None = None) -> StreamingQuery:
-    """Publish a stream as a named in-memory table queryable with SQL, replacing a running query
-    of the same name. For inspection of small results only: the memory sink lives in the driver.
-    ``trigger`` as in :func:`to_parquet`; a dashboard would pass ``{"processingTime": "30 seconds"}``.
+def each_batch(df: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, mode: str = "append",
+               trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    """Hand every micro-batch to ``handle``. After a failure the last one may come again."""
+    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: handle(batch)))
+    return _with_trigger(writer.queryName(name) if name else writer, trigger).start()
+
+
+def live_table(df: DataFrame, name: str, keys: list[str], path: str, checkpoint: str, mode: str = "update",
+               trigger: dict | None = None, newest_days: int = 2) -> StreamingQuery:
+    """Publish windowed results as a small current table, replacing a running query of the same name.
+
+    The table lies on shared storage under ``path`` and holds the latest revision of every window of the
+    newest days, so neither it nor the driver grows with the stream, and it outlasts both. Anyone can read
+    it with :class:`~courierlens.streaming.versions.VersionedTable`; in this session it is also the view
+    ``name``, renewed after each batch. ``trigger`` is as in :func:`to_parquet`; a dashboard would pass
+    ``{"processingTime": "30 seconds"}``.
     """
-    for q in df.sparkSession.streams.active:
+    spark = df.sparkSession
+    for q in spark.streams.active:
         if q.name == name:
             q.stop()
-    checkpoint = new_work_dir(df.sparkSession, f"live-{name}")
-    writer = (df.writeStream.format("memory").queryName(name).outputMode(mode)
-              .option("checkpointLocation", checkpoint))
-    return _with_trigger(writer, trigger).start()
+    table = VersionedTable(spark, path, df.schema, newest_days)
+    table.read().drop("revision").createOrReplaceTempView(name)
+
+    def publish(batch: DataFrame) -> None:
+        merge_windows(batch, table, keys)
+        table.read().drop("revision").createOrReplaceTempView(name)
+
+    return each_batch(df, publish, checkpoint, mode, trigger, name)
 
 
 def run_to_completion(*queries: StreamingQuery) -> None:

@@ -11,10 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courierlens import schemas as S
 from courierlens.operators import windows as W
-from courierlens.streaming.sinks import live_table, to_parquet
-
-REVENUE_KEYS = ["window_start", "zone_id", "platform"]
+from courierlens.operators.late import late_rows
+from courierlens.operators.tracker import fold_tracking, tracking_rows
+from courierlens.streaming.sinks import each_batch, live_table, to_parquet
+from courierlens.streaming.versions import VersionedTable, merge_windows
+
+# What identifies a window of each metric.
+WINDOW_KEYS = {
+    "revenue": ["window_start", "zone_id", "platform"],
+    "cancellation": ["window_start", "zone_id"],
+    "delivery": ["window_start", "zone_id"],
+    "fleet": ["window_start", "zone_id", "vehicle_type"],
+    "waiting": ["window_start", "zone_id"],
+    "available": ["window_start", "zone_id"],
+    "delivery_baseline": ["window_start", "zone_id"],
+}
 # Metrics whose live table shows only finished windows.
 APPEND_ONLY_LIVE = {"delivery_baseline"}
 
@@ -47,47 +60,43 @@ def start_window_metrics(orders: DataFrame, pings: DataFrame, out_dir: str, chec
                                    name=f"{name}_windows")
         if live:
             mode = "append" if name in APPEND_ONLY_LIVE else "update"
-            queries[f"{name}_live"] = live_table(df, f"{name}_live", mode, trigger)
+            view = f"{name}_live"
+            queries[view] = live_table(df, view, WINDOW_KEYS[name], f"{out_dir}/{view}", f"{checkpoint_dir}/{view}", mode,
+                                       trigger)
     return queries
 
 
-def merge_revisions(batch: DataFrame, batch_id: int, table_path: str, work_path: str) -> None:
-    """Merge one micro-batch of window revisions into the current table by key.
-
-    The table holds one row per window and is partitioned by the window's date. Only the dates of the
-    batch are read, merged and written anew; a revised row replaces the stored one. The merged rows
-    are written to ``work_path`` first, because a table can't be read and replaced in one go. Merging a
-    batch twice gives the same rows, so a replay after a failure changes nothing, and the number of
-    files depends on the number of dates, not on the number of batches.
-    """
-    spark = batch.sparkSession
-    new, merged = f"{work_path}/revisions", f"{work_path}/merged"
-    dated = batch.withColumn("window_date", F.to_date("window_start")).withColumn("_batch", F.lit(batch_id))
-    dated.write.mode("overwrite").parquet(new)
-    revisions = spark.read.schema(dated.schema).parquet(new)
-    table = spark.read.schema(revisions.drop("_batch").schema).parquet(table_path)
-    stored = table.join(F.broadcast(revisions.select("window_date").distinct()), "window_date", "left_semi")
-    columns = revisions.drop("_batch").columns
-    both = revisions.unionByName(stored.withColumn("_batch", F.lit(-1).cast(revisions.schema["_batch"].dataType)))
-    latest = both.groupBy(*REVENUE_KEYS).agg(F.max_by(F.struct(*columns), "_batch").alias("_r")).select("_r.*")
-    latest.write.mode("overwrite").parquet(merged)
-    (spark.read.schema(latest.schema).parquet(merged).hint("rebalance", "window_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("window_date").parquet(table_path))
+def current_windows(spark: SparkSession, table_path: str) -> VersionedTable:
+    """The table that :func:`start_current_window_table` keeps."""
+    windows = W.revenue_windows(spark.createDataFrame([], S.ORDER_SCHEMA))
+    return VersionedTable(spark, table_path, windows.schema)
 
 
 def start_current_window_table(orders: DataFrame, table_path: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Keep a current table of 5-minute revenue windows: update-mode revisions merged by key."""
-    revisions = W.revenue_windows(orders)
-    empty = orders.sparkSession.createDataFrame([], revisions.schema)
-    empty.withColumn("window_date", F.to_date("window_start")).write.mode("append").partitionBy(
-        "window_date").parquet(table_path)
-    writer = (revisions.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: merge_revisions(df, bid, table_path, f"{checkpoint}-merge")))
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(**trigger)
-    return writer.start()
+    table = current_windows(orders.sparkSession, table_path)
+    return each_batch(W.revenue_windows(orders), lambda batch: merge_windows(batch, table, WINDOW_KEYS["revenue"]),
+                      checkpoint, "update", trigger)
 
 
 def read_current_windows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current windows, one row per key."""
-    return spark.read.parquet(table_path).drop("window_date")
+    """The current windows, one row per key; none before the first batch."""
+    return current_windows(spark, table_path).read().drop("revision")
+
+
+def start_late_rows(events: DataFrame, feed: str, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every event that misses a published window of the seven metrics to a side table."""
+    return to_parquet(late_rows(events, feed), path, checkpoint, trigger, name=f"late_{feed}")
+
+
+def start_order_tracker(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the tracking state of all orders current; ``events`` are :func:`tracking_rows` of the feeds."""
+    table = tracker_table(events.sparkSession, path)
+    return each_batch(events, lambda batch: table.merge(fold_tracking(batch), F.col("day"), fold_tracking), checkpoint,
+                      trigger=trigger)
+
+
+def tracker_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The tracking state under ``path``; see :func:`~courierlens.operators.tracker.tracked_orders`."""
+    return VersionedTable(spark, path, tracking_rows(spark.createDataFrame([], S.ORDER_SCHEMA)).schema)

@@ -12,7 +12,8 @@ from courierlens.plans.windows import revenue_windows
 from courierlens.sources import files, messages
 from courierlens.sources.tables import read_table
 from courierlens.streaming import sinks
-from courierlens.streaming.windows import merge_revisions, read_current_windows
+from courierlens.streaming.versions import merge_windows
+from courierlens.streaming.windows import WINDOW_KEYS, current_windows, read_current_windows
 from tests.conftest import data_root
 
 SMALL = os.path.join(data_root(), "sf0.001")
@@ -41,7 +42,10 @@ def test_a_stream_reads_the_whole_table(spark, prefix, kind):
     out = tempfile.mkdtemp(prefix="layout-out-")
     sinks.run_to_completion(sinks.to_parquet(stream, f"{out}/rows", f"{out}/checkpoint"))
     assert spark.read.parquet(f"{out}/rows").count() == whole.count()
-    assert streams.scan_recent_files(spark, prefix + folder).count() == whole.count()
+    if kind == "file":
+        recent = streams.scan_recent_files(spark, prefix + folder)
+        assert recent.where("feed = 'orders'").count() == whole.count()
+        assert recent.where("feed = 'pings'").count() == read_table(spark, SMALL, "courier_pings").count()
 
 
 def _long(value: int) -> bytes:
@@ -89,16 +93,15 @@ def test_the_current_table_keeps_one_row_per_window(spark):
         assert current.groupBy("window_start", "zone_id", "platform").count().where("count > 1").isEmpty()
         counts.append(current.count())
     assert counts == sorted(set(counts)) and counts[-1] <= revenue_windows(spark, folder).count()
-    stored = [f for _, _, names in os.walk(f"{work}/current") for f in names if f.endswith(".parquet")]
-    assert len(stored) <= 8
+    assert len(read_current_windows(spark, f"{work}/current").inputFiles()) <= 8
 
 
 def test_merging_a_batch_twice_changes_nothing(spark):
-    table, work = tempfile.mkdtemp(prefix="merge-"), tempfile.mkdtemp(prefix="merge-work-")
+    table = tempfile.mkdtemp(prefix="merge-")
     windows = revenue_windows(spark, SMALL)
     half = windows.where("minute(window_start) < 30")
     rows = []
-    for batch_id, batch in ((0, windows), (1, half), (1, half)):
-        merge_revisions(batch, batch_id, table, work)
+    for batch in (windows, half, half):
+        merge_windows(batch, current_windows(spark, table), WINDOW_KEYS["revenue"])
         rows.append(sorted(map(str, read_current_windows(spark, table).select(windows.columns).collect())))
     assert rows[0] == rows[1] == rows[2] == sorted(map(str, windows.collect()))

@@ -239,7 +239,11 @@ def test_recent_file_scan_reads_the_newest_files(spark):
     folder = os.path.join(data_root(), "sf0.01")
     recent = JOBS["scan_recent_files"](spark, folder)
     o = tables.order_events(spark, folder)
-    assert _subset(recent, o) and _subset(o, recent)
+    for feed, events in (("orders", o), ("pings", tables.courier_pings(spark, folder))):
+        read = recent.filter(F.col("feed") == feed)
+        events = events.select(*read.columns[2:])
+        read = read.select(*events.columns)
+        assert _subset(read, events) and _subset(events, read)
     many = tempfile.mkdtemp(prefix="recent-")
     _write_batches(spark, [o.filter(F.col("zone_id") == z) for z in ("old_town", "riverside", "eastgate")],
                    many)
