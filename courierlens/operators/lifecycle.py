@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courierlens import schemas as S
 from courierlens import thresholds as TH
 from courierlens.functions.exprs import non_empty, one_if_zero_sql, utc_date
+from courierlens.functions.nearest import with_nearest
 from courierlens.functions.stats import exact_quantiles
 from courierlens.operators.clean import drop_flagged
 from courierlens.operators.metrics import prep_times
@@ -181,32 +182,17 @@ def enrich_pings(pings: DataFrame, couriers: DataFrame, zones: DataFrame) -> Dat
                          "zone_lat", "zone_lon")
 
 
-def nearest_zone_sql(lat: str, lon: str, centres: str) -> str:
-    """SQL picking the zone id of the nearest centre in the array ``centres`` of
-    ``struct<zone_id, lat, lon>``; squared degree distance, ties to the smaller zone_id."""
-    return (f"array_min(transform({centres}, z -> named_struct("
-            f"'d', ({lat} - z.lat) * ({lat} - z.lat) + ({lon} - z.lon) * ({lon} - z.lon),"
-            f" 'zone_id', z.zone_id))).zone_id")
-
-
-def assign_zone(pings: DataFrame, zones: DataFrame, max_zones: int = 10_000) -> DataFrame:
+def assign_zone(pings: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unflagged ping's nearest zone centre beside its reported zone.
 
-    Squared degree distance; ties go to the smaller zone_id. A scalar subquery gathers the centres
-    into one array that each ping scans, so pings and zones are never joined. The subquery fails for
-    more than ``max_zones`` centres rather than ship an unbounded array.
+    Squared degree distance; ties go to the smaller zone_id. Any number of zones: a ping looks up its cell
+    of a grid and compares only the centres that can be nearest there, usually one.
     """
-    spark = pings.sparkSession
-    derived_sql = nearest_zone_sql("latitude", "longitude", "_centres")
-    gathered = (f"(SELECT CASE WHEN count(*) <= {int(max_zones)}"
-                f" THEN collect_list(named_struct('zone_id', zone_id, 'lat', lat, 'lon', lon))"
-                f" ELSE raise_error('zone dimension larger than {int(max_zones)} rows') END"
-                f" FROM {{z}})")
-    out = spark.sql(
-        f"SELECT event_id, courier_id, event_time, zone_id AS reported_zone_id,"
-        f" {derived_sql} AS derived_zone_id FROM ("
-        f"  SELECT *, {gathered} AS _centres FROM {{p}})", p=drop_flagged(pings), z=zones)
-    return out.withColumn("matches", F.col("reported_zone_id") == F.col("derived_zone_id"))
+    centres = [tuple(r) for r in zones.select("zone_id", "lat", "lon").dropna().collect()]
+    rows = drop_flagged(pings).select("event_id", "courier_id", "event_time", F.col("zone_id").alias("reported_zone_id"),
+                                      "latitude", "longitude")
+    return (with_nearest(rows, centres, "latitude", "longitude", "derived_zone_id").drop("latitude", "longitude")
+            .withColumn("matches", F.col("reported_zone_id") == F.col("derived_zone_id")))
 
 
 def courier_sessions(pings: DataFrame, gap_seconds: int = TH.SESSION_GAP_SECONDS, bucket_seconds: int = 3600,

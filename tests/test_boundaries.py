@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -288,14 +289,31 @@ def test_surge_supply_window(spark):
     assert (every.idle_couriers, recent.idle_couriers) == (2, 1)
 
 
-def test_assign_zone_refuses_an_oversized_dimension(spark):
-    zones = spark.createDataFrame([("a", 0.0, 0.0), ("b", 1.0, 1.0), ("c", 2.0, 2.0)],
-                                  "zone_id string, lat double, lon double")
-    p = pings(spark, [dict(latitude=0.9, longitude=1.2, zone_id="a"), dict(latitude=0.0, longitude=0.0)])
-    got = sorted((r.derived_zone_id, r.matches) for r in lifecycle.assign_zone(p, zones).collect())
-    assert got == [("a", False), ("b", False)]
-    with pytest.raises(Exception, match="zone dimension larger than 2 rows"):
-        lifecycle.assign_zone(p, zones, max_zones=2).collect()
+@pytest.mark.parametrize("layout", ["three", "random", "lattice", "line", "one", "clustered"])
+def test_assign_zone_matches_all_distances(spark, layout):
+    rng = np.random.default_rng(3)
+    at = {"three": [[0, 0], [1, 1], [2, 2]], "random": rng.normal(46, 0.2, (3000, 2)), "one": [[46.5, 7.5]] * 2,
+          "lattice": [[i, j] for i in range(20) for j in range(20)], "line": [[46, j] for j in range(50)],
+          "clustered": np.vstack([rng.normal(46, 1e-4, (200, 2)), [[0, 0], [90, 180]]])}[layout]
+    at = np.array(at, float)
+    names = np.array([f"z{i:05d}" for i in rng.permutation(len(at))])
+    spots = np.vstack([at[:100], at[:100] + 0.5, rng.uniform(at.min(axis=0) - 1, at.max(axis=0) + 1, (400, 2)),
+                       [[0, 0], [-90, 180], [90, -180], [0.9, 1.2]]])
+    zones = spark.createDataFrame([(str(n), *map(float, c)) for n, c in zip(names, at)], "zone_id string, lat double, lon double")
+    p = pings(spark, [dict(event_id=f"loc_{i}", latitude=float(x), longitude=float(y), zone_id="z00000") for i, (x, y) in enumerate(spots)])
+    got = {r.event_id: (r.derived_zone_id, r.matches) for r in lifecycle.assign_zone(p, zones).collect()}
+    by_name = np.argsort(names)
+    for i, spot in enumerate(spots):
+        away = spot - at[by_name]
+        nearest = str(names[by_name][np.argmin(away[:, 0] * away[:, 0] + away[:, 1] * away[:, 1])])
+        assert got[f"loc_{i}"] == (nearest, nearest == "z00000")
+
+
+def test_assign_zone_without_zones_or_place(spark):
+    zones = spark.createDataFrame([("a", 0.0, 0.0), ("b", None, 1.0)], "zone_id string, lat double, lon double")
+    p = pings(spark, [dict()]).withColumn("latitude", F.lit(None).cast("double"))
+    assert [r.derived_zone_id for r in lifecycle.assign_zone(p, zones).collect()] == [None]
+    assert [r.derived_zone_id for r in lifecycle.assign_zone(pings(spark, [dict()]), zones.limit(0)).collect()] == [None]
 
 
 def test_pivot_takes_its_columns_from_the_events(spark):
