@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Memory for the ids of words that a Python worker keeps from text to text, and what an entry takes besides its characters.
-REMEMBERED_BYTES, ENTRY_BYTES = 48 << 20, 200
-#: Words that the tokenizer gets as one text.
-WORDS_AT_ONCE = 500
+REMEMBERED_BYTES, ENTRY_BYTES = 96 << 20, 200
+#: Texts encoded together, and words that the tokenizer gets as one text.
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 1000, 500
 #: Small row groups and pages let a reader fetch few documents; ids pack well by dictionary, and
 #: ordered document ids by delta encoding.
 FILE_OPTIONS = {
@@ -29,8 +30,23 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#doc_id": "false",
     "compression": "zstd",
 }
-#: Marks that often follow a word.
-ENDINGS = ".,;:!?*%$#&"
+#: Marks at the end of a word, after its last letter or digit.
+ENDING = re.compile(r"[.,;:!?*%$#&](?<=[^\W_][.,;:!?*%$#&])[.,;:!?*%$#&]*(?![^ \n])")
+
+
+def _words(text: str | None) -> list[str]:
+    """The words of a text in lower case, with the marks after a word on their own; odd texts keep whole words.
+
+    A few letters end in an accent once they are in lower case, and the tokenizer takes an accent and the
+    marks after it together; the final form of one letter depends on what follows; and a special token is
+    one only as it is written.
+    """
+    text = text or ""
+    low = text.lower()
+    if text.isascii() or ("\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", low)):
+        if "<" not in text:
+            text = ENDING.sub(r" \g<0>", low)
+    return text.replace("\n", " ").split(" ")
 
 
 class WordEncoder:
@@ -39,37 +55,38 @@ class WordEncoder:
     For tokenizers that lower-case, drop white space, and part letters from the marks after them:
     the ids of a text are then those of its words in a row, whatever the word's case, and a word's
     ids are those of its letters, then of its marks. Once the remembered ids fill their share of memory,
-    all but those of the texts at hand are forgotten.
+    those that were needed only once since the last time are forgotten.
     """
 
     def __init__(self, definition: str, most: int = REMEMBERED_BYTES) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        self.needed_again: set[str] = set()
         self.held, self.most = 0, most
 
     def __call__(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        parts = {word: self._parts(word) for word in set().union(*split)}
-        stems = {part for pair in parts.values() for part in pair}
+        split = list(map(_words, texts))
+        words = set().union(*split)
+        self.needed_again |= words.intersection(self.known)
         if self.held > self.most:
-            self.known, old, self.held = {"": b""}, self.known, 0
-            self._keep((stem, old[stem]) for stem in stems.intersection(old))
-        self._learn(stems.difference(self.known))
-        ids = {word: self.known[stem] + self.known[marks] for word, (stem, marks) in parts.items()}
+            kept = [(word, self.known[word]) for word in self.needed_again]
+            self.known, self.needed_again, self.held = {"": b""}, set(), 0
+            self._keep(kept)
+        self._learn(words.difference(self.known))
         for words in split:
-            yield b"".join(map(ids.__getitem__, words))
+            yield b"".join(map(self.known.__getitem__, words))
 
     def _keep(self, found: Iterable[tuple[str, bytes]]) -> None:
-        for stem, ids in found:
-            self.known[stem] = ids
-            self.held += ENTRY_BYTES + len(stem) + len(ids)
+        for word, ids in found:
+            self.known[word] = ids
+            self.held += ENTRY_BYTES + len(word) + len(ids)
 
-    def _learn(self, stems: set[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Words of letters only are encoded many at a time, as one text, and others one by one."""
-        plain = [stem for stem in stems if stem.isalpha() and is_normalized("NFC", stem)]
+        plain = [word for word in words if word.isalpha() and is_normalized("NFC", word)]
         groups = [plain[at:at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)]
-        others = list(stems.difference(plain))
+        others = list(words.difference(plain))
         joined = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
         for group, found in zip(groups, joined, strict=True):
             ids = np.array(found.ids, "<u4").tobytes()
@@ -81,21 +98,7 @@ class WordEncoder:
         for at in range(0, len(others), 10_000):
             part = others[at:at + 10_000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._keep((stem, np.array(one.ids, "<u4").tobytes()) for stem, one in zip(part, found, strict=True))
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """A word's letters in lower case and its last marks; odd words stay whole.
-
-        A few letters end in an accent once they are in lower case, and the tokenizer takes an accent
-        and the marks after it together.
-        """
-        stem = word.rstrip(ENDINGS)
-        low = stem.lower()
-        plain = word.isascii() or ("\u03a3" not in word and is_normalized("NFC", word) and is_normalized("NFC", low))
-        if plain and "<" not in word and low[-1:].isalnum():
-            return low, word[len(stem):]
-        return word, ""
+            self._keep((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(part, found, strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -109,8 +112,8 @@ def encode_texts(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(definition), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 ids = [found + end for found in encoder(part.column("text").to_pylist())]
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
                 flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
