@@ -37,15 +37,15 @@ def test_a_stream_reads_the_whole_table(spark, prefix, kind):
         shutil.copy(os.path.join(SMALL, "courier_pings.parquet"), folder)
     else:
         _parts(spark, "order_events", folder, 0, 9)
+        _parts(spark, "courier_pings", folder, 0, 9)
     whole = read_table(spark, SMALL, "order_events")
     stream = files.stream_table(spark, prefix + folder, "order_events", whole.schema)
     out = tempfile.mkdtemp(prefix="layout-out-")
     sinks.run_to_completion(sinks.to_parquet(stream, f"{out}/rows", f"{out}/checkpoint"))
     assert spark.read.parquet(f"{out}/rows").count() == whole.count()
-    if kind == "file":
-        recent = streams.scan_recent_files(spark, prefix + folder)
-        assert recent.where("feed = 'orders'").count() == whole.count()
-        assert recent.where("feed = 'pings'").count() == read_table(spark, SMALL, "courier_pings").count()
+    recent = streams.scan_recent_files(spark, prefix + folder)
+    assert recent.where("feed = 'orders'").count() == whole.count()
+    assert recent.where("feed = 'pings'").count() == read_table(spark, SMALL, "courier_pings").count()
 
 
 def _long(value: int) -> bytes:
