@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,30 +18,50 @@ OVERHEAD = 32
 PACK_ROWS = 20_000
 
 
+def best_length(ascending: list[int], sums: list[int], waiting: int, size: int, lengths: tuple[int, ...]) -> int:
+    """The length that costs least for each token placed, for a bin that an item of ``size`` opens.
+
+    The first ``waiting`` of the ``ascending`` sizes are still unplaced, and ``sums`` are their running
+    totals. Each length is filled on trial: again and again with the largest waiting items that fit.
+    """
+    costs = []
+    for length in lengths:
+        if length < size:
+            continue
+        room, end = length - size, waiting
+        while room and (end := bisect_right(ascending, room, 0, end)):
+            first = bisect_left(sums, sums[end] - room, 0, end)
+            room -= sums[end] - sums[first]
+            end = first
+        used = length - room
+        shrunk = next(n for n in lengths if n >= used)
+        costs.append(((shrunk + OVERHEAD) / max(1, used), length))
+    return min(costs)[1]
+
+
 def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int], list[int]]:
     """Each item's bin, and each bin's length, by best fit over bins of several lengths.
 
     Takes the items from large to small. An item goes to the open bin that it fills best. If none has
-    room, it opens the bin length with the least cost for each token that the remaining items can
-    still fill it with. In the end each bin shrinks to the shortest permitted length that holds its
-    contents. No item may exceed the largest length.
+    room, it opens a bin of the length that the waiting items would fill at the least cost a token. In
+    the end each bin shrinks to the shortest permitted length that holds its contents. ``lengths``
+    ascend, and no item may exceed the last.
     """
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    left = sum(sizes)
+    ascending = [sizes[i] for i in reversed(order)]
+    sums = [0, *accumulate(ascending)]
     bins, filled, room = [0] * len(sizes), [], []
-    for i in order:
+    for done, i in enumerate(order, 1):
         size = sizes[i]
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, number = room.pop(at)
         else:
-            fitting = [n for n in lengths if n >= size]
-            free = min(fitting, key=lambda n: ((n + OVERHEAD) / max(1, min(n, left)), n))
+            free = best_length(ascending, sums, len(order) - done, size, lengths)
             number = len(filled)
             filled.append(0)
         bins[i] = number
         filled[number] += size
-        left -= size
         if free > size:
             insort(room, (free - size, number))
     return bins, [next(n for n in lengths if n >= used) for used in filled]

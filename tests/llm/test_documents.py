@@ -167,6 +167,15 @@ def test_packing_covers_documents_within_the_lengths(spark):
     assert pack([5, 3, 3], (4, 8))[1] == [8, 4]
 
 
+@pytest.mark.parametrize(("sizes", "lengths", "share"), [
+    ([2900] * 600, (3000, 8192), 0.96), ([2900] * 300 + [2390] * 300, (3000, 8192), 0.96), ([2730] * 600, (3000, 8192), 0.99),
+    ([700] * 900 + [1] * 900, (1000, 1400, 2000), 0.99), ([5000] * 2000 + [1] * 2000, LENGTHS, 0.6), ([0] * 50, LENGTHS, 0)])
+def test_packing_opens_the_length_that_fills_best(sizes, lengths, share):
+    bins, found = pack(sizes, lengths)
+    used = np.bincount(bins, weights=sizes)
+    assert (used <= found).all() and sum(sizes) >= share * sum(found)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     model = learn_languages(docs.where("doc_id % 4 <> 2"))
