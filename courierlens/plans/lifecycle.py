@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.operators import lifecycle as L
+from courierlens.operators import review
 from courierlens.operators import trips
+from courierlens.operators.quality import sla_breaches
 from courierlens.sources import tables
 
 
@@ -24,6 +26,18 @@ def lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return L.lifecycle_funnel(order_lifecycles(spark, folder))
 
 
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The lifecycle step that cost each late delivery the most time."""
+    lifecycles = order_lifecycles(spark, folder)
+    return review.late_delivery_causes(sla_breaches(tables.order_events(spark, folder)), lifecycles,
+                                       L.lifecycle_funnel(lifecycles))
+
+
+def order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that wait for a courier, per zone and 5-minute window."""
+    return review.order_backlog(tables.order_events(spark, folder))
+
+
 def courier_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Busy minutes and the most orders at once per courier."""
     return trips.courier_workload(assignment_intervals(spark, folder))

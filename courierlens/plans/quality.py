@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courierlens.operators import quality as Q
+from courierlens.operators import review
 from courierlens.sources import tables
 
 
@@ -60,3 +61,8 @@ def watermark_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def zone_hourly_sla(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries, SLA breaches and breach share per zone and UTC hour."""
     return Q.zone_hourly_sla(tables.order_events(spark, folder))
+
+
+def handoff_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each feed that break what its columns promise to analysts."""
+    return review.handoff_check(*_feeds(spark, folder))

@@ -84,11 +84,14 @@ JOBS = {
     "delay_distribution_approx": quality.delay_distribution_approx,
     "sla_breaches": quality.sla_breaches,
     "anomaly_events": quality.anomaly_events,
+    "handoff_check": quality.handoff_check,
     "watermark_coverage": quality.watermark_coverage,
     "zone_hourly_sla": quality.zone_hourly_sla,
     "assignment_intervals": lifecycle.assignment_intervals,
     "order_lifecycles": lifecycle.order_lifecycles,
     "lifecycle_funnel": lifecycle.lifecycle_funnel,
+    "late_delivery_causes": lifecycle.late_delivery_causes,
+    "order_backlog": lifecycle.order_backlog,
     "courier_workload": lifecycle.courier_workload,
     "delivery_trips": lifecycle.delivery_trips,
     "reconcile_feeds": lifecycle.reconcile_feeds,
