@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courierlens.operators import dispatch
+from courierlens.operators import forecast
 from courierlens.operators import lifecycle as L
 from courierlens.operators import review
 from courierlens.operators import trips
@@ -38,6 +40,17 @@ def order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return review.order_backlog(tables.order_events(spark, folder))
 
 
+def dispatch_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each assignment beside the nearest courier who was idle at that moment."""
+    return dispatch.dispatch_review(tables.order_events(spark, folder), tables.restaurants(spark, folder),
+                                    tables.courier_pings(spark, folder), tables.legacy_pings(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected and actual orders per zone and hour of the newest day."""
+    return forecast.demand_forecast(tables.order_events(spark, folder), tables.zones(spark, folder))
+
+
 def courier_workload(spark: SparkSession, folder: str) -> DataFrame:
     """Busy minutes and the most orders at once per courier."""
     return trips.courier_workload(assignment_intervals(spark, folder))

@@ -92,6 +92,8 @@ JOBS = {
     "lifecycle_funnel": lifecycle.lifecycle_funnel,
     "late_delivery_causes": lifecycle.late_delivery_causes,
     "order_backlog": lifecycle.order_backlog,
+    "dispatch_review": lifecycle.dispatch_review,
+    "demand_forecast": lifecycle.demand_forecast,
     "courier_workload": lifecycle.courier_workload,
     "delivery_trips": lifecycle.delivery_trips,
     "reconcile_feeds": lifecycle.reconcile_feeds,
