@@ -1,151 +1,117 @@
-"""Real-time delivery-time (ETA) model: at every lifecycle event of an order, predict the
-minutes left until delivery.
-
-Each event of an order is a snapshot of what is known at that moment: the step just reached and
-the minutes elapsed since placement, the order's zone, platform, size and value, the hour and
-weekday, the restaurant's historical prep minutes, the zone's load in the last 5-minute window that
-closed before the event (waiting-order events and idle couriers) and, once assigned, the courier's
-vehicle. Orders still in flight and orders cancelled later are predicted like the others. Most of
-the remaining time depends on the step reached, so re-predicting at each event is what makes the
-estimate useful in real time. Training uses Spark ML (a gradient-boosted tree regressor), so
-fitting and scoring are distributed; the fitted pipeline scores batch or streaming snapshots.
-
-Snapshots are split by order placement time: earlier orders train the model, later ones measure
-it, so the reported error is that of predicting the future from the past.
+"""Delivery-time model: at every step of an order, the minutes left until it is delivered.
+
+A linear model learns how long each step takes, and how much each kilometre from the restaurant to the
+customer adds by vehicle. The restaurant's usual preparation time and how busy the zone is adjust it. Every
+feature is known at the moment of its event. The trained model is kept as a folder, so that new events
+are predicted without training again.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Imputer, RFormula
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courierlens import schemas as S
+from courierlens.functions.exprs import as_utc
 from courierlens.operators import windows as W
-from courierlens.operators.clean import drop_flagged
-from courierlens.operators.lifecycle import order_lifecycles
+from courierlens.operators.clean import dedup_events
 from courierlens.operators.metrics import prep_times
-from courierlens.session import new_work_dir
-
-# Model inputs. The snapshots carry more columns (zone, platform, size, value, hour, weekday);
-# on held-out orders they added variance without lowering the error, so the model leaves them out.
-CATEGORICAL = ["event_type", "vehicle_type"]
-NUMERIC = ["elapsed_min", "restaurant_prep_min", "zone_waiting", "zone_idle_couriers"]
-MAX_MINUTES = 180.0
-
-
-def eta_snapshots(orders: DataFrame, couriers: DataFrame, pings: DataFrame) -> DataFrame:
-    """One row per unflagged lifecycle event before delivery: features, ``placed_at`` and the
-    target ``remaining_min`` (null while the order is in flight or when implausible)."""
-    clean = drop_flagged(orders)
-    life = order_lifecycles(orders).select("order_id", "placed_at", "delivered_at")
-    attrs = clean.groupBy("order_id").agg(
-        F.min("restaurant_id").alias("restaurant_id"), F.min("platform").alias("platform"),
-        F.min("item_count").alias("item_count"),
-        F.min("order_value_cents").alias("order_value_cents"))
-    vehicles = couriers.select("courier_id", "vehicle_type")
-    next_window = F.col("window_start") + F.expr("INTERVAL 5 MINUTES")
-    waiting = W.waiting_windows(orders).select(next_window.alias("window_start"), "zone_id",
-                                               F.col("orders_waiting").alias("zone_waiting"))
-    idle = W.available_windows(pings).select(next_window.alias("window_start"), "zone_id",
-                                             F.col("couriers_available").alias("zone_idle_couriers"))
-    assigned = F.col("event_type").isin("COURIER_ASSIGNED", "COURIER_PICKED_UP")
-    events = (clean.filter(~F.col("event_type").isin("ORDER_DELIVERED", "ORDER_CANCELLED"))
-              .select("order_id", "event_type", "event_time", "zone_id",
-                      F.when(assigned, F.col("courier_id")).alias("courier_id")))
-    base = (events.join(life, "order_id").join(attrs, "order_id")
-            .join(vehicles, "courier_id", "left")
+
+OPEN_STEPS = [S.PLACED, S.CONFIRMED, S.PREPARING, S.ASSIGNED, S.PICKED_UP]
+#: Longer or negative times are faults of the feed and teach nothing.
+MOST_MINUTES = 180.0
+FORMULA = "actual_min ~ event_type + km + vehicle + km:vehicle + elapsed_min + prep_min + centre_km + waiting + idle"
+IMPUTED = ["km", "prep_min", "centre_km"]
+
+
+def _minutes(start: str, end: str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / 60e6
+
+
+def _km(lat: str, lon: str, to_lat: str, to_lon: str) -> Column:
+    north, east = F.col(to_lat) - F.col(lat), (F.col(to_lon) - F.col(lon)) * F.cos(F.radians(lat))
+    return 111.0 * F.sqrt(north * north + east * east)
+
+
+def _places(rows: DataFrame, key: str, prefix: str) -> DataFrame:
+    """One position per key, as ``<prefix>_lat`` and ``<prefix>_lon``."""
+    return rows.groupBy(key).agg(F.min(F.struct("lat", "lon")).alias("p")).select(
+        key, F.col("p.lat").alias(f"{prefix}_lat"), F.col("p.lon").alias(f"{prefix}_lon"))
+
+
+def eta_events(orders: DataFrame, pings: DataFrame, restaurants: DataFrame, couriers: DataFrame, zones: DataFrame,
+               dropoffs: DataFrame) -> DataFrame:
+    """One row per event of an order under way: its features, and ``actual_min`` where it was delivered.
+
+    The vehicle counts from the courier's assignment on, though many orders name the courier earlier. A zone's
+    waiting orders and idle couriers are those of the last 5-minute window that ended before the event.
+    """
+    events = dedup_events(orders)
+    times = events.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_type") == S.PLACED, F.col("event_time"))).alias("placed_at"),
+        F.min(F.when(F.col("event_type") == S.DELIVERED, F.col("event_time"))).alias("delivered_at"))
+    later = F.col("window_start") + F.expr("INTERVAL 5 MINUTES")
+    waiting = W.waiting_windows(orders).select(later.alias("window_start"), "zone_id", F.col("orders_waiting").alias("waiting"))
+    idle = W.available_windows(pings).select(later.alias("window_start"), "zone_id", F.col("couriers_available").alias("idle"))
+    vehicles = couriers.groupBy("courier_id").agg(F.min("vehicle_type").alias("vehicle"))
+    assigned = F.col("event_type").isin(S.ASSIGNED, S.PICKED_UP)
+    rows = (events.where(F.col("event_type").isin(OPEN_STEPS))
+            .select("event_id", "order_id", "event_type", "event_time", "restaurant_id", "zone_id",
+                    F.when(assigned, F.col("courier_id")).alias("courier_id"))
             .withColumn("window_start", F.window("event_time", "5 minutes").start)
-            .join(waiting, ["window_start", "zone_id"], "left")
-            .join(idle, ["window_start", "zone_id"], "left"))
-    remaining = ((F.unix_micros("delivered_at") - F.unix_micros("event_time"))
-                 / F.lit(60_000_000.0))
-    elapsed = F.coalesce((F.unix_micros("event_time") - F.unix_micros("placed_at"))
-                         / F.lit(60_000_000.0), F.lit(0.0))
-    hour = F.hour("event_time") + F.minute("event_time") / F.lit(60.0)
-    return base.select(
-        "order_id", "event_type", "event_time", "restaurant_id", "zone_id", "platform",
-        F.coalesce("vehicle_type", F.lit("UNASSIGNED")).alias("vehicle_type"),
-        elapsed.alias("elapsed_min"),
-        F.col("item_count").cast("double").alias("item_count"),
-        (F.col("order_value_cents") / F.lit(100.0)).alias("order_value_eur"),
-        F.sin(hour * F.lit(3.141592653589793 / 12)).alias("hour_sin"),
-        F.cos(hour * F.lit(3.141592653589793 / 12)).alias("hour_cos"),
-        F.dayofweek("event_time").cast("double").alias("weekday"),
-        F.coalesce("zone_waiting", F.lit(0)).cast("double").alias("zone_waiting"),
-        F.coalesce("zone_idle_couriers", F.lit(0)).cast("double").alias("zone_idle_couriers"),
-        F.coalesce("placed_at", "event_time").alias("placed_at"),
-        F.when((remaining >= 0) & (remaining <= MAX_MINUTES), remaining).alias("remaining_min"))
-
-
-def with_restaurant_prep(features: DataFrame, orders: DataFrame, before) -> DataFrame:
-    """Add each restaurant's mean prep minutes over orders prepared before ``before`` (a
-    timestamp column or literal), falling back to the overall mean of that period."""
-    history = prep_times(orders, with_restaurant=True).filter(F.col("t_preparing") < before)
-    by_restaurant = history.groupBy("restaurant_id").agg(F.avg("prep_min").alias("_r"))
-    overall = history.agg(F.avg("prep_min").alias("_all"))
-    spark = features.sparkSession
-    return spark.sql(
-        "SELECT f.*, coalesce(r._r, (SELECT _all FROM {overall}), 0.0) AS restaurant_prep_min"
-        " FROM {f} f LEFT JOIN {r} r ON f.restaurant_id = r.restaurant_id",
-        f=features, r=by_restaurant, overall=overall)
-
-
-def eta_pipeline(max_iter: int = 10, max_depth: int = 3, step_size: float = 0.1,
-                 seed: int = 7) -> Pipeline:
-    """Index and one-hot the categories, assemble features and fit boosted trees on absolute
-    error (the error the estimate is judged by), with small-leaf and subsampling limits. The trees
-    predict ``correction_min``, the minutes to add to the median of the step."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL],
-                                outputCol="features")
-    model = GBTRegressor(labelCol="correction_min", featuresCol="features", maxIter=max_iter,
-                         maxDepth=max_depth, minInstancesPerNode=20, subsamplingRate=0.8,
-                         stepSize=step_size, lossType="absolute", seed=seed)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
-
-
-def split_time(snapshots: DataFrame, train_fraction: float = 0.75):
-    """Placement time before which orders train the model (an approximate quantile)."""
-    seconds = snapshots.select(F.unix_seconds("placed_at").cast("double").alias("s"))
-    (cut,) = seconds.approxQuantile("s", [train_fraction], 0.001)
-    return F.timestamp_seconds(F.lit(int(cut)))
-
-
-def fit_and_score(snapshots: DataFrame, orders: DataFrame,
-                  train_fraction: float = 0.75) -> tuple[PipelineModel, DataFrame]:
-    """Fit on orders placed before the split time and score the snapshots of later orders.
-
-    Every open event after the split gets a prediction; ``remaining_min`` is null where the delivery
-    isn't known. Returns the fitted pipeline and those rows with the predicted and actual remaining
-    minutes, the predicted delivery time, and two train-period baselines for comparison: the
-    overall mean remaining time and the mean remaining time of the same step.
+            .join(times, "order_id", "left").join(vehicles, "courier_id", "left")
+            .join(_places(restaurants, "restaurant_id", "r"), "restaurant_id", "left")
+            .join(_places(dropoffs, "order_id", "d"), "order_id", "left").join(_places(zones, "zone_id", "z"), "zone_id", "left")
+            .join(waiting, ["window_start", "zone_id"], "left").join(idle, ["window_start", "zone_id"], "left"))
+    elapsed = F.when(F.col("placed_at") <= F.col("event_time"), F.least(_minutes("placed_at", "event_time"), F.lit(MOST_MINUTES)))
+    return rows.select(
+        "event_id", "order_id", "event_type", "event_time", "restaurant_id", "delivered_at",
+        _minutes("event_time", "delivered_at").alias("actual_min"), _km("r_lat", "r_lon", "d_lat", "d_lon").alias("km"),
+        _km("z_lat", "z_lon", "r_lat", "r_lon").alias("centre_km"), F.coalesce("vehicle", F.lit("none yet")).alias("vehicle"),
+        F.coalesce(elapsed, F.lit(0.0)).alias("elapsed_min"),
+        *(F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in ("waiting", "idle")))
+
+
+def train_eta(events: DataFrame, orders: DataFrame, cut: datetime, path: str) -> bool:
+    """Learn from what had happened before ``cut``, and save the model in the new folder ``path``.
+
+    Only orders delivered by then teach anything. Without one there is no model, and the result is false.
     """
-    # Training and scoring make many passes over the features, so they are written once.
-    spark = snapshots.sparkSession
-    work = new_work_dir(spark, "eta")
-    snapshots.write.parquet(f"{work}/snapshots")
-    snapshots = spark.read.parquet(f"{work}/snapshots")
-    cut = split_time(snapshots, train_fraction)
-    with_restaurant_prep(snapshots, orders, cut).write.parquet(f"{work}/features")
-    enriched = spark.read.parquet(f"{work}/features")
-    train = enriched.filter(F.col("remaining_min").isNotNull() & (F.col("placed_at") < cut))
-    test = enriched.filter(F.col("placed_at") >= cut)
-    by_step = train.groupBy("event_type").agg(F.avg("remaining_min").alias("step_baseline_min"),
-                                              F.median("remaining_min").alias("step_median"))
-    model = eta_pipeline().fit(train.join(by_step, "event_type").withColumn(
-        "correction_min", F.col("remaining_min") - F.col("step_median")))
-    overall = train.agg(F.avg("remaining_min").alias("m"))
-    scored = model.transform(test).join(by_step, "event_type", "left").withColumn(
-        "prediction", F.greatest(F.lit(0.0), F.coalesce("step_median", F.lit(0.0)) + F.col("prediction")))
-    out = enriched.sparkSession.sql(
-        "SELECT order_id, event_type, event_time, zone_id, remaining_min,"
-        " prediction AS predicted_remaining_min,"
-        " event_time + make_dt_interval(0, 0, 0, prediction * 60) AS predicted_delivery_at,"
-        " (SELECT m FROM {o}) AS baseline_min, step_baseline_min FROM {s}",
-        s=scored, o=overall)
-    return model, out
+    before = F.lit(as_utc(cut))
+    history = prep_times(orders.where(F.col("event_time") < before), with_restaurant=True)
+    history.groupBy("restaurant_id").agg(F.avg("prep_min").alias("prep_min")).write.parquet(f"{path}/restaurants")
+    known = events.where((F.col("event_time") < before) & (F.col("delivered_at") < before)
+                         & F.col("actual_min").between(0, MOST_MINUTES))
+    if known.isEmpty():
+        return False
+    # A column without any value has no mean to fill in.
+    _with_prep(known, path).write.parquet(f"{path}/training")
+    known = events.sparkSession.read.parquet(f"{path}/training")
+    filled = known.agg(*(F.count(c).alias(c) for c in IMPUTED)).first()
+    known = known.fillna(0.0, [c for c in IMPUTED if not filled[c]])
+    model = Pipeline(stages=[
+        Imputer(inputCols=IMPUTED, outputCols=[f"{c}_known" for c in IMPUTED]),
+        RFormula(formula=_on_imputed(FORMULA), handleInvalid="keep"),
+        LinearRegression(loss="huber", regParam=0.01, maxIter=40)]).fit(known)
+    model.save(f"{path}/model")
+    return True
+
+
+def _on_imputed(formula: str) -> str:
+    return " ".join(":".join(f"{c}_known" if c in IMPUTED else c for c in term.split(":")) for term in formula.split())
+
+
+def _with_prep(events: DataFrame, path: str) -> DataFrame:
+    usual = events.sparkSession.read.schema("restaurant_id string, prep_min double").parquet(f"{path}/restaurants")
+    return events.join(usual, "restaurant_id", "left")
+
+
+def predict_eta(events: DataFrame, path: str) -> DataFrame:
+    """The events with ``predicted_min``, by the model saved in ``path``."""
+    scored = PipelineModel.load(f"{path}/model").transform(_with_prep(events, path))
+    return scored.withColumn("predicted_min", F.greatest("prediction", F.lit(0.0)))

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courierlens.functions.exprs import as_utc
 from courierlens.operators import dispatch
 from courierlens.operators import forecast
 from courierlens.operators import lifecycle as L
 from courierlens.operators import review
 from courierlens.operators import trips
 from courierlens.operators.quality import sla_breaches
+from courierlens.session import new_work_dir
 from courierlens.sources import tables
 
+#: Orders before this time train the delivery-time model.
+ETA_CUT = datetime(2026, 3, 3)
+
 
 def assignment_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Courier busy spans per assigned order."""
@@ -112,11 +120,18 @@ def enrich_pings(spark: SparkSession, folder: str) -> DataFrame:
                           tables.zones(spark, folder))
 
 
-def delivery_eta_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Real-time delivery-time model: trained on earlier orders, it predicts at every lifecycle
-    event of the later held-out orders the minutes left until delivery."""
+def delivery_eta_model(spark: SparkSession, folder: str, cut: datetime = ETA_CUT) -> DataFrame:
+    """Minutes left until delivery at each step of the orders since ``cut``, learned from those before.
+
+    The trained model stays in a new folder under the checkpoint folder, to predict further events with.
+    """
     from courierlens.operators import eta
-    orders = tables.order_events(spark, folder)
-    snapshots = eta.eta_snapshots(orders, tables.couriers(spark, folder),
-                                  tables.courier_pings(spark, folder))
-    return eta.fit_and_score(snapshots, orders)[1]
+    orders, path = tables.order_events(spark, folder), new_work_dir(spark, "eta")
+    eta.eta_events(orders, tables.courier_pings(spark, folder), tables.restaurants(spark, folder),
+                   tables.couriers(spark, folder), tables.zones(spark, folder), tables.dropoffs(spark, folder)
+                   ).write.parquet(f"{path}/events")
+    events = spark.read.parquet(f"{path}/events")
+    trained = eta.train_eta(events, orders, cut, path)
+    recent = events.where(F.col("event_time") >= F.lit(as_utc(cut)))
+    scored = eta.predict_eta(recent, path) if trained else recent.withColumn("predicted_min", F.lit(None).cast("double"))
+    return scored.select("event_id", "order_id", "event_type", "event_time", "actual_min", "predicted_min")

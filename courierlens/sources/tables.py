@@ -43,3 +43,7 @@ def restaurants(spark: SparkSession, folder: str) -> DataFrame:
 
 def couriers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "couriers")
+
+
+def dropoffs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "dropoffs")
