@@ -25,46 +25,61 @@ def courier_places(*pings: DataFrame) -> DataFrame:
     and GPS faults at exactly (0, 0). Of pings at the same time the one with the larger event id counts.
 
     The next ping is looked for within the half minute and the one after it, so that an account with very
-    many pings is spread over many tasks.
+    many pings is spread over many tasks. Each task sorts its pings once.
     """
     fields = ["event_id", "courier_id", "event_time", "latitude", "longitude", "courier_status", "is_duplicate"]
     feed = None
     for rows in pings:
         feed = rows.select(fields) if feed is None else feed.unionByName(rows.select(fields))
-    at = F.unix_micros("event_time")
     fault = F.coalesce((F.col("latitude") == 0) & (F.col("longitude") == 0), F.lit(False))
-    latest = feed.where(not_flagged() & ~fault & F.col("courier_id").isNotNull()).groupBy(
-        "courier_id", at.alias("since")).agg(
-        F.max(F.struct("event_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-                       F.coalesce(F.col("courier_status") == S.IDLE, F.lit(False)).alias("idle"))).alias("place"))
     slot = F.floor(F.col("since") / FRESH_MICROS)
-    seen = latest.withColumn("own", slot).withColumn("slot", F.explode(F.array(slot, slot - 1)))
-    following = F.lead("since").over(Window.partitionBy("courier_id", "slot").orderBy("since"))
-    until = F.least(F.col("since") + FRESH_MICROS, following - 1)
-    return seen.withColumn("until", until).where("slot = own").select(
-        "courier_id", "slot", "since", "until", "place.lat", "place.lon", "place.idle")
+    seen = feed.where(not_flagged() & ~fault & F.col("courier_id").isNotNull()).select(
+        "courier_id", F.unix_micros("event_time").alias("since"), "event_id", F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"), F.coalesce(F.col("courier_status") == S.IDLE, F.lit(False)).alias("idle")
+    ).withColumn("own", slot).withColumn("slot", F.explode(F.array(slot, slot - 1)))
+    in_order = Window.partitionBy("courier_id", "slot").orderBy("since", "event_id", "lat", "lon", "idle")
+    until = F.least(F.col("since") + FRESH_MICROS, F.col("following") - 1)
+    # Of pings at the same time, only the last is followed by a later one.
+    return (seen.withColumn("following", F.lead("since").over(in_order))
+            .where("slot = own and (following is null or following > since)")
+            .select("courier_id", "slot", "since", until.alias("until"), "lat", "lon", "idle"))
 
 
 def _km(lat: Column, lon: Column) -> Column:
     """Distance from the restaurant on a plane that touches the earth there."""
-    north, east = lat - F.col("r_lat"), (lon - F.col("r_lon")) * F.cos(F.radians("r_lat"))
+    north, east = lat - F.col("r_lat"), (lon - F.col("r_lon")) * F.col("r_cos")
     return F.lit(KM_PER_DEGREE) * F.sqrt(north * north + east * east)
 
 
-def _nearest(asked: DataFrame, idle: DataFrame, radius: float | None) -> DataFrame:
-    """Per assignment the closest other idle courier in reach of its cells, or anywhere without a ``radius``."""
+def _others(asked: DataFrame, idle: DataFrame, radius: float | None) -> DataFrame:
+    """Each assignment with the other idle couriers in reach of its cells, or anywhere without a ``radius``.
+
+    Assignments are repeated for their cells, so they are shuffled: a broadcast would hold all of that in every task.
+    """
     near, keys = asked.withColumn("slot", F.explode("slots")), ["slot"]
     if radius is not None:
         side = radius / KM_PER_DEGREE
-        wide = F.lit(side) / F.cos(F.radians("r_lat"))
+        wide = F.lit(side) / F.col("r_cos")
         near = near.withColumn("y", F.explode(F.sequence(
             F.floor((F.col("r_lat") - side) / side), F.floor((F.col("r_lat") + side) / side)))).withColumn(
             "x", F.explode(F.sequence(F.floor((F.col("r_lon") - wide) / side), F.floor((F.col("r_lon") + wide) / side))))
         idle = idle.withColumns({"y": F.floor(F.col("lat") / side), "x": F.floor(F.col("lon") / side)})
         keys = ["slot", "y", "x"]
-    others = near.join(idle.withColumnRenamed("courier_id", "other"), keys).where(
-        "at between since and until and not (other <=> courier_id)")
-    return others.groupBy("event_id").agg(F.min(F.struct(_km(F.col("lat"), F.col("lon")).alias("km"), "other")).alias("best"))
+    return near.hint("merge").join(idle.withColumnRenamed("courier_id", "other"), keys).where(
+        "at between since and until and not (other <=> courier_id)").withColumn("km", _km(F.col("lat"), F.col("lon")))
+
+
+def _nearest(asked: DataFrame, idle: DataFrame, radius: float | None) -> DataFrame:
+    """``event_id, nearest_km, nearest_courier_id`` of the assignments with another idle courier within ``radius``.
+
+    The least distance is found first and its courier afterwards. A least number takes a fixed place per
+    assignment, while a least courier id would have every pair sorted, and pairs grow faster than the feeds.
+    """
+    least = _others(asked, idle, radius).groupBy("event_id").agg(F.min("km").alias("nearest_km"))
+    if radius is not None:
+        least = least.where(F.col("nearest_km") < radius * (1 - 1e-9))
+    return _others(asked.join(least, "event_id"), idle, radius).where("km = nearest_km").groupBy(
+        "event_id", "nearest_km").agg(F.min("other").alias("nearest_courier_id"))
 
 
 def dispatch_review(orders: DataFrame, restaurants: DataFrame, *pings: DataFrame) -> DataFrame:
@@ -80,10 +95,11 @@ def dispatch_review(orders: DataFrame, restaurants: DataFrame, *pings: DataFrame
     kitchens = restaurants.where("restaurant_id is not null").groupBy("restaurant_id").agg(
         F.min(F.struct(F.col("lat").alias("r_lat"), F.col("lon").alias("r_lon"))).alias("r"))
     slot = F.floor(F.col("at") / FRESH_MICROS)
-    assigned = (dedup_events(orders).where((F.col("event_type") == S.ASSIGNED) & F.col("courier_id").isNotNull())
+    fields = ["event_id", "order_id", "restaurant_id", "courier_id", "event_type", "event_time", "ingestion_time", "is_duplicate"]
+    assigned = (dedup_events(orders.select(fields)).where((F.col("event_type") == S.ASSIGNED) & F.col("courier_id").isNotNull())
                 .join(kitchens, "restaurant_id", "left")
                 .select("event_id", "order_id", "courier_id", F.unix_micros("event_time").alias("at"), "r.*")
-                .withColumn("slots", F.array(slot, slot - 1)))
+                .withColumns({"slots": F.array(slot, slot - 1), "r_cos": F.cos(F.radians("r_lat"))}))
     assigned.write.parquet(f"{work}/assigned")
     assigned = spark.read.parquet(f"{work}/assigned")
     own = (assigned.withColumn("slot", F.explode("slots")).join(places, ["courier_id", "slot"])
@@ -95,11 +111,9 @@ def dispatch_review(orders: DataFrame, restaurants: DataFrame, *pings: DataFrame
         # Cells say nothing near the poles, where a degree of longitude is short.
         reach = left if radius is None else left.where("abs(r_lat) < 85")
         step = f"{work}/nearest-{radius or 'all'}"
-        best = _nearest(reach, idle, radius)
-        (best if radius is None else best.where(F.col("best.km") < radius * (1 - 1e-9))).write.parquet(step)
+        _nearest(reach, idle, radius).write.parquet(step)
         best = spark.read.parquet(step)
         found = best if found is None else found.union(best)
         left = left.join(best, "event_id", "left_anti")
     return (assigned.join(own, "event_id", "left").join(found, "event_id", "left")
-            .select("event_id", "order_id", "courier_id", "courier_km", F.col("best.other").alias("nearest_courier_id"),
-                    F.col("best.km").alias("nearest_km")))
+            .select("event_id", "order_id", "courier_id", "courier_km", "nearest_courier_id", "nearest_km"))

@@ -1,9 +1,11 @@
 """Hand-made cases for waiting orders, late deliveries, dispatching, demand and feed promises (all values made up)."""
 
+import re
+
 import pytest
 
 from courierlens import schemas as S
-from courierlens.operators.dispatch import dispatch_review
+from courierlens.operators.dispatch import _nearest, courier_places, dispatch_review
 from courierlens.operators.forecast import demand_forecast
 from courierlens.operators.review import handoff_check, late_delivery_causes, order_backlog
 from tests.rows import at, orders, pings
@@ -58,6 +60,26 @@ def test_nearest_idle_courier_within_half_a_minute(spark):
     assert (got["e4"].courier_km, got["e4"].nearest_courier_id, got["e4"].nearest_km) == (None, None, None)
 
 
+def test_place_is_the_last_ping_of_its_moment(spark):
+    one = dict(courier_id="c", event_time=at(29))
+    feed = pings(spark, [dict(one, event_id="b", latitude=2.0), dict(one, event_id="b", latitude=2.0), dict(one, event_id="a", latitude=1.0),
+                         dict(one, event_id="c", latitude=3.0, is_duplicate=True), dict(one, event_id="d", event_time=at(31), latitude=4.0)])
+    got = courier_places(feed).orderBy("since").collect()
+    assert [(r.lat, r.until - r.since) for r in got] == [(2.0, 1_999_999), (4.0, 30_000_000)]
+
+
+def test_pairs_of_assignments_and_couriers_are_neither_sorted_nor_broadcast(spark, tmp_path):
+    asked, idle = f"{tmp_path}/asked", f"{tmp_path}/idle"
+    spark.sql("select 'e' event_id, 'own' courier_id, 5L at, array(0L, -1L) slots, 47D r_lat, 7D r_lon, 0.682D r_cos").write.parquet(asked)
+    spark.sql("select 'c' courier_id, 0L slot, 0L since, 9L until, 47D lat, 7D lon").write.parquet(idle)
+    for radius in (2.0, None):
+        best = _nearest(spark.read.parquet(asked), spark.read.parquet(idle), radius)
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r" HashAggregate\(keys=\[event_id#\d+\], functions=\[partial_min\(", plan)
+        assert len(re.findall(r"SortMergeJoin \[slot#", plan)) == 2
+        assert [tuple(r) for r in best.collect()] == [("e", 0.0, "c")]
+
+
 def test_forecast_learns_from_earlier_days_only(spark):
     zones = spark.createDataFrame([("old_town",), ("quiet",)], "zone_id string")
     def day(d, hour, n, zone="old_town"):
