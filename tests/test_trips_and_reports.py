@@ -52,6 +52,12 @@ def test_trip_skips_gps_faults_and_foreign_pings(spark):
     assert (got["ord_1"].pings, got["ord_1"].longest_gap_s, got["ord_1"].distance_km) == (0, None, 0.0)
 
 
+def test_trips_sort_their_pings_once(spark):
+    feed = pings(spark, [dict(order_id="ord_0")])
+    plan = trips.delivery_trips(_intervals(spark, [("c", 0, 10)]), feed, feed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def test_feeds_are_reconciled_per_order(spark):
     assigned = dict(event_type=S.ASSIGNED, courier_id="c")
     events = orders(spark, [dict(assigned, order_id=o) for o in ("fine", "foreign", "silent")]
